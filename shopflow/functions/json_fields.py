@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Variant type names that hold a JSON integer no wider than 64 bits.
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+# Characters JSON treats as white space around a value.
+JSON_WHITESPACE = " \t\n\r"
 
 
 def json_object(text: Column | str) -> Column:
@@ -19,7 +21,7 @@ def json_object(text: Column | str) -> Column:
     space allowed), otherwise null. Bad or truncated JSON, arrays, strings,
     numbers and ``null`` all give null."""
     text = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
     parsed = F.try_parse_json(trimmed)
     return F.when(trimmed.startswith("{") & trimmed.endswith("}") & parsed.isNotNull(), parsed)
 

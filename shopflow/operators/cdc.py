@@ -39,7 +39,7 @@ def after_columns(kept: DataFrame, ids: list[str]) -> DataFrame:
 
 def image_value(image: Column, name: str) -> Column:
     """Text value of column `name` in an image; null when absent or SQL NULL."""
-    hit = F.element_at(F.filter(image, lambda c: c["name"] == F.lit(name)), 1)
+    hit = F.try_element_at(F.filter(image, lambda c: c["name"] == F.lit(name)), F.lit(1))
     return F.when(~F.coalesce(hit["is_null"], F.lit(False)), hit["value"])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import epoch_ms, json_object, json_text, utc_date_text
+from shopflow.functions.json_fields import JSON_WHITESPACE
 
 START_TOPIC = "topic_start"
 EVENT_TOPIC = "topic_event"
@@ -18,7 +19,7 @@ EVENT_TOPIC = "topic_event"
 def post_reject_reason(body: Column) -> Column:
     """Why a post is rejected, or null when accepted."""
     return (F.when(body.isNull(), F.lit("null_body"))
-            .when(F.trim(body) == F.lit(""), F.lit("blank_body"))
+            .when(F.btrim(body, F.lit(JSON_WHITESPACE)) == F.lit(""), F.lit("blank_body"))
             .when(json_object(body).isNull(), F.lit("not_object")))
 
 
