@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import activity, reports
 from shopflow.plans.logs import LAUNCHES_WITH_BROKER_SQL, STARTUP_TABLE_SQL, launch_rows
+from shopflow.session import run_folder
+from shopflow.sinks import dau_table
+from shopflow.sources.landing import landed_path
 
 DEFAULT_DAY = "2026-03-03"
 DEFAULT_CUTOFF = "2026-03-09T00:00:00Z"
@@ -146,3 +149,10 @@ seen AS (SELECT DISTINCT log_date, mid FROM l WHERE broker_ms < epoch_ms(TIMESTA
 SELECT kafka_partition, kafka_offset, mid, log_date, ts FROM l
 WHERE broker_ms >= epoch_ms(TIMESTAMPTZ '2026-03-09 00:00:00+00')
   AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.log_date = l.log_date AND s.mid = l.mid)"""
+
+
+def dau_batch_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the backfill job into a fresh table and reads the table back."""
+    table = run_folder(spark, "dau_backfill") + "/table"
+    dau_table.backfill_from_topic(spark, landed_path(root, "startup_msgs"), table)
+    return dau_table.read_table(spark, table)

@@ -21,7 +21,16 @@ def read_landed(spark: SparkSession, root: str, name: str, columns: list[str] |
 
 def stream_landed(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed table with its fixed schema."""
-    reader = spark.readStream.schema(LANDED[name])
+    return stream_path(spark, landed_path(root, name), LANDED[name], max_files_per_trigger)
+
+
+def stream_path(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of the Parquet file or folder at `path`.
+
+    A file stream watches folders; the last character of the name is turned
+    into a one-letter glob so that a single landed file works as well."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landed_path(root, name))
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
