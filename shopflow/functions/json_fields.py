@@ -7,7 +7,7 @@ type. That lets us tell a JSON integer ``"ts": 17`` from a quoted ``"ts": "17"``
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names that hold a JSON integer no wider than 64 bits.
@@ -22,8 +22,16 @@ def json_object(text: Column | str) -> Column:
     numbers and ``null`` all give null."""
     text = F.col(text) if isinstance(text, str) else text
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    parsed = F.try_parse_json(trimmed)
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}") & parsed.isNotNull(), parsed)
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(trimmed))
+
+
+def with_json_object(df: DataFrame, text: str, alias: str, *keep: str) -> DataFrame:
+    """`keep` columns of `df` plus `alias`, the parsed object of column `text`.
+
+    The parse is evaluated once per row: it sits under a Generate (explode
+    of a one-element array), through which Catalyst neither pushes filters
+    nor inlines expressions, so later field reads and filters reuse it."""
+    return df.select(*keep, F.explode(F.array(json_object(text))).alias(alias))
 
 
 def _field(obj: Column, name: str) -> Column:

@@ -6,7 +6,7 @@ An entry holds rows; each row has a before and an after image, an array of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.schemas import ORDER_COLUMNS
@@ -16,6 +16,14 @@ ORDER_TABLE = "order_info"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+def first_deliveries(entries: DataFrame) -> DataFrame:
+    """Entries without redeliveries: of entries sharing a (log_file, log_pos),
+    only the first landed (smallest entry_id) is kept, whatever the others
+    hold. Copies of one position are few, so the window's groups are tiny."""
+    first = Window.partitionBy("log_file", "log_pos").orderBy("entry_id")
+    return entries.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
+
+
 def kept_inserts(entries: DataFrame, table: str = ORDER_TABLE) -> DataFrame:
     """ROWDATA INSERT entries of exactly `table` (case-sensitive) with at least one row."""
     return entries.where((F.col("entry_type") == "ROWDATA") & (F.col("table_name") == F.lit(table))
@@ -64,10 +72,9 @@ def merge_orders(snapshot: DataFrame, entries: DataFrame, table: str = ORDER_TAB
     and UPDATE upsert the after image's order, DELETE removes the before
     image's id. Only each order's last change matters, so the log is reduced
     with one aggregate per id (a max over the change position) instead of
-    being replayed in sequence. Redelivered entries repeat a position with the
-    same content, so they cannot change that maximum and need no separate
-    pass. Applying the same entries to the result again changes nothing."""
-    changes = entries.where((F.col("entry_type") == "ROWDATA") & (F.col("table_name") == F.lit(table))
+    being replayed in sequence. Redelivered entries (a position seen before)
+    are dropped first. Applying the same entries to the result again changes nothing."""
+    changes = first_deliveries(entries).where((F.col("entry_type") == "ROWDATA") & (F.col("table_name") == F.lit(table))
                             & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
     rows = changes.select("log_file", "log_pos", "event_type",
                           F.posexplode("rows").alias("row_index", "row"))

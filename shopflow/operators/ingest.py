@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions import epoch_ms, json_object, json_text, utc_date_text
+from shopflow.functions import epoch_ms, json_object, json_text, utc_date_text, with_json_object
 from shopflow.functions.json_fields import JSON_WHITESPACE
 
 START_TOPIC = "topic_start"
@@ -25,7 +25,8 @@ def post_reject_reason(body: Column) -> Column:
 
 def accepted_posts(posts: DataFrame) -> DataFrame:
     """Accepted posts with their parsed object in column `obj`."""
-    return posts.withColumn("obj", json_object("body")).where(F.col("obj").isNotNull())
+    staged = with_json_object(posts, "body", "obj", *posts.columns)
+    return staged.where(F.col("obj").isNotNull())
 
 
 def rejected_posts(posts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions import json_bigint, json_is_integer, json_object, json_text
+from shopflow.functions import json_bigint, json_is_integer, json_text, with_json_object
 from shopflow.functions import utc_date_text, utc_hour_text
 
 # (output column, JSON field) of a launch log, in table order.
@@ -46,8 +46,7 @@ def parse_logs(messages: DataFrame, fields: list[tuple[str, str]], keep: list[st
     distinct sets) pass ``unique=False`` and save the shuffle.
     """
     keep = list(MESSAGE_POSITION if keep is None else keep)
-    obj = json_object("value")
-    staged = messages.select(*keep, obj.alias("_obj"))
+    staged = with_json_object(messages, "value", "_obj", *keep)
     typed = staged.select(
         *keep,
         *[json_text(F.col("_obj"), src).alias(dst) for dst, src in fields],
@@ -72,8 +71,9 @@ def rejected_messages(*topics: DataFrame) -> DataFrame:
     union = topics[0].select("topic", "kafka_partition", "kafka_offset", "value")
     for more in topics[1:]:
         union = union.unionByName(more.select("topic", "kafka_partition", "kafka_offset", "value"))
-    reason = reject_reason(F.col("value"), json_object("value"))
-    return (union.select("topic", "kafka_partition", "kafka_offset", "value", reason.alias("reason"))
+    staged = with_json_object(union, "value", "_obj", "topic", "kafka_partition", "kafka_offset", "value")
+    reason = reject_reason(F.col("value"), F.col("_obj"))
+    return (staged.select("topic", "kafka_partition", "kafka_offset", "value", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
             .distinct())
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import ingest
-from shopflow.sources import read_landed
+from shopflow.sources import read_landed, spread
 
 
 def _accepted(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.accepted_posts(read_landed(spark, root, "collector_posts"))
+    return ingest.accepted_posts(spread(read_landed(spark, root, "collector_posts")))
 
 
 def stamp_logs(spark: SparkSession, root: str) -> DataFrame:

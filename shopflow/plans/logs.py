@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import parse
-from shopflow.sources import read_landed, topic_pairs, topic_values, unique_messages
+from shopflow.sources import read_landed, spread, topic_pairs, topic_values, unique_messages
 
 MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset", "value"]
 
@@ -14,7 +14,7 @@ MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset", "value"]
 def launch_rows(spark: SparkSession, root: str, unique: bool = True, with_broker_time: bool = False) -> DataFrame:
     """Typed launches of the launch topic (see operators.parse)."""
     cols = MESSAGE_COLUMNS + (["broker_time"] if with_broker_time else [])
-    msgs = read_landed(spark, root, "startup_msgs", cols)
+    msgs = spread(read_landed(spark, root, "startup_msgs", cols))
     keep = ["kafka_partition", "kafka_offset"]
     if with_broker_time:
         msgs = msgs.withColumn("broker_ms", F.unix_millis("broker_time"))
@@ -24,7 +24,7 @@ def launch_rows(spark: SparkSession, root: str, unique: bool = True, with_broker
 
 def event_rows(spark: SparkSession, root: str, unique: bool = True) -> DataFrame:
     """Typed events of the event topic (see operators.parse)."""
-    return parse.event_table(read_landed(spark, root, "event_msgs", MESSAGE_COLUMNS), unique=unique)
+    return parse.event_table(spread(read_landed(spark, root, "event_msgs", MESSAGE_COLUMNS)), unique=unique)
 
 
 def startup_table(spark: SparkSession, root: str) -> DataFrame:
@@ -37,8 +37,8 @@ def event_table(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_logs(spark: SparkSession, root: str) -> DataFrame:
     cols = ["topic", "kafka_partition", "kafka_offset", "value"]
-    return parse.rejected_messages(read_landed(spark, root, "startup_msgs", cols),
-                                   read_landed(spark, root, "event_msgs", cols))
+    return parse.rejected_messages(spread(read_landed(spark, root, "startup_msgs", cols)),
+                                   spread(read_landed(spark, root, "event_msgs", cols)))
 
 
 def with_day_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -115,7 +115,9 @@ _UPSERT_COLS = ",\n       ".join(f"{_image_sql('after', n, t)} AS {n}" for n, t
 
 # The snapshot with all inserts, updates and deletes applied.
 CDC_ORDER_MERGE_SQL = f"""
-WITH ch AS (SELECT * FROM change_entries
+WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY log_file, log_pos ORDER BY entry_id) AS rn
+                          FROM change_entries) WHERE rn = 1),
+ch AS (SELECT * FROM u
             WHERE entry_type = 'ROWDATA' AND table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')),
 r AS (SELECT log_file, log_pos, event_type, rows, unnest(range(len(rows))) AS row_index FROM ch),
 ops AS (SELECT log_file, log_pos, row_index, event_type = 'DELETE' AS deleted,

@@ -91,9 +91,9 @@ def source_line_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def order_cdc_capture_job(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "cdc_capture")
-    run_all(cdc_jobs.capture_job(spark, landed_path(root, "change_entries"), f"{out}/pairs",
+    run_all(cdc_jobs.capture_job(spark, landed_path(root, "change_entries"), out,
                                  f"{out}/_checkpoint", trigger=DRAIN))
-    return cdc_jobs.read_pairs(spark, f"{out}/pairs")
+    return cdc_jobs.read_pairs(spark, out)
 
 
 def log_collector_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,19 @@ def read_landed(spark: SparkSession, root: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least one task per core before CPU-heavy work.
+
+    A scan is split by file and row group; a large single-row-group file is
+    one task. When the scan yields fewer splits than the session's default
+    parallelism, rows are dealt round-robin over that many tasks. A large
+    input already has many splits and is returned unchanged (no shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stream_landed(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed table with its fixed schema."""
     return stream_path(spark, landed_path(root, name), LANDED[name], max_files_per_trigger)

@@ -1,31 +1,64 @@
 """Streaming order change capture: publish the after-image columns of every
-newly inserted order row. Redelivered entries (an earlier log position
-again) are dropped with watermark-bounded streaming deduplication; the file
-sink and checkpoint make a restart resume after the last committed entry."""
+newly inserted order row.
+
+Entries arrive in log order. An entry repeating an earlier (log_file,
+log_pos) is a redelivery and is ignored, even when its content differs.
+Each micro-batch keeps the first delivery of each position in the batch,
+drops positions published by earlier batches, and writes both its column
+pairs and its positions into folders named by the batch id. A replayed
+batch therefore recomputes the same rows and overwrites the same folders:
+a restart resumes after the last committed entry with no loss or repeat.
+The position log is partitioned by log_file, and a batch only reads the
+binlog files it touches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.operators.cdc import ORDER_TABLE, after_columns, kept_inserts
+from shopflow.operators.cdc import ORDER_TABLE, after_columns, first_deliveries, kept_inserts
 from shopflow.schemas import CHANGE_ENTRY
 from shopflow.sources.landing import stream_path
-from shopflow.streaming.common import FIVE_SECONDS, file_sink
+from shopflow.streaming.common import FIVE_SECONDS, path_exists
 
 COLUMN_PAIRS = ("log_file string, log_pos bigint, row_index int, col_index int, name string, "
                 "value string, is_null boolean")
+POSITIONS = "log_pos bigint, batch_id bigint, log_file string"
 
 
 def capture_job(spark: SparkSession, source: str, out: str, checkpoint: str, table: str = ORDER_TABLE,
-                trigger: dict | None = None, redelivery_window: str = "1 day",
-                max_files_per_trigger: int | None = None) -> StreamingQuery:
+                trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Change entries -> (log_file, log_pos, row_index, col_index, name,
+    value, is_null) of each inserted row of `table`. Pairs go to
+    `out`/pairs, the position log to `out`/positions."""
     entries = stream_path(spark, source, CHANGE_ENTRY, max_files_per_trigger)
-    unique = (entries.withWatermark("execute_time", redelivery_window)
-              .dropDuplicates(["log_file", "log_pos", "execute_time"]))
-    pairs = after_columns(kept_inserts(unique, table), ["log_file", "log_pos"])
-    return file_sink(pairs, out, checkpoint, trigger or FIVE_SECONDS)
+    pairs_dir, seen_dir = f"{out}/pairs", f"{out}/positions"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_deliveries(batch).persist()
+        try:
+            files = [r[0] for r in firsts.select("log_file").distinct().collect()]
+            if not files:
+                return
+            if path_exists(spark, seen_dir):
+                earlier = (spark.read.schema(POSITIONS).parquet(seen_dir)
+                           .where(F.col("log_file").isin(files) & (F.col("batch_id") < F.lit(batch_id)))
+                           .select("log_file", "log_pos"))
+                fresh = firsts.join(earlier, ["log_file", "log_pos"], "left_anti")
+            else:
+                fresh = firsts
+            pairs = after_columns(kept_inserts(fresh, table), ["log_file", "log_pos"])
+            pairs.write.mode("overwrite").parquet(f"{pairs_dir}/batch_id={batch_id}")
+            (fresh.select("log_pos", F.lit(batch_id).cast("bigint").alias("batch_id"), "log_file")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id", "log_file").parquet(seen_dir))
+        finally:
+            firsts.unpersist()
+
+    return (entries.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or FIVE_SECONDS)).start())
 
 
 def read_pairs(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(COLUMN_PAIRS).parquet(out)
+    return spark.read.parquet(f"{out}/pairs").select(*[c.split()[0] for c in COLUMN_PAIRS.split(", ")])
