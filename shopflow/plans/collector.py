@@ -45,3 +45,11 @@ FROM ({_ACCEPTED})"""
 ROUTE_LOGS_BY_TYPE_SQL = f"""
 SELECT post_id, CASE WHEN coalesce(j->>'$.logType' = 'event', false) THEN 'topic_event' ELSE 'topic_start' END AS topic
 FROM ({_ACCEPTED})"""
+# Rejected posts with the reason.
+QUARANTINED_POSTS_SQL = """
+SELECT post_id, received_at, body,
+       CASE WHEN body IS NULL THEN 'null_body'
+            WHEN regexp_replace(body, '^[ \\t\\n\\r]+|[ \\t\\n\\r]+$', '', 'g') = '' THEN 'blank_body'
+            ELSE 'not_object' END AS reason
+FROM collector_posts
+WHERE post_id NOT IN (SELECT post_id FROM (""" + _ACCEPTED + """))"""
