@@ -100,7 +100,7 @@ def unseen_launches(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF
     return activity.unseen_launches(launches, cutoff_ms(cutoff))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------
+# ---- the same results in DuckDB SQL --------------------------------------------
 
 _TIES = "ts, uid NULLS LAST, app_id NULLS LAST, area NULLS LAST, os NULLS LAST, channel NULLS LAST, " \
         "log_type NULLS LAST, version NULLS LAST"

@@ -33,7 +33,7 @@ def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
     return alerts.alert_incidents(coupon_alerts(spark, root))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------
+# ---- the same results in DuckDB SQL --------------------------------------------
 
 _WINDOWED = f"""
 SELECT e.*, unnest(range(ts - (ts % 5000) - 295000, ts - (ts % 5000) + 1, 5000)) AS window_start

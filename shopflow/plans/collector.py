@@ -29,7 +29,7 @@ def quarantined_posts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.rejected_posts(read_landed(spark, root, "collector_posts"))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------
+# ---- the same results in DuckDB SQL --------------------------------------------
 
 _ACCEPTED = """
 SELECT post_id, received_at, body, j FROM (

@@ -57,7 +57,7 @@ def source_topic_pairs(spark: SparkSession, root: str) -> DataFrame:
     return topic_pairs(read_landed(spark, root, "event_msgs"))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------
+# ---- the same results in DuckDB SQL --------------------------------------------
 
 def _parsed_sql(table: str, fields: list[tuple[str, str]], extra: str = "") -> str:
     """DuckDB query of the valid, distinct typed rows of a topic table."""

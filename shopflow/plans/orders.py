@@ -67,7 +67,7 @@ def row_count(spark: SparkSession, root: str) -> DataFrame:
     return scan_jdbc(spark, root).agg(F.count(F.lit(1)).alias("n"))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------
+# ---- the same results in DuckDB SQL --------------------------------------------
 
 # Header fields and row counts of every entry.
 SOURCE_CHANGE_FEED_SQL = """

@@ -109,7 +109,7 @@ def sink_daily_archive(spark: SparkSession, root: str) -> DataFrame:
     return collector_jobs.read_archive(spark, f"{out}/archive")
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------
+# ---- the same results in DuckDB SQL --------------------------------------------
 
 _LAUNCHES_BY_INTERVAL = logs._parsed_sql(
     "startup_msgs", LAUNCH_FIELDS, ", (epoch_ms(broker_time) // 5000) * 5000 AS interval")

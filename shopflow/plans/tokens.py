@@ -28,7 +28,7 @@ def approx_top_tokens(spark: SparkSession, root: str, support: float = 0.01) ->
     return text.approx_top_tokens(text.tokens(_lines(spark, root)), support)
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------
+# ---- the same results in DuckDB SQL --------------------------------------------
 
 def split_sql(line: str, sep: str) -> str:
     """DuckDB list of tokens of `line` split on `sep`, trailing empty tokens dropped."""

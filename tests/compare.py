@@ -1,4 +1,4 @@
-"""Helpers to compare a DataFrame with DuckDB reference SQL."""
+"""Helpers to compare a DataFrame with equivalent DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL on the small and the odd tables
+"""Each query against its equivalent DuckDB SQL on the small and the odd tables
 (nulls, repeated rows and repeated keys)."""
 
 import os
@@ -60,6 +60,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, query, sql):
+def test_matches_duckdb_sql(spark, data_dir, folder, query, sql):
     root = os.path.join(data_dir, folder)
     assert canon(query(spark, root).collect()) == sql_rows(root, sql)
