@@ -3,18 +3,22 @@
 Micro-batches are the 5-second intervals of broker append time: the jobs
 compute each launch's interval from `broker_time`, so a Spark micro-batch that
 happens to hold several intervals is still processed interval by interval,
-in time order, and replays give the same table.
+in time order, and replays give the same rows.
 
-The daily table is a Parquet table partitioned by log_date and keyed by
-(log_date, mid). Inserts are insert-if-absent (a left anti join against the
-days the micro-batch touches), so replaying a batch adds nothing and a run
-that stops between batches loses no key.
+The daily table job keeps each (log_date, mid)'s first launch in the state
+store (RocksDB), so a micro-batch costs work in proportion to its own rows.
+The unseen-launch filter uses its own output table, partitioned by
+log_date, as the memory of keys already passed (insert-if-absent against the
+days the micro-batch touches). Both make replayed batches add nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions import align_down, nulls_last_key
@@ -25,6 +29,7 @@ from shopflow.sources.landing import stream_path
 from shopflow.streaming.common import DRAIN, FIVE_SECONDS, file_sink, path_exists
 
 INTERVAL_MS = 5_000
+DAY_MS = 86_400_000
 DAU_PARTITION = "log_date"
 
 
@@ -35,20 +40,6 @@ def launch_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return startup_table(msgs, keep=["kafka_partition", "kafka_offset", "interval"], unique=False)
 
 
-def first_of_first_interval(launches: DataFrame) -> DataFrame:
-    """Per (log_date, mid): the smallest launch of the earliest interval holding the key."""
-    best = F.min(F.struct(F.col("interval"), F.col("ts"), *nulls_last_key(*TIE_BREAKERS),
-                          F.col("log_hour"))).alias("b")
-    return (launches.groupBy("log_date", "mid").agg(best)
-            .select("mid", *[F.col(f"b.{c}").alias(c) for c in TIE_BREAKERS],
-                    F.col("b.ts").alias("ts"), "log_date", F.col("b.log_hour").alias("log_hour")))
-
-
-def read_dau_table(spark: SparkSession, table: str) -> DataFrame:
-    """The daily table, read with its fixed schema (log_date stays text)."""
-    return spark.read.schema(DAU_TABLE).parquet(table).select(*DAU_COLUMNS)
-
-
 def insert_absent(spark: SparkSession, rows: DataFrame, table: str, keys: list[str]) -> None:
     """Append the rows whose key is not yet in the day partitions of `table`."""
     rows = rows.persist()
@@ -65,16 +56,72 @@ def insert_absent(spark: SparkSession, rows: DataFrame, table: str, keys: list[s
         rows.unpersist()
 
 
+def _writer_tag(checkpoint: str) -> str:
+    """Stable name of one streaming run: the same for every restart from
+    `checkpoint`, different for another checkpoint."""
+    return hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+
+
 def dau_upsert_job(spark: SparkSession, source: str, table: str, checkpoint: str,
-                   trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Launch topic -> first launch per (log_date, mid) from the first interval
-    holding it -> insert-if-absent into the daily table."""
+                   trigger: dict | None = None, lateness: str = "2 days",
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Launch topic -> first launch per (log_date, mid) from the first
+    interval holding it -> the daily table.
+
+    The state store keeps, per (log_date, mid), the smallest
+    (interval, ts, tie-breakers) seen; with intervals arriving in time order
+    that value is fixed by the key's first interval. A micro-batch writes only
+    keys whose first interval lies after the previous batch's last interval,
+    i.e. keys first seen now, so each key is written once. Rows go to the
+    partition (log_date, writer=<run>-<batch id>), overwritten on replay, and
+    the batch's last interval is recorded in a small progress log under
+    `table`/_progress. Work per batch grows with the batch, not the table;
+    a day's state is dropped once the watermark is `lateness` past it."""
+    launches = launch_stream(spark, source, max_files_per_trigger)
+    keyed = (launches.withColumn("day_start", F.timestamp_millis(align_down(F.col("ts"), DAY_MS)))
+             .withWatermark("day_start", lateness))
+    best = F.min(F.struct(F.col("interval"), F.col("ts"), *nulls_last_key(*TIE_BREAKERS),
+                          F.col("log_hour"))).alias("b")
+    rows = (keyed.groupBy("log_date", "mid", "day_start").agg(best, F.max("interval").alias("last_interval"))
+            .select("mid", *[F.col(f"b.{c}").alias(c) for c in TIE_BREAKERS], F.col("b.ts").alias("ts"),
+                    "log_date", F.col("b.log_hour").alias("log_hour"),
+                    F.col("b.interval").alias("first_interval"), "last_interval"))
+    tag = _writer_tag(checkpoint)
+    progress = f"{table}/_progress/{tag}"
+
+    def last_interval_before(batch_id: int):
+        if batch_id == 0 or not path_exists(spark, f"{progress}/batch_id={batch_id - 1}"):
+            return None
+        return spark.read.parquet(f"{progress}/batch_id={batch_id - 1}").first()["last_interval"]
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        insert_absent(spark, first_of_first_interval(batch).select(*DAU_COLUMNS), table, ["log_date", "mid"])
+        batch = batch.persist()
+        try:
+            prev = last_interval_before(batch_id)
+            latest = batch.agg(F.max("last_interval")).first()[0]
+            fresh = batch if prev is None else batch.where(F.col("first_interval") > F.lit(prev))
+            (fresh.select(*DAU_COLUMNS, F.lit(f"{tag}-{batch_id:012d}").alias("writer"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("log_date", "writer").parquet(table))
+            mark = latest if latest is not None and (prev is None or latest > prev) else prev
+            spark.createDataFrame([(mark,)], "last_interval bigint").write.mode("overwrite") \
+                .parquet(f"{progress}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
-    return (launch_stream(spark, source, max_files_per_trigger).writeStream
-            .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or FIVE_SECONDS)).start())
+    return (rows.writeStream.outputMode("update").foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or FIVE_SECONDS)).start())
+
+
+def read_dau_table(spark: SparkSession, table: str) -> DataFrame:
+    """The daily table written by `dau_upsert_job`: one row per (log_date, mid).
+
+    Writers only add keys they see first, so keys normally appear once; a
+    second run over the same input (a replay from scratch) writes the same
+    rows again, and the first launch of the copies is the row."""
+    schema = T.StructType(DAU_TABLE.fields + [T.StructField("writer", T.StringType())])
+    stored = spark.read.schema(schema).parquet(table).select(*DAU_COLUMNS)
+    return first_launch(stored).select(*DAU_COLUMNS)
 
 
 def unseen_job(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -147,5 +194,5 @@ def daily_devices_job(spark: SparkSession, source: str, out: str, checkpoint: st
     return file_sink(keyed, out, checkpoint, trigger or FIVE_SECONDS)
 
 
-__all__ = ["launch_stream", "first_of_first_interval", "read_dau_table", "insert_absent",
+__all__ = ["launch_stream", "read_dau_table", "insert_absent",
            "dau_upsert_job", "unseen_job", "converging_job", "current_rows", "daily_devices_job", "DRAIN"]
