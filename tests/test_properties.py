@@ -44,3 +44,26 @@ def test_non_coupon_event_never_adds_alerts(spark, specs, t, kind):
     after = {(r.mid, r.window_start) for r in alerts.coupon_alerts(
         event_table(messages(spark, extra), unique=False)).collect()}
     assert after <= before
+
+
+burst_specs = st.lists(st.tuples(st.integers(0, 1800), st.sampled_from(["u1", "u2", "u3", "u4", None]),
+                                 st.sampled_from(["coupon", "coupon", "coupon", "clickItem", "addCart"]),
+                                 st.sampled_from(["m1", "m2"])), min_size=3, max_size=20)
+
+
+@SETTINGS
+@given(burst_specs)
+def test_burst_pruning_keeps_every_alert(spark, specs):
+    events = event_table(messages(spark, [event(t, u, k, mid=m) for t, u, k, m in specs]), unique=False)
+    pruned = alerts.coupon_alerts(events)
+    unpruned = alerts.alerts_from_profile(alerts.coupon_profile(events))
+    assert canon(pruned.collect()) == canon(unpruned.collect())
+
+
+def test_burst_across_block_boundary(spark):
+    # Accounts at 290 s, 310 s and 320 s straddle a 300 s block edge.
+    events = event_table(messages(spark, [event(290, "u1"), event(310, "u2"), event(320, "u3")]), unique=False)
+    # Windows holding all three start at 25 s to 290 s.
+    assert alerts.coupon_alerts(events).count() == 54
+    assert canon(alerts.coupon_alerts(events).collect()) == canon(
+        alerts.alerts_from_profile(alerts.coupon_profile(events)).collect())
