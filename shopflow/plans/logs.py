@@ -42,7 +42,8 @@ def quarantine_bad_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_day_hour(spark: SparkSession, root: str) -> DataFrame:
-    return parse.day_hour_rows(launch_rows(spark, root), event_rows(spark, root))
+    # Copies give identical narrow rows, so one distinct over the union replaces one per topic.
+    return parse.day_hour_rows(launch_rows(spark, root, unique=False), event_rows(spark, root, unique=False)).distinct()
 
 
 def dedupe_replayed_messages(spark: SparkSession, root: str) -> DataFrame:
