@@ -1,11 +1,12 @@
 """Continuous coupon-abuse alerts.
 
-Events are validated with the fixed parser, replayed copies are dropped
-(keyed with their event time so the watermark can forget them), and the
-events are aggregated per device over 5-minute windows sliding by 5 seconds.
-In append mode each (device, window) is emitted once, after the watermark
-has passed the window's end, so an alert is final when written. The file
-sink commits each batch once, so a restart neither repeats nor loses alerts.
+Events are validated with the fixed parser and summarised per (device,
+5-second pane), where message-id sets make replayed copies count once. Closed
+panes are gathered per (device, block of two window lengths); a block is
+emitted once, after the watermark has passed its end, so every window inside
+it is final. Alerts of the windows starting in a closed block are computed
+per micro-batch and written to a folder named by the batch id, so a restart
+neither repeats nor loses alerts.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.operators.alerts import COUPON, SLIDE_MS, WINDOW_MS, alerts_from_profile
+from shopflow.operators.alerts import COUPON, SLIDE_MS, WINDOW_MS, alerts_in_blocks, check_sizes
 from shopflow.operators.parse import event_table
 from shopflow.schemas import TOPIC_MESSAGE
 from shopflow.sources.landing import stream_path
-from shopflow.streaming.common import FIVE_SECONDS, file_sink
+from shopflow.streaming.common import FIVE_SECONDS
 
 ALERT_SCHEMA = ("mid string, uids array<string>, item_ids array<string>, events array<string>, "
                 "window_start bigint, ts bigint")
@@ -29,40 +30,48 @@ def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return event_table(msgs, unique=False)
 
 
-def streaming_profile(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                      lateness: str = "12 hours", coupon_kind: str = COUPON,
-                      suppress_kinds: list[str] | None = None) -> DataFrame:
-    """Per (mid, window) summaries of a validated event stream."""
-    timed = (events.withColumn("event_time", F.timestamp_millis("ts"))
-             .withWatermark("event_time", lateness)
-             .dropDuplicates(["kafka_partition", "kafka_offset", "event_time"]))
-    is_coupon = F.col("event_id").eqNullSafe(F.lit(coupon_kind))
+def coupon_alert_job(spark: SparkSession, source: str, out: str, checkpoint: str,
+                     trigger: dict | None = None, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
+                     min_accounts: int = 3, lateness: str = "12 hours", suppress_kinds: list[str] | None = None,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Event topic -> alert table. Window, slide, account threshold and the
+    allowed lateness of events are parameters.
+
+    Two chained stateful aggregations keep the state small: per (mid, pane)
+    (one state update per event; message-id sets drop replayed copies), then
+    per (mid, block of two window lengths sliding by one window), two updates
+    per pane. A block is emitted once the watermark has passed its end, so
+    everything inside it is final; each micro-batch then computes the alerts
+    of the windows starting in its closed blocks as a batch job and writes
+    them to a folder named by the batch id, which a replay overwrites."""
+    check_sizes(window_ms, slide_ms)
+    events = event_stream(spark, source, max_files_per_trigger)
+    timed = events.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", lateness)
+    is_coupon = F.col("event_id").eqNullSafe(F.lit(COUPON))
     if suppress_kinds is None:
         suppresses = ~is_coupon
     else:
         suppresses = F.coalesce(F.col("event_id").isin(list(suppress_kinds)), F.lit(False))
-    window = F.window("event_time", f"{window_ms // 1000} seconds", f"{slide_ms // 1000} seconds")
-    grouped = timed.groupBy(window.alias("w"), "mid").agg(
-        F.array_sort(F.collect_set(F.when(is_coupon, F.col("uid")))).alias("coupon_uids"),
-        F.array_sort(F.collect_set(F.when(is_coupon, F.col("item_id")))).alias("coupon_items"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count(F.when(is_coupon, F.lit(1))).alias("n_coupons"),
+    msg = F.struct("kafka_partition", "kafka_offset")
+    panes = timed.groupBy(F.window("event_time", f"{slide_ms} milliseconds").alias("pane"), "mid").agg(
+        F.collect_set(msg).alias("msgs"),
+        F.collect_set(F.when(is_coupon, msg)).alias("coupon_msgs"),
+        F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
+        F.collect_set(F.when(is_coupon, F.col("item_id"))).alias("items"),
         F.bool_or(suppresses).alias("suppressed"))
-    return grouped.select("mid", F.unix_millis("w.start").alias("window_start"),
-                          F.unix_millis("w.end").alias("window_end"), "coupon_uids", "coupon_items",
-                          "n_events", "n_coupons", "suppressed")
+    block = F.window(F.window_time("pane"), f"{2 * window_ms} milliseconds", f"{window_ms} milliseconds")
+    summary = F.struct(F.unix_millis("pane.start").alias("pane"), F.size("msgs").cast("bigint").alias("n_events"),
+                       F.size("coupon_msgs").cast("bigint").alias("n_coupons"), "uids", "items", "suppressed")
+    blocks = (panes.groupBy(block.alias("block"), "mid").agg(F.collect_list(summary).alias("panes"))
+              .select("mid", F.unix_millis("block.start").alias("block_start"), "panes"))
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        alerts_in_blocks(batch, window_ms, slide_ms, min_accounts).write.mode("overwrite") \
+            .parquet(f"{out}/batch_id={batch_id}")
 
-def coupon_alert_job(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     trigger: dict | None = None, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                     min_accounts: int = 3, lateness: str = "12 hours",
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Event topic -> alert table. Window, slide, account threshold and the
-    allowed lateness of events are parameters."""
-    profile = streaming_profile(event_stream(spark, source, max_files_per_trigger), window_ms, slide_ms, lateness)
-    alerts = alerts_from_profile(profile, min_accounts)
-    return file_sink(alerts, out, checkpoint, trigger or FIVE_SECONDS)
+    return (blocks.writeStream.outputMode("append").foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or FIVE_SECONDS)).start())
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(out)
+    return spark.read.parquet(out).select(*[c.split()[0] for c in ALERT_SCHEMA.split(", ")])
