@@ -26,10 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     one task. When the scan yields fewer splits than the session's default
     parallelism, rows are dealt round-robin over that many tasks. A large
     input already has many splits and is returned unchanged (no shuffle)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def stream_landed(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

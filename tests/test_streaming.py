@@ -103,3 +103,16 @@ def test_collector_restart_writes_no_post_twice(spark, scratch):
     archive = collector_jobs.read_archive(spark, f"{out}/archive").collect()
     assert len(archive) == 2 and {r.log_date for r in archive} == {"2024-01-01"}
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_backfill_replaces_only_days_in_input(spark, scratch):
+    from shopflow.operators.parse import startup_table
+    from shopflow.sinks import dau_table
+    table = f"{scratch}/dau"
+    day1 = messages(spark, [launch(10, uid="a"), launch(86_410, uid="b")], "topic_start")
+    dau_table.backfill(startup_table(day1, unique=False), table)
+    rerun = messages(spark, [launch(5, uid="c")], "topic_start")
+    dau_table.backfill(startup_table(rerun, unique=False), table)
+    dau_table.backfill(startup_table(rerun, unique=False), table)
+    rows = sorted((r.log_date, r.uid) for r in dau_table.read_table(spark, table).collect())
+    assert rows == [("2024-01-01", "c"), ("2024-01-02", "b")]
