@@ -116,3 +116,12 @@ def test_backfill_replaces_only_days_in_input(spark, scratch):
     dau_table.backfill(startup_table(rerun, unique=False), table)
     rows = sorted((r.log_date, r.uid) for r in dau_table.read_table(spark, table).collect())
     assert rows == [("2024-01-01", "c"), ("2024-01-02", "b")]
+
+
+def test_console_preview_runs(spark, scratch):
+    from shopflow.sinks.preview import console_preview
+    src = f"{scratch}/in"
+    land(lines(spark, ["a", "b"]), src)
+    q = console_preview(token_jobs.landed_lines(spark, src), 1, f"{scratch}/ck", DRAIN)
+    run_all(q)
+    assert q.lastProgress["numInputRows"] == 2
