@@ -70,3 +70,36 @@ def unseen_launches(launches: DataFrame, cutoff_ms: int, time_col: str = "broker
 def dau_columns(df: DataFrame) -> DataFrame:
     """The 11 columns of the daily active device table, in order."""
     return df.select(*DAU_COLUMNS)
+
+
+def retention(launches: DataFrame, offsets: tuple[int, ...] = (1, 7)) -> DataFrame:
+    """Per cohort date (devices' first launch date): the cohort size and, for
+    each offset k, how many of its devices launch again k days later.
+
+    Daily device pairs are joined to first dates on mid; a device has one
+    first date and at most one pair per day, so a very active device adds
+    one row per active day, not per launch."""
+    days = daily_devices(launches)
+    first = first_dates(launches)
+    gap = F.datediff(F.to_date("log_date"), F.to_date("first_date"))
+    joined = days.join(first, "mid").select("first_date", "mid", gap.alias("gap"))
+    return (joined.groupBy("first_date")
+            .agg(F.count(F.when(F.col("gap") == 0, True)).alias("new_devices"),
+                 *[F.count(F.when(F.col("gap") == k, True)).alias(f"returned_d{k}") for k in offsets]))
+
+
+def event_funnel(launches: DataFrame, events: DataFrame,
+                 stages: tuple[tuple[str, str], ...] = (("clicked", "clickItem"), ("carted", "addCart"),
+                                                      ("couponed", "coupon"))) -> DataFrame:
+    """Per day: distinct devices that launched, and that had an event of each
+    stage's kind (exact, case-sensitive). Pairs are made distinct first, so
+    the final per-day counts are plain sums over small rows."""
+    kinds = {kind: name for name, kind in stages}
+    launched = launches.select("log_date", "mid", F.lit("launched").alias("stage"))
+    staged = events.where(F.col("event_id").isin(list(kinds))).select(
+        "log_date", "mid",
+        F.element_at(F.create_map(*[F.lit(x) for kv in kinds.items() for x in kv]), F.col("event_id")).alias("stage"))
+    pairs = launched.unionByName(staged).distinct()
+    names = ["launched"] + [name for name, _ in stages]
+    return pairs.groupBy("log_date").agg(
+        *[F.count(F.when(F.col("stage") == n, True)).alias(n) for n in names])

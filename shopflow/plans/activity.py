@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import activity, reports
-from shopflow.plans.logs import LAUNCHES_WITH_BROKER_SQL, STARTUP_TABLE_SQL, launch_rows
+from shopflow.plans.logs import EVENT_TABLE_SQL, LAUNCHES_WITH_BROKER_SQL, STARTUP_TABLE_SQL, event_rows, launch_rows
 from shopflow.session import run_folder
 from shopflow.sinks import dau_table
 from shopflow.sources.landing import landed_path
@@ -90,6 +90,14 @@ def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_daily_distinct(launch_rows(spark, root, unique=False), "uid", "users_est")
 
 
+def dau_retention(spark: SparkSession, root: str) -> DataFrame:
+    return activity.retention(launch_rows(spark, root, unique=False))
+
+
+def event_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    return activity.event_funnel(launch_rows(spark, root, unique=False), event_rows(spark, root, unique=False))
+
+
 def cutoff_ms(cutoff: str) -> int:
     """Epoch ms of an ISO-8601 instant such as 2026-03-09T00:00:00Z."""
     return int(dt.datetime.fromisoformat(cutoff.replace("Z", "+00:00")).timestamp() * 1000)
@@ -156,3 +164,24 @@ def dau_batch_backfill(spark: SparkSession, root: str) -> DataFrame:
     table = run_folder(spark, "dau_backfill") + "/table"
     dau_table.backfill_from_topic(spark, landed_path(root, "startup_msgs"), table)
     return dau_table.read_table(spark, table)
+
+# Cohort size and devices launching again 1 and 7 days after their first date.
+DAU_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT log_date, mid FROM ({STARTUP_TABLE_SQL})),
+f AS (SELECT mid, min(log_date) AS first_date FROM d GROUP BY mid),
+j AS (SELECT f.first_date, CAST(d.log_date AS DATE) - CAST(f.first_date AS DATE) AS gap FROM d JOIN f USING (mid))
+SELECT first_date, count(*) FILTER (WHERE gap = 0) AS new_devices,
+       count(*) FILTER (WHERE gap = 1) AS returned_d1, count(*) FILTER (WHERE gap = 7) AS returned_d7
+FROM j GROUP BY first_date"""
+# Distinct devices per day that launched, clicked an item, added to cart and took a coupon.
+EVENT_FUNNEL_DAILY_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT log_date, mid, 'launched' AS stage FROM ({STARTUP_TABLE_SQL})
+  UNION
+  SELECT DISTINCT log_date, mid, CASE event_id WHEN 'clickItem' THEN 'clicked' WHEN 'addCart' THEN 'carted'
+                                     ELSE 'couponed' END
+  FROM ({EVENT_TABLE_SQL}) WHERE event_id IN ('clickItem', 'addCart', 'coupon'))
+SELECT log_date, count(*) FILTER (WHERE stage = 'launched') AS launched,
+       count(*) FILTER (WHERE stage = 'clicked') AS clicked, count(*) FILTER (WHERE stage = 'carted') AS carted,
+       count(*) FILTER (WHERE stage = 'couponed') AS couponed
+FROM p GROUP BY log_date"""

@@ -31,6 +31,8 @@ CASES = [
     (activity.sink_preview, activity.SINK_PREVIEW_SQL),
     (activity.unseen_launches, activity.UNSEEN_LAUNCHES_SQL),
     (activity.dau_batch_backfill, activity.FIRST_LAUNCH_SQL),
+    (activity.dau_retention, activity.DAU_RETENTION_SQL),
+    (activity.event_funnel_daily, activity.EVENT_FUNNEL_DAILY_SQL),
     (alerts.sliding_window, alerts.SLIDING_WINDOW_SQL),
     (alerts.coupon_profile, alerts.COUPON_PROFILE_SQL),
     (alerts.coupon_alerts, alerts.COUPON_ALERTS_SQL),
