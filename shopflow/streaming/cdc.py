@@ -38,6 +38,7 @@ def capture_job(spark: SparkSession, source: str, out: str, checkpoint: str, tab
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         firsts = first_deliveries(batch).persist()
         try:
+            # The binlog files one micro-batch touches: a handful of names, used to prune the read.
             files = [r[0] for r in firsts.select("log_file").distinct().collect()]
             if not files:
                 return

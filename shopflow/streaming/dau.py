@@ -44,6 +44,7 @@ def insert_absent(spark: SparkSession, rows: DataFrame, table: str, keys: list[s
     """Append the rows whose key is not yet in the day partitions of `table`."""
     rows = rows.persist()
     try:
+        # The days one micro-batch touches: a handful of values, used to prune the table read.
         days = [r[0] for r in rows.select(DAU_PARTITION).distinct().collect()]
         if not days:
             return
