@@ -23,6 +23,7 @@ def check_day(day: str) -> str:
 
 
 def previous_day(day: str) -> str:
+    """The calendar day before `day` (leap days count)."""
     return (dt.date.fromisoformat(check_day(day)) - dt.timedelta(days=1)).isoformat()
 
 

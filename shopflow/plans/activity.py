@@ -27,74 +27,92 @@ def daily_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_launch(spark: SparkSession, root: str) -> DataFrame:
+    """The daily active device table: each device's first launch of each UTC day."""
     return daily_table(spark, root)
 
 
 def daily_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (log_date, mid) pairs of valid launches."""
     return activity.daily_devices(launch_rows(spark, root, unique=False))
 
 
 def daily_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (log_date, uid) pairs of signed-in launches."""
     return activity.daily_users(launch_rows(spark, root, unique=False))
 
 
 def dau_daily_series(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active devices for every date with launches."""
     return reports.dau_daily_series(daily_devices(spark, root))
 
 
 def dau_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """First-launch counts by date and UTC hour for the whole history."""
     return reports.dau_hourly_series(daily_table(spark, root))
 
 
 def new_devices_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Number of devices first seen on each date."""
     return activity.new_devices_daily(launch_rows(spark, root, unique=False))
 
 
 def new_devices(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """One row: devices whose first launch ever falls on `day`."""
     return activity.new_devices(launch_rows(spark, root, unique=False), reports.check_day(day))
 
 
 def dau_total(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """One row: daily active devices of `day` (0 when none)."""
     return reports.dau_total(daily_table(spark, root), day)
 
 
 def dau_hourly(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Daily active devices of `day` by hour of first launch."""
     return reports.dau_hourly(daily_table(spark, root), day)
 
 
 def dau_hour_map(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """One row: map from hour to first-launch count on `day` ({} when none)."""
     return reports.dau_hour_map(daily_table(spark, root), day)
 
 
 def scan_dau_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """All daily-table rows of `day`."""
     return reports.day_rows(daily_table(spark, root), day)
 
 
 def report_totals(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Headline rows for `day`: daily active devices and new devices."""
     return reports.report_totals(daily_table(spark, root), new_devices(spark, root, day), day)
 
 
 def report_day_over_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, report_id: str = "dau") -> DataFrame:
+    """Hourly first-launch counts of `day` and of the day before."""
     return reports.report_day_over_day(daily_table(spark, root), day, report_id)
 
 
 def sink_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first `n` daily-table rows by (log_date, mid), the same on every run."""
     return reports.preview(daily_table(spark, root), n)
 
 
 def approx_daily_devices(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct devices per day."""
     return reports.approx_daily_distinct(launch_rows(spark, root, unique=False), "mid", "devices_est")
 
 
 def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct signed-in accounts per day."""
     return reports.approx_daily_distinct(launch_rows(spark, root, unique=False), "uid", "users_est")
 
 
 def dau_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort date: new devices and how many launch again 1 and 7 days later."""
     return activity.retention(launch_rows(spark, root, unique=False))
 
 
 def event_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: devices that launched, clicked, added to cart and took a coupon."""
     return activity.event_funnel(launch_rows(spark, root, unique=False), event_rows(spark, root, unique=False))
 
 
@@ -104,6 +122,7 @@ def cutoff_ms(cutoff: str) -> int:
 
 
 def unseen_launches(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Launches at or after `cutoff` of (log_date, mid) keys not seen before it."""
     launches = launch_rows(spark, root, unique=True, with_broker_time=True)
     return activity.unseen_launches(launches, cutoff_ms(cutoff))
 

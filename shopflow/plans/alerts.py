@@ -14,22 +14,27 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sliding_window(spark: SparkSession, root: str) -> DataFrame:
+    """Every (message, 5-minute window sliding by 5 seconds) pair of valid events."""
     return alerts.sliding_window(event_rows(spark, root))
 
 
 def coupon_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and window: coupon accounts and items, counts and the suppressed flag."""
     return alerts.coupon_profile(_events(spark, root))
 
 
 def coupon_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Coupon-abuse alerts: windows with 3+ coupon accounts and no other activity."""
     return alerts.coupon_alerts(_events(spark, root))
 
 
 def coupon_alerts_click_suppressed(spark: SparkSession, root: str) -> DataFrame:
+    """Coupon alerts where only clickItem events suppress."""
     return alerts.coupon_alerts(_events(spark, root), suppress_kinds=["clickItem"])
 
 
 def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's runs of consecutive alert windows merged into incidents."""
     return alerts.alert_incidents(coupon_alerts(spark, root))
 
 

@@ -14,18 +14,22 @@ def _accepted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stamp_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted posts with ts set to the receive time, as JSON text."""
     return ingest.stamp(_accepted(spark, root)).select("post_id", "ts", "value")
 
 
 def route_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Topic of each accepted post by the substring rule ('event' anywhere)."""
     return _accepted(spark, root).select("post_id", ingest.topic_by_text(F.col("body")).alias("topic"))
 
 
 def route_logs_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Topic of each accepted post from its logType field."""
     return _accepted(spark, root).select("post_id", ingest.topic_by_type(F.col("obj")).alias("topic"))
 
 
 def quarantined_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected posts with the reason, for auditing what the collector drops."""
     return ingest.rejected_posts(read_landed(spark, root, "collector_posts"))
 
 

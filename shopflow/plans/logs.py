@@ -28,14 +28,17 @@ def event_rows(spark: SparkSession, root: str, unique: bool = True) -> DataFrame
 
 
 def startup_table(spark: SparkSession, root: str) -> DataFrame:
+    """Typed launch rows, one per message, replays removed."""
     return launch_rows(spark, root)
 
 
 def event_table(spark: SparkSession, root: str) -> DataFrame:
+    """Typed event rows, one per message, replays removed."""
     return event_rows(spark, root)
 
 
 def quarantine_bad_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of both topics that give no typed row, with the reason."""
     cols = ["topic", "kafka_partition", "kafka_offset", "value"]
     return parse.rejected_messages(spread(read_landed(spark, root, "startup_msgs", cols)),
                                    spread(read_landed(spark, root, "event_msgs", cols)))
@@ -43,18 +46,22 @@ def quarantine_bad_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def with_day_hour(spark: SparkSession, root: str) -> DataFrame:
     # Copies give identical narrow rows, so one distinct over the union replaces one per topic.
+    """UTC day and hour of every typed launch and event."""
     return parse.day_hour_rows(launch_rows(spark, root, unique=False), event_rows(spark, root, unique=False)).distinct()
 
 
 def dedupe_replayed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Each message of both topics once, unchanged."""
     return unique_messages(read_landed(spark, root, "startup_msgs"), read_landed(spark, root, "event_msgs"))
 
 
 def source_topic_values(spark: SparkSession, root: str) -> DataFrame:
+    """The launch topic as landed: position and value text."""
     return topic_values(read_landed(spark, root, "startup_msgs"))
 
 
 def source_topic_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The event topic as landed: key and value text."""
     return topic_pairs(read_landed(spark, root, "event_msgs"))
 
 

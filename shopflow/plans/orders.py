@@ -14,14 +14,17 @@ from shopflow.sources import bounded_query, change_headers, read_landed
 
 
 def source_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Header fields and row counts of every landed change entry."""
     return change_headers(read_landed(spark, root, "change_entries"))
 
 
 def cdc_inserts(spark: SparkSession, root: str) -> DataFrame:
+    """Non-empty INSERT entries on order_info, redeliveries included."""
     return cdc.insert_entries(read_landed(spark, root, "change_entries"))
 
 
 def cdc_columns(spark: SparkSession, root: str) -> DataFrame:
+    """One (name, value) pair per after-image column of the kept inserts."""
     kept = cdc.kept_inserts(read_landed(spark, root, "change_entries"))
     return cdc.after_columns(kept, ["entry_id"])
 
@@ -46,6 +49,7 @@ def cdc_order_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Each order as a JSON message for topic 'canal'."""
     return cdc.order_messages(read_landed(spark, root, "order_info"))
 
 
@@ -64,6 +68,7 @@ def scan_jdbc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the number of rows of the bounded order read."""
     return scan_jdbc(spark, root).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -46,6 +46,7 @@ def sink_dau_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_unseen(spark: SparkSession, root: str) -> DataFrame:
+    """Launches of each (log_date, mid)'s first broker interval, by the streaming filter."""
     out = run_folder(spark, "unseen")
     run_all(dau_jobs.unseen_job(spark, landed_path(root, "startup_msgs"), f"{out}/table", f"{out}/_checkpoint", DRAIN))
     schema = T.StructType([T.StructField("kafka_partition", T.IntegerType()),
@@ -54,6 +55,7 @@ def stream_unseen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dau_converging(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows of the streaming first launch that corrects late arrivals."""
     out = run_folder(spark, "converging")
     run_all(dau_jobs.converging_job(spark, landed_path(root, "startup_msgs"), f"{out}/table",
                                     f"{out}/_checkpoint", DRAIN))
@@ -61,6 +63,7 @@ def stream_dau_converging(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Each (log_date, mid) emitted once by the streaming deduplication."""
     out = run_folder(spark, "daily_devices")
     run_all(dau_jobs.daily_devices_job(spark, landed_path(root, "startup_msgs"), f"{out}/table",
                                        f"{out}/_checkpoint", DRAIN))
@@ -75,14 +78,17 @@ def _running(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_running_count(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals of comma-separated tokens after the whole line stream."""
     return _running(spark, root)
 
 
 def running_token_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """The running token count job's totals after the whole line stream."""
     return _running(spark, root)
 
 
 def source_line_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every streamed line once, copied by a checkpointed stream."""
     out = run_folder(spark, "lines")
     lines = token_jobs.landed_lines(spark, landed_path(root, "line_feed"))
     run_all(token_jobs.line_copy_job(spark, lines, f"{out}/lines", f"{out}/_checkpoint", DRAIN))
@@ -90,6 +96,7 @@ def source_line_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_cdc_capture_job(spark: SparkSession, root: str) -> DataFrame:
+    """Column pairs of newly inserted orders, published by the capture stream."""
     out = run_folder(spark, "cdc_capture")
     run_all(cdc_jobs.capture_job(spark, landed_path(root, "change_entries"), out,
                                  f"{out}/_checkpoint", trigger=DRAIN))
@@ -97,12 +104,14 @@ def order_cdc_capture_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_collector_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The collector job's routed messages: post_id, topic, log_date, value."""
     out = run_folder(spark, "collector")
     run_all(*collector_jobs.collector_job(spark, landed_path(root, "collector_posts"), out, DRAIN))
     return collector_jobs.read_routed(spark, out)
 
 
 def sink_daily_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The daily text archive read back: one line per accepted post."""
     out = run_folder(spark, "archive")
     posts = collector_jobs.post_stream(spark, landed_path(root, "collector_posts"))
     run_all(collector_jobs.archive_job(posts, f"{out}/archive", f"{out}/_checkpoint", DRAIN))

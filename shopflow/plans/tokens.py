@@ -13,18 +13,22 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each token of lines split on two spaces."""
     return text.word_count(_lines(spark, root))
 
 
 def count_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each distinct whole line."""
     return text.count_by_key(_lines(spark, root))
 
 
 def top_tokens(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k most frequent two-space tokens, ranked."""
     return text.top_tokens(word_count(spark, root), k)
 
 
 def approx_top_tokens(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
+    """Heavy-hitter tokens (at least `support` of all tokens) in bounded memory."""
     return text.approx_top_tokens(text.tokens(_lines(spark, root)), support)
 
 

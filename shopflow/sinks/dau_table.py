@@ -28,4 +28,5 @@ def backfill_from_topic(spark: SparkSession, messages_path: str, table: str) ->
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The daily table with its fixed schema (log_date stays text)."""
     return spark.read.schema(DAU_TABLE).parquet(table).select(*DAU_COLUMNS)

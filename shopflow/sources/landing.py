@@ -10,6 +10,7 @@ from shopflow.schemas import LANDED
 
 
 def landed_path(root: str, name: str) -> str:
+    """Path of landed table `name` under `root`."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -26,6 +26,7 @@ ALERT_SCHEMA = ("mid string, uids array<string>, item_ids array<string>, events
 
 
 def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed events of the landed event topic, as a stream."""
     msgs = stream_path(spark, source, TOPIC_MESSAGE, max_files_per_trigger)
     return event_table(msgs, unique=False)
 
@@ -74,4 +75,5 @@ def coupon_alert_job(spark: SparkSession, source: str, out: str, checkpoint: str
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alert table written by `coupon_alert_job`."""
     return spark.read.parquet(out).select(*[c.split()[0] for c in ALERT_SCHEMA.split(", ")])

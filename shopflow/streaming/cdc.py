@@ -62,4 +62,5 @@ def capture_job(spark: SparkSession, source: str, out: str, checkpoint: str, tab
 
 
 def read_pairs(spark: SparkSession, out: str) -> DataFrame:
+    """The column pairs written by `capture_job`."""
     return spark.read.parquet(f"{out}/pairs").select(*[c.split()[0] for c in COLUMN_PAIRS.split(", ")])

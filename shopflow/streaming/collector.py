@@ -22,6 +22,7 @@ ARCHIVE = "value string, log_date string"
 
 
 def post_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed collector posts, as a stream."""
     return stream_path(spark, source, COLLECTOR_POST, max_files_per_trigger)
 
 
@@ -32,6 +33,7 @@ def archive_job(posts: DataFrame, archive: str, checkpoint: str, trigger: dict |
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The daily archive as (log_date, line) rows."""
     return spark.read.schema(ARCHIVE).text(archive).select("log_date", F.col("value").alias("line"))
 
 
@@ -54,4 +56,5 @@ def collector_job(spark: SparkSession, source: str, out: str, trigger: dict | No
 
 
 def read_routed(spark: SparkSession, out: str) -> DataFrame:
+    """The routed messages written by `collector_job`."""
     return spark.read.schema(ROUTED).parquet(f"{out}/routed")
