@@ -66,16 +66,17 @@ def event_table(messages: DataFrame, keep: list[str] | None = None, unique: bool
     return parse_logs(messages, EVENT_FIELDS, keep, unique)
 
 
-def rejected_messages(*topics: DataFrame) -> DataFrame:
-    """Messages that give no typed row, once each, with the reason."""
+def rejected_messages(*topics: DataFrame, unique: bool = True) -> DataFrame:
+    """Messages that give no typed row, with the reason; with `unique`, each
+    message once (streams drop copies with a watermark instead)."""
     union = topics[0].select("topic", "kafka_partition", "kafka_offset", "value")
     for more in topics[1:]:
         union = union.unionByName(more.select("topic", "kafka_partition", "kafka_offset", "value"))
     staged = with_json_object(union, "value", "_obj", "topic", "kafka_partition", "kafka_offset", "value")
     reason = reject_reason(F.col("value"), F.col("_obj"))
-    return (staged.select("topic", "kafka_partition", "kafka_offset", "value", reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .distinct())
+    rejected = (staged.select("topic", "kafka_partition", "kafka_offset", "value", reason.alias("reason"))
+                .where(F.col("reason").isNotNull()))
+    return rejected.distinct() if unique else rejected
 
 
 def day_hour_rows(launches: DataFrame, events: DataFrame,

@@ -36,8 +36,10 @@ def stream_dau(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dau_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """The daily table after the streaming job has read the whole topic."""
-    return _dau(spark, root)
+    """The daily table after the whole streaming job (table and quarantine) has read the topic."""
+    out = run_folder(spark, "dau_job")
+    run_all(*dau_jobs.daily_table_job(spark, landed_path(root, "startup_msgs"), out, DRAIN))
+    return dau_jobs.read_dau_table(spark, f"{out}/table")
 
 
 def sink_dau_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from shopflow.operators.parse import event_table
 from shopflow.schemas import TOPIC_MESSAGE
 from shopflow.sources.landing import stream_path
 from shopflow.streaming.common import FIVE_SECONDS
+from shopflow.streaming.quarantine import quarantine_job
 
 ALERT_SCHEMA = ("mid string, uids array<string>, item_ids array<string>, events array<string>, "
                 "window_start bigint, ts bigint")
@@ -77,3 +78,16 @@ def coupon_alert_job(spark: SparkSession, source: str, out: str, checkpoint: str
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
     """The alert table written by `coupon_alert_job`."""
     return spark.read.parquet(out).select(*[c.split()[0] for c in ALERT_SCHEMA.split(", ")])
+
+
+def alert_job(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
+              max_files_per_trigger: int | None = None, **params) -> list[StreamingQuery]:
+    """The whole streaming alert job: alerts at `out`/alerts and rejected
+    event messages at `out`/rejected, each with its checkpoint under
+    `out`/_checkpoints. `params` go to `coupon_alert_job` (window, slide,
+    account threshold, lateness)."""
+    ck = f"{out}/_checkpoints"
+    return [coupon_alert_job(spark, source, f"{out}/alerts", f"{ck}/alerts", trigger,
+                             max_files_per_trigger=max_files_per_trigger, **params),
+            quarantine_job(spark, source, f"{out}/rejected", f"{ck}/rejected", trigger,
+                           max_files_per_trigger=max_files_per_trigger)]

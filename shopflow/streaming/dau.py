@@ -27,6 +27,7 @@ from shopflow.operators.parse import startup_table
 from shopflow.schemas import DAU_COLUMNS, DAU_TABLE, TOPIC_MESSAGE
 from shopflow.sources.landing import stream_path
 from shopflow.streaming.common import DRAIN, FIVE_SECONDS, file_sink, path_exists
+from shopflow.streaming.quarantine import quarantine_job
 
 INTERVAL_MS = 5_000
 DAY_MS = 86_400_000
@@ -197,3 +198,15 @@ def daily_devices_job(spark: SparkSession, source: str, out: str, checkpoint: st
 
 __all__ = ["launch_stream", "read_dau_table", "insert_absent",
            "dau_upsert_job", "unseen_job", "converging_job", "current_rows", "daily_devices_job", "DRAIN"]
+
+
+def daily_table_job(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
+                    max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """The whole streaming DAU job: the daily table at `out`/table and the
+    rejected launch messages at `out`/rejected, each with its checkpoint
+    under `out`/_checkpoints."""
+    ck = f"{out}/_checkpoints"
+    return [dau_upsert_job(spark, source, f"{out}/table", f"{ck}/table", trigger,
+                           max_files_per_trigger=max_files_per_trigger),
+            quarantine_job(spark, source, f"{out}/rejected", f"{ck}/rejected", trigger,
+                           max_files_per_trigger=max_files_per_trigger)]

@@ -125,3 +125,19 @@ def test_console_preview_runs(spark, scratch):
     q = console_preview(token_jobs.landed_lines(spark, src), 1, f"{scratch}/ck", DRAIN)
     run_all(q)
     assert q.lastProgress["numInputRows"] == 2
+
+
+def test_whole_jobs_set_rejects_aside(spark, scratch):
+    from shopflow.streaming.quarantine import read_rejected
+    src = f"{scratch}/in"
+    good = launches_at(spark, [(10, 1, "a")])
+    # Made-up malformed messages for the test.
+    bad = messages(spark, ["{oops", None, '{"mid":"m","ts":"5"}'], "topic_start", broker_seconds=[1, 1, 1]) \
+        .selectExpr("kafka_offset + 50 AS kafka_offset", "kafka_partition", "topic", "msg_key", "value", "broker_time")
+    land(good.unionByName(bad).unionByName(bad), src)
+    run_all(*dau_jobs.daily_table_job(spark, src, f"{scratch}/dau", DRAIN))
+    rej = sorted((r.kafka_offset, r.reason) for r in read_rejected(spark, f"{scratch}/dau/rejected").collect())
+    assert rej == [(50, "not_object"), (51, "null_value"), (52, "no_ts")]
+    assert dau_jobs.read_dau_table(spark, f"{scratch}/dau/table").count() == 1
+    run_all(*alert_jobs.alert_job(spark, src, f"{scratch}/alerts", DRAIN))
+    assert read_rejected(spark, f"{scratch}/alerts/rejected").count() == 3
