@@ -180,8 +180,9 @@ WHERE broker_ms >= epoch_ms(TIMESTAMPTZ '2026-03-09 00:00:00+00')
 
 def dau_batch_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Runs the backfill job into a fresh table and reads the table back."""
-    table = run_folder(spark, "dau_backfill") + "/table"
-    dau_table.backfill_from_topic(spark, landed_path(root, "startup_msgs"), table)
+    out = run_folder(spark, "dau_backfill")
+    table = f"{out}/table"
+    dau_table.backfill_from_topic(spark, landed_path(root, "startup_msgs"), table, f"{out}/rejected")
     return dau_table.read_table(spark, table)
 
 # Cohort size and devices launching again 1 and 7 days after their first date.

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators.activity import first_launch
-from shopflow.operators.parse import startup_table
+from shopflow.operators.parse import rejected_messages, startup_table
 from shopflow.schemas import DAU_COLUMNS, DAU_TABLE
+from shopflow.sources.landing import spread
 
 
 def backfill(launches: DataFrame, table: str) -> None:
@@ -21,10 +22,14 @@ def backfill(launches: DataFrame, table: str) -> None:
      .partitionBy("log_date").parquet(table))
 
 
-def backfill_from_topic(spark: SparkSession, messages_path: str, table: str) -> None:
-    """Batch job: parse the landed launch topic and rebuild the days it covers."""
-    msgs = spark.read.parquet(messages_path).select("kafka_partition", "kafka_offset", "value")
+def backfill_from_topic(spark: SparkSession, messages_path: str, table: str, rejects: str | None = None) -> None:
+    """Batch job: parse the landed launch topic and rebuild the days it
+    covers; with `rejects`, the messages that give no launch row are written
+    there with their reason (replaced on rerun)."""
+    msgs = spread(spark.read.parquet(messages_path).select("topic", "kafka_partition", "kafka_offset", "value"))
     backfill(startup_table(msgs, unique=False), table)
+    if rejects:
+        rejected_messages(msgs).write.mode("overwrite").parquet(rejects)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:

@@ -141,3 +141,15 @@ def test_whole_jobs_set_rejects_aside(spark, scratch):
     assert dau_jobs.read_dau_table(spark, f"{scratch}/dau/table").count() == 1
     run_all(*alert_jobs.alert_job(spark, src, f"{scratch}/alerts", DRAIN))
     assert read_rejected(spark, f"{scratch}/alerts/rejected").count() == 3
+
+
+def test_backfill_sets_rejects_aside(spark, scratch, data_dir):
+    import os
+    from shopflow.sinks import dau_table
+    src = os.path.join(data_dir, "odd", "startup_msgs.parquet")
+    dau_table.backfill_from_topic(spark, src, f"{scratch}/t", f"{scratch}/r")
+    dau_table.backfill_from_topic(spark, src, f"{scratch}/t", f"{scratch}/r")
+    rejected = spark.read.parquet(f"{scratch}/r")
+    assert rejected.count() == rejected.select("kafka_partition", "kafka_offset").distinct().count() > 0
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {
+        "null_value", "not_object", "no_mid", "no_ts"}
