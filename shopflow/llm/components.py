@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     written to the shared folder. Joins read stored tables on both sides, so
     Spark can split a label or node that holds a large part of the rows.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(links.where("a != b").select(F.inline(ways)).distinct(), "links")
     labels = stored(both.groupBy("a").agg(F.min("b").alias("near"))
                     .select(F.col("a").alias("node"), F.least("a", "near").alias("label")), "labels")
     while True:
