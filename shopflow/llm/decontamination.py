@@ -85,6 +85,12 @@ def leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", item: str = "i
             .select(F.col("doc").alias(key), F.col("item_id").alias(item), "best.n_shingles", "best.n_shared", "best.containment"))
 
 
+def without_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", item: str = "item_id") -> DataFrame:
+    """The rows of `docs` that contain no item. Leaks are known by key, so rows without a key stay."""
+    found = stored(leaks(docs, items, key, item).select(key).distinct(), "leaking-documents")
+    return docs.join(found, key, "left_anti").select(docs.columns)
+
+
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found inside documents, with the share of the item's shingles found."""
     return leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

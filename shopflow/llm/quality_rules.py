@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.llm.storage import stored, table
 from shopflow.llm.textblocks import IS_SPACE, Hashes, blocks, mixed, per_text, words
@@ -109,15 +110,16 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def with_counts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The key of every row beside the COUNTS of its whole text."""
+    """The column `key` of every row, of any type, beside the COUNTS of its whole text."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches):
             counts = text_counts(data, offsets)
             yield pa.RecordBatch.from_arrays([rows.column("key"), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS)],
                                              ["key", *COUNTS])
 
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(count, "key long, " + ", ".join(f"{c} long" for c in COUNTS)).withColumnRenamed("key", key)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    schema = T.StructType([rows.schema["key"], *(T.StructField(c, T.LongType()) for c in COUNTS)])
+    return rows.mapInArrow(count, schema).withColumnRenamed("key", key)
 
 
 def votes(rules: dict = RULES) -> list[Column]:
@@ -148,29 +150,40 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, steps: int = 1000) -> tu
                                                          np.log((1 - right_good) / right_bad)])
 
 
-def judged(counted: DataFrame, rules: dict = RULES, threshold: float = 0.5) -> DataFrame:
-    """Add `base_failed`, `quality` (posterior probability) and `kept` to a stored table of counts.
+def log_odds(counted: DataFrame, rules: dict = RULES) -> Column:
+    """Log-odds of good quality, as an expression of the COUNTS, with weights fitted to a stored table of them.
 
     Only the tally of distinct vote combinations, at most three to the power of
     the number of rules, comes to the driver.
     """
-    names = [f"vote_{name}" for name in rules]
-    voted = counted.select("*", *votes(rules))
-    tally = voted.groupBy(names).count().collect()
+    cast = votes(rules)
+    tally = counted.groupBy(*cast).count().collect()
+    if not tally:
+        return F.lit(0.0)
+    prior, weights = fit_votes(np.array([r[:-1] for r in tally]), np.array([r[-1] for r in tally], dtype=float))
+    odds = F.lit(prior)
+    for vote, for_keep, for_reject in zip(cast, *weights.tolist()):
+        odds = odds + F.when(vote == 1, for_keep).when(vote == -1, for_reject).otherwise(0.0)
+    return odds
+
+
+def judged(counted: DataFrame, odds: Column, threshold: float = 0.5) -> DataFrame:
+    """Add `base_failed`, `quality` (posterior probability) and `kept` to a table of counts."""
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    odds = F.lit(0.0)
-    if tally:
-        prior, weights = fit_votes(np.array([[r[n] for n in names] for r in tally]), np.array([r["count"] for r in tally], float))
-        odds = F.lit(prior)
-        for k, name in enumerate(names):
-            odds = odds + F.when(F.col(name) == 1, float(weights[0, k])).when(F.col(name) == -1, float(weights[1, k])).otherwise(0.0)
-    scored = voted.withColumn("base_failed", base_failed).withColumn("quality", 1 / (1 + F.exp(-odds)))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold)).drop(*names)
+    scored = counted.withColumns({"base_failed": base_failed, "quality": 1 / (1 + F.exp(-odds))})
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+
+
+def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of `docs` that the rules' posterior keeps, with their columns as they are."""
+    odds = log_odds(stored(with_counts(docs.select(F.lit(0).alias("key"), text), "key", text), "quality-counts"))
+    rows = with_counts(docs.select(F.struct("*").alias("row"), text), "row", text)
+    return judged(rows, odds).where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and the verdict for every document."""
     counted = stored(with_counts(table(spark, tables_dir, "documents")), "quality-counts")
-    return judged(counted).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return judged(counted, log_odds(counted)).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                   "base_failed", "kept", "quality")

@@ -206,6 +206,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     return own.join(labelled, "fingerprint").select(key, "fingerprint", "component_id")
 
 
+def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = SHINGLE_WORDS,
+                radius: int = RADIUS) -> DataFrame:
+    """The rows of `docs` with the smallest key of their component, once each. Rows without a key stay."""
+    found = stored(near_duplicates(docs, key, text, length, radius), "near-duplicates")
+    kept = docs.join(found.where(F.col(key) != F.col("component_id")).select(key), key, "left_anti").select(docs.columns)
+    repeated = stored(found.where(f"`{key}` IS NOT NULL").groupBy(key).count().where("count > 1").select(key), "repeated-keys")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, key, "left_anti").unionByName(kept.join(repeated, key, "left_semi").dropDuplicates([key]))
+
+
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and its component of near copies."""
     found = near_duplicates(table(spark, tables_dir, "documents"))

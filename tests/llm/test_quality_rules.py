@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shopflow.llm.quality_rules import fit_votes, judged, quality_verdicts, with_counts
+from shopflow.llm.quality_rules import fit_votes, good_documents, judged, log_odds, quality_verdicts, with_counts
 from shopflow.llm.storage import stored
 
 # Made-up texts for the tests.
@@ -51,5 +51,7 @@ def test_verdicts_agree_with_held_out_labels(spark, data_dir):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_empty_tables_and_texts(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = judged(stored(with_counts(docs), "test")).collect()
+    counted = stored(with_counts(docs), "test")
+    got = judged(counted, log_odds(counted)).collect()
     assert [(r.doc_id, r.base_failed, r.kept) for r in got] == [(i, True, False) for i, _ in rows]
+    assert good_documents(docs).count() == 0
