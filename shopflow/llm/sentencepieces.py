@@ -20,8 +20,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,7 @@ class _Index:
                 later = np.zeros(len(codes), dtype=np.uint64)
                 later[:-reach] = ranks[reach:]
                 keys = ranks << np.uint64(32) | later
-            self.suffixes = np.argsort(keys, kind="stable")
+            self.suffixes = np.argsort(keys)
             in_order = keys[self.suffixes]
             first = np.append(True, in_order[1:] != in_order[:-1])
             self.keys.append(in_order[first])
@@ -195,7 +196,7 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
+        self._known: defaultdict[str, int] = defaultdict(count().__next__)  # numbered as they are met
         self._ids, self._bounds = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +206,7 @@ class TextEncoder:
         known, before, parts = self._known, len(self._known), []
         for text in texts:
             words = _WORDS.findall((SPACE + text).replace(" ", SPACE)) if text else []
-            parts.append(np.array([known.setdefault(w, len(known)) for w in words], dtype=np.int64))
+            parts.append(np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words)))
         self._learn(list(islice(known, before, None)))
         words = np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
         counts = self._bounds[words + 1] - self._bounds[words]
