@@ -12,8 +12,8 @@ others, runs are told apart by the identifier of all bytes they reach, which
 settles whole runs; and only where one bucket holds different runs is it split
 again, by the identifiers of the single windows.
 
-A task first settles the runs that repeat within its own batch, so a bucket
-receives one run from each batch at most for each content, however often a
+A task first settles the runs that repeat among those at hand, so a bucket
+receives one run from each such set at most for each content, however often a
 passage occurs.
 
 Edge cases: null and empty texts have no bytes and lose none; rows that repeat
@@ -31,15 +31,23 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shopflow.llm.storage import stored, table
 from shopflow.llm.textblocks import Hashes, blocks
 
 LENGTH = 100
-GRAM = 32
+GRAM = 48
 
-_CLAIMS = "bucket long, content long, doc long, start int, count int"
+#: Bytes of text whose claims make up one part of the bucket range. A task compares one part at a time.
+PART_BYTES = 4 << 20
+
+#: Claims that a task settles among themselves before it sends them on, and bytes of text it hashes at once.
+CLAIMS_AT_ONCE = 300_000
+HASHED_BYTES = 512 << 10
+
+#: Buckets and contents are known by this many bits each.
+_BITS = 48
+_SHIFT = np.uint64(64 - _BITS)
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH,
@@ -65,87 +73,140 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH,
     return starts, counts, grams[anchor[heads]], hashes.of(starts, starts + counts + length - 1)
 
 
-def settled_first(bucket: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray,
-                  count: np.ndarray) -> pa.RecordBatch:
-    """Claims to look up in the buckets, and those already known to repeat.
+class Claims:
+    """Runs of windows on their way to the buckets, as arrays of equal length."""
 
-    Of runs with equal content only the first keeps its bucket. The others are
-    merged into spans, whose bucket is null.
-    """
-    order = np.lexsort((start, doc, content))
-    content_, doc_, start_ = content[order], doc[order], start[order]
-    new = np.append(True, content_[1:] != content_[:-1]) if len(order) else np.zeros(0, bool)
-    first = np.flatnonzero(new)[np.cumsum(new) - 1]
-    again = np.zeros(len(order), dtype=bool)
-    again[order] = (doc_ != doc_[first]) | (start_ != start_[first])
-    open_ = ~again
-    own = np.lexsort((start[again], doc[again]))
-    d, s, e = doc[again][own], start[again][own], (start + count)[again][own]
-    heads = np.append(True, (d[1:] != d[:-1]) | (s[1:] != e[:-1])) if len(own) else np.zeros(0, bool)
-    last = np.append(np.flatnonzero(heads)[1:], len(own)) - 1 if len(own) else np.zeros(0, int)
-    nothing = np.zeros(int(heads.sum()), dtype=np.int64)
-    values = (np.concatenate([bucket[open_].view(np.int64), nothing]), np.concatenate([content[open_].view(np.int64), nothing]),
-              np.concatenate([doc[open_], d[heads]]), np.concatenate([start[open_], s[heads]]).astype(np.int32),
-              np.concatenate([count[open_], e[last] - s[heads]]).astype(np.int32))
-    missing = np.arange(len(values[0])) >= open_.sum()
-    return pa.RecordBatch.from_arrays([pa.array(values[0], mask=missing), *map(pa.array, values[1:])],
-                                      ["bucket", "content", "doc", "start", "count"])
-
-
-def run_claims(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """Claims of all runs of the corpus."""
-    def claim(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for rows, data, offsets in blocks([batch]):
-                starts, counts, bucket, content = window_runs(data, offsets, length, gram)
-                text = np.searchsorted(offsets, starts, side="right") - 1
-                found.append((bucket, content, rows.column("doc").to_numpy(zero_copy_only=False)[text], starts - offsets[text], counts))
-            if found:
-                yield settled_first(*(np.concatenate(part) for part in zip(*found)))
+    TYPES = {"bucket": np.uint64, "content": np.uint64, "doc": np.int64, "start": np.int32, "count": np.int32}
+
+    def __init__(self, *columns: np.ndarray) -> None:
+        self.columns = [np.asarray(c).astype(t, copy=False) for c, t in zip(columns, self.TYPES.values())]
+        self.bucket, self.content, self.doc, self.start, self.count = self.columns
+
+    def __len__(self) -> int:
+        return len(self.bucket)
+
+    def __getitem__(self, rows: np.ndarray | slice) -> Claims:
+        return Claims(*(c[rows] for c in self.columns))
+
+    @classmethod
+    def joined(cls, parts: list[Claims]) -> Claims:
+        return cls(*(np.concatenate([np.zeros(0, dtype=t), *(p.columns[k] for p in parts)]) for k, t in enumerate(cls.TYPES.values())))
 
-    return texts.mapInArrow(claim, _CLAIMS)
+    def packed(self) -> bytes:
+        """Compressed bytes: buckets in order as differences, and each column by the place of its bytes."""
+        columns = [np.diff(self.bucket, prepend=np.uint64(0)), *self.columns[1:]]
+        planes = (np.ascontiguousarray(c).view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns)
+        return zstandard.compress(b"".join(planes), 1)
 
+    @classmethod
+    def unpacked(cls, parts: Iterable[bytes]) -> Claims:
+        found, width = [], sum(np.dtype(t).itemsize for t in cls.TYPES.values())
+        for part in parts:
+            data, at, columns = np.frombuffer(zstandard.decompress(part), dtype=np.uint8), 0, []
+            n = len(data) // width
+            for kind in cls.TYPES.values():
+                size = np.dtype(kind).itemsize
+                columns.append(np.ascontiguousarray(data[at:at + n * size].reshape(size, n).T).view(kind).ravel())
+                at += n * size
+            found.append(cls(np.cumsum(columns[0], dtype=np.uint64), *columns[1:]))
+        return cls.joined(found)
 
-def window_claims(packed: DataFrame, length: int) -> DataFrame:
-    """Claims of the single windows of each row's `runs`."""
+    def compared(self) -> tuple[Claims, np.ndarray, np.ndarray]:
+        """The claims in order, whether each repeats an earlier one, and whether its bucket holds several contents."""
+        own = self[np.lexsort((self.start, self.doc, self.content, self.bucket))]
+        if not len(own):
+            return own, np.zeros(0, dtype=bool), np.zeros(0, dtype=bool)
+        new_bucket = np.append(True, own.bucket[1:] != own.bucket[:-1])
+        new_content = new_bucket | np.append(True, own.content[1:] != own.content[:-1])
+        first = np.flatnonzero(new_content)[np.cumsum(new_content) - 1]
+        heads = np.flatnonzero(new_bucket)
+        several = np.add.reduceat(new_content.astype(np.int64), heads) > 1
+        return own, (own.doc != own.doc[first]) | (own.start != own.start[first]), np.repeat(several, np.diff(np.append(heads, len(own))))
+
+
+_PACKED = "part int, settled boolean, claims binary"
+
+
+def dealt(claims: Claims, n_parts: int) -> pa.RecordBatch:
+    """A batch's claims by part of the bucket range, after settling those that repeat within the batch.
+
+    Those are merged into spans, which only need to reach their document.
+    """
+    own, again, _ = claims.compared()
+    known = own[again]
+    known = known[np.lexsort((known.start, known.doc))]
+    heads = np.append(True, (known.doc[1:] != known.doc[:-1]) | (known.start[1:] != known.start[:-1] + known.count[:-1])) if len(known) else again[:0]
+    spans = known[heads]
+    if len(known):
+        last = np.append(np.flatnonzero(heads)[1:], len(known)) - 1
+        spans.count[:] = known.start[last] + known.count[last] - spans.start
+    spans.bucket[:], spans.content[:] = 0, 0
+    own = own[~again]
+    part = own.bucket // np.uint64(-(-(1 << _BITS) // n_parts))
+    edges = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(own) else np.zeros(0, int)
+    rows = [(int(part[a]), False, own[a:b].packed()) for a, b in zip(edges, [*edges[1:], len(own)])]
+    if len(spans):
+        rows.append((int(spans.doc[0]) % n_parts, True, spans.packed()))
+    return pa.RecordBatch.from_pylist([dict(zip(("part", "settled", "claims"), r)) for r in rows],
+                                      pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("claims", pa.binary())]))
+
+
+def run_claims(texts: DataFrame, length: int, gram: int, n_parts: int) -> DataFrame:
+    """Claims of all runs of the corpus."""
+    def claim(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for rows, data, offsets in blocks(batches, limit=HASHED_BYTES):
+            starts, counts, bucket, content = window_runs(data, offsets, length, gram)
+            text = np.searchsorted(offsets, starts, side="right") - 1
+            found.append(Claims(bucket >> _SHIFT, content >> _SHIFT, rows.column("doc").to_numpy(zero_copy_only=False)[text],
+                                starts - offsets[text], counts))
+            if sum(map(len, found)) >= CLAIMS_AT_ONCE:
+                yield dealt(Claims.joined(found), n_parts)
+                found = []
+        yield dealt(Claims.joined(found), n_parts)
+
+    return texts.mapInArrow(claim, _PACKED)
+
+
+def window_claims(packed: DataFrame, length: int, n_parts: int) -> DataFrame:
+    """Claims of the single windows of each row's `runs`; a window's hash is divided into bucket and content."""
     def claim(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor()
+        found = []
         for batch in batches:
-            contents, docs, places = [], [], []
             for doc, text, runs in zip(*(batch.column(c) for c in ("doc", "packed", "runs"))):
                 runs = np.array([(r["start"], r["count"]) for r in runs.as_py()])
                 starts = np.unique(np.repeat(runs[:, 0] - np.cumsum(runs[:, 1]) + runs[:, 1], runs[:, 1]) + np.arange(runs[:, 1].sum()))
-                data = np.frombuffer(unpack.decompress(text.as_py()), dtype=np.uint8)
+                data = np.frombuffer(zstandard.decompress(text.as_py()), dtype=np.uint8)
                 starts = starts[starts + length <= len(data)]
-                contents.append(Hashes(data).of(starts, starts + length))
-                places.append(starts)
-                docs.append(np.full(len(starts), doc.as_py()))
-            if contents:
-                content = np.concatenate(contents)
-                yield settled_first(content, content, np.concatenate(docs), np.concatenate(places), np.ones(len(content), dtype=np.int64))
+                own = Hashes(data).of(starts, starts + length)
+                found.append(Claims(own >> _SHIFT, own & np.uint64((1 << int(_SHIFT)) - 1), np.full(len(starts), doc.as_py()), starts,
+                                    np.ones(len(starts))))
+                if len(found) % 100 == 0 and sum(map(len, found)) >= CLAIMS_AT_ONCE:
+                    yield dealt(Claims.joined(found), n_parts)
+                    found = []
+        yield dealt(Claims.joined(found), n_parts)
 
-    return packed.mapInArrow(claim, _CLAIMS)
+    return packed.mapInArrow(claim, _PACKED)
 
 
 def compared(claims: DataFrame) -> DataFrame:
-    """Claims that repeat earlier ones (`again`), and first ones whose bucket also holds other contents (`mixed`)."""
-    # Claims without a bucket are spread by their place.
-    spread = claims.withColumn("group", F.coalesce("bucket", F.xxhash64("doc", "start")))
-    bucket, content = Window.partitionBy("group"), Window.partitionBy("group", "content")
-    first = F.min(F.struct("doc", "start")).over(content)
-    return (spread.withColumn("first", first).withColumn("low", F.min("content").over(bucket)).withColumn("high", F.max("content").over(bucket))
-            .withColumn("again", F.col("bucket").isNull() | (F.struct("doc", "start") != F.col("first")))
-            .withColumn("mixed", ~F.col("again") & (F.col("low") != F.col("high")))
-            .where("again OR mixed").select("doc", "start", "count", "again"))
+    """Claims that repeat earlier ones (`again`), and first ones whose bucket also holds other contents."""
+    def compare(part: pa.Table) -> pa.Table:
+        settled, packed = part.column("settled").to_pylist(), part.column("claims").to_pylist()
+        spans = Claims.unpacked(c for c, known in zip(packed, settled) if known)
+        own, again, mixed = Claims.unpacked(c for c, known in zip(packed, settled) if not known).compared()
+        own, again = own[again | mixed], again[again | mixed]
+        columns = [np.concatenate([getattr(spans, c), getattr(own, c)]) for c in ("doc", "start", "count")]
+        return pa.table([*columns, np.concatenate([np.ones(len(spans), dtype=bool), again])], ["doc", "start", "count", "again"])
+
+    return claims.groupBy("part").applyInArrow(compare, "doc long, start int, count int, again boolean")
 
 
 def packed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(doc, packed): texts compressed for shuffling."""
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            packed = [packer.compress((t.as_py() or "").encode()) for t in batch.column("text")]
+            packed = [zstandard.compress((t.as_py() or "").encode(), 3) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(packed, pa.binary())], ["doc", "packed"])
 
     return docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text")).mapInArrow(pack, "doc long, packed binary")
@@ -154,19 +215,20 @@ def packed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """(key, n_bytes, n_removed, n_spans, kept) of every row; `kept` are the remaining bytes, which may cut characters."""
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
-    runs = stored(compared(run_claims(texts, length, gram)), "repeated-runs")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = 1 + size // PART_BYTES
+    runs = stored(compared(run_claims(texts, length, gram, n_parts)), "repeated-runs")
     packed = packed_texts(docs, key, text)
     place = F.collect_list(F.struct("start", "count"))
     mixed = runs.where("NOT again").groupBy("doc").agg(place.alias("runs"))
-    windows = compared(window_claims(packed.join(mixed, "doc"), length)).where("again")
+    windows = compared(window_claims(packed.join(mixed, "doc"), length, n_parts)).where("again")
     spans = stored(runs.where("again").unionByName(windows).groupBy("doc").agg(place.alias("runs")), "repeated-spans")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
             out = []
             for packed_text, found in zip(batch.column("packed"), batch.column("runs")):
-                data = unpack.decompress(packed_text.as_py())
+                data = zstandard.decompress(packed_text.as_py())
                 steps = np.zeros(len(data) + 1, dtype=np.int32)
                 if found.is_valid:
                     own = np.array([(r["start"], r["start"] + r["count"] + length - 1) for r in found.as_py()]).clip(max=len(data))

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from shopflow.llm import repeated_passages
 from shopflow.llm.repeated_passages import without_repeats
 
 
@@ -34,7 +35,8 @@ def made_up_texts():
     return texts + texts[20:40] + [texts[30].replace("a", "b", 3)] + [" ".join(word() for _ in range(20_000))]
 
 
-def test_result_matches_a_plain_search(spark):
+def test_result_matches_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", 30_000)
     texts = made_up_texts()
     order = list(range(len(texts)))
     random.Random(5).shuffle(order)
