@@ -142,11 +142,12 @@ def dealt(claims: Claims, n_parts: int) -> pa.RecordBatch:
         spans.count[:] = known.start[last] + known.count[last] - spans.start
     spans.bucket[:], spans.content[:] = 0, 0
     own = own[~again]
-    part = own.bucket // np.uint64(-(-(1 << _BITS) // n_parts))
-    edges = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(own) else np.zeros(0, int)
-    rows = [(int(part[a]), False, own[a:b].packed()) for a, b in zip(edges, [*edges[1:], len(own)])]
-    if len(spans):
-        rows.append((int(spans.doc[0]) % n_parts, True, spans.packed()))
+    part, home = own.bucket // np.uint64(-(-(1 << _BITS) // n_parts)), spans.doc % n_parts
+    order = np.argsort(home, kind="stable")
+    rows = []
+    for settled, where, what in ((False, part, own), (True, home[order], spans[order])):
+        edges = np.flatnonzero(np.append(True, where[1:] != where[:-1])) if len(what) else np.zeros(0, int)
+        rows += [(int(where[a]), settled, what[a:b].packed()) for a, b in zip(edges, [*edges[1:], len(what)])]
     return pa.RecordBatch.from_pylist([dict(zip(("part", "settled", "claims"), r)) for r in rows],
                                       pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("claims", pa.binary())]))
 
