@@ -19,10 +19,19 @@ JSON_WHITESPACE = " \t\n\r"
 def json_object(text: Column | str) -> Column:
     """VARIANT of `text` when it is exactly one JSON object (surrounding white
     space allowed), otherwise null. Bad or truncated JSON, arrays, strings,
-    numbers and ``null`` all give null."""
+    numbers, ``null``, an object with more text after it and one that repeats a
+    field name all give null.
+
+    A parser stops at the end of the first value, so the text is parsed as the
+    first element of an array whose second element is the text's own hash: any
+    text after the object moves or removes that element."""
     text = F.col(text) if isinstance(text, str) else text
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(trimmed))
+    check = F.xxhash64(trimmed)
+    pair = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(","), check.cast("string"), F.lit("]")))
+    whole = F.transform(F.array(pair), lambda p: F.when(
+        F.try_variant_get(p, "$[1]", "bigint") == check, F.variant_get(p, "$[0]", "variant")))
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.get(whole, F.lit(0)))
 
 
 def with_json_object(df: DataFrame, text: str, alias: str, *keep: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
+LIMIT_MS = 2**63 - 10**9
 
 
 def _col(c: Column | str) -> Column:
@@ -17,9 +18,10 @@ def _col(c: Column | str) -> Column:
 
 
 def utc_date_text(ts_ms: Column | str) -> Column:
-    """`yyyy-MM-dd` of the UTC day holding `ts_ms`."""
+    """`yyyy-MM-dd` of the UTC day holding `ts_ms`; null when that lies outside
+    the range of dates, as with a timestamp in nanoseconds."""
     ts = _col(ts_ms)
-    return F.date_from_unix_date(F.floor(ts / DAY_MS).cast("int")).cast("string")
+    return F.date_from_unix_date(F.floor(ts / DAY_MS).try_cast("int")).cast("string")
 
 
 def utc_hour_text(ts_ms: Column | str) -> Column:
@@ -34,6 +36,7 @@ def epoch_ms(ts: Column | str) -> Column:
 
 
 def align_down(ts_ms: Column | str, step_ms: int) -> Column:
-    """Largest multiple of `step_ms` not after `ts_ms` (floor, also for negative values)."""
+    """Largest multiple of `step_ms` not after `ts_ms` (floor, also for negative
+    values); null within a billion of the 64-bit limits, where windows around it would overflow."""
     ts = _col(ts_ms)
-    return ts - F.pmod(ts, F.lit(step_ms))
+    return F.when(ts.between(-LIMIT_MS, LIMIT_MS), ts - F.pmod(ts, F.lit(step_ms)))
