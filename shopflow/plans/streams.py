@@ -7,11 +7,10 @@ available (trigger availableNow), and returns what the job wrote."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from shopflow.operators.parse import LAUNCH_FIELDS
 from shopflow.plans import activity, logs, tokens
-from shopflow.schemas import DAU_TABLE
+from shopflow.sinks import dau_table
 from shopflow.sources.landing import landed_path
 from shopflow.streaming import alerts as alert_jobs
 from shopflow.streaming import cdc as cdc_jobs
@@ -27,7 +26,8 @@ def _dau(spark: SparkSession, root: str, replays: int = 1) -> DataFrame:
     source = landed_path(root, "startup_msgs")
     for i in range(replays):
         run_all(dau_jobs.dau_upsert_job(spark, source, f"{out}/table", f"{out}/_checkpoint{i}", DRAIN))
-    return dau_jobs.read_dau_table(spark, f"{out}/table")
+    dau_table.compact(spark, f"{out}/table")
+    return dau_table.read_table(spark, f"{out}/table")
 
 
 def stream_dau(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +39,7 @@ def dau_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily table after the whole streaming job (table and quarantine) has read the topic."""
     out = run_folder(spark, "dau_job")
     run_all(*dau_jobs.daily_table_job(spark, landed_path(root, "startup_msgs"), out, DRAIN))
-    return dau_jobs.read_dau_table(spark, f"{out}/table")
+    return dau_table.read_table(spark, f"{out}/table")
 
 
 def sink_dau_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -51,9 +51,7 @@ def stream_unseen(spark: SparkSession, root: str) -> DataFrame:
     """Launches of each (log_date, mid)'s first broker interval, by the streaming filter."""
     out = run_folder(spark, "unseen")
     run_all(dau_jobs.unseen_job(spark, landed_path(root, "startup_msgs"), f"{out}/table", f"{out}/_checkpoint", DRAIN))
-    schema = T.StructType([T.StructField("kafka_partition", T.IntegerType()),
-                           T.StructField("kafka_offset", T.LongType())] + DAU_TABLE.fields)
-    return spark.read.schema(schema).parquet(f"{out}/table").select(*schema.fieldNames())
+    return dau_jobs.read_unseen(spark, f"{out}/table")
 
 
 def stream_dau_converging(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +59,7 @@ def stream_dau_converging(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "converging")
     run_all(dau_jobs.converging_job(spark, landed_path(root, "startup_msgs"), f"{out}/table",
                                     f"{out}/_checkpoint", DRAIN))
-    return dau_jobs.current_rows(spark, f"{out}/table")
+    return dau_table.read_table(spark, f"{out}/table")
 
 
 def stream_daily_devices(spark: SparkSession, root: str) -> DataFrame:

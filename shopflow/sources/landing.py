@@ -6,8 +6,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.schemas import LANDED
-
 
 def landed_path(root: str, name: str) -> str:
     """Path of landed table `name` under `root`."""
@@ -20,27 +18,6 @@ def read_landed(spark: SparkSession, root: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least one task per core before CPU-heavy work.
-
-    A scan is split by file and row group; a large single-row-group file is
-    one task. When the scan yields fewer splits than the session's default
-    parallelism, rows are dealt round-robin over that many tasks. A large
-    input already has many splits and is returned unchanged (no shuffle)."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def stream_landed(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landed table with its fixed schema."""
-    return stream_path(spark, landed_path(root, name), LANDED[name], max_files_per_trigger)
-
-
 def stream_path(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of the Parquet file or folder at `path`.
 

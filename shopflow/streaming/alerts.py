@@ -1,29 +1,34 @@
 """Continuous coupon-abuse alerts.
 
-Events are validated with the fixed parser and summarised per (device,
-5-second pane), where message-id sets make replayed copies count once. Closed
-panes are gathered per (device, block of two window lengths); a block is
-emitted once, after the watermark has passed its end, so every window inside
-it is final. Alerts of the windows starting in a closed block are computed
-per micro-batch and written to a folder named by the batch id, so a restart
-neither repeats nor loses alerts.
+Every event counts, however late it arrives. A micro-batch stores its events
+and finds the (device, block) pairs they touch; a block spans two window lengths
+and holds every window that starts in its first half. It then computes the
+alerts of those blocks anew from all stored events and stores them as the
+blocks' latest version. Work follows the blocks touched, no event's clock can
+close a window for others, and repeating a micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.operators.alerts import COUPON, SLIDE_MS, WINDOW_MS, alerts_in_blocks, check_sizes
+from shopflow.functions import align_down, utc_date_text
+from shopflow.operators.alerts import SLIDE_MS, WINDOW_MS, check_sizes, coupon_alerts, window_blocks
 from shopflow.operators.parse import event_table
 from shopflow.schemas import TOPIC_MESSAGE
 from shopflow.sources.landing import stream_path
 from shopflow.streaming.common import FIVE_SECONDS
 from shopflow.streaming.quarantine import quarantine_job
 
-ALERT_SCHEMA = ("mid string, uids array<string>, item_ids array<string>, events array<string>, "
-                "window_start bigint, ts bigint")
+EVENT_SCHEMA = ("kafka_partition int, kafka_offset bigint, mid string, uid string, item_id string, event_id string, ts bigint, "
+                "log_date string")
+ALERT_COLUMNS = ["mid", "uids", "item_ids", "events", "window_start", "ts"]
+VERSION_SCHEMA = ("mid string, block bigint, version bigint, uids array<string>, item_ids array<string>, events array<string>, "
+                  "window_start bigint, ts bigint")
 
 
 def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,50 +39,38 @@ def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 def coupon_alert_job(spark: SparkSession, source: str, out: str, checkpoint: str,
                      trigger: dict | None = None, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                     min_accounts: int = 3, lateness: str = "12 hours", suppress_kinds: list[str] | None = None,
+                     min_accounts: int = 3, suppress_kinds: list[str] | None = None,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Event topic -> alert table. Window, slide, account threshold and the
-    allowed lateness of events are parameters.
-
-    Two chained stateful aggregations keep the state small: per (mid, pane)
-    (one state update per event; message-id sets drop replayed copies), then
-    per (mid, block of two window lengths sliding by one window), two updates
-    per pane. A block is emitted once the watermark has passed its end, so
-    everything inside it is final; each micro-batch then computes the alerts
-    of the windows starting in its closed blocks as a batch job and writes
-    them to a folder named by the batch id, which a replay overwrites."""
+    """Event topic -> alert table. Window, slide and account threshold are
+    parameters. Events go to `out`/events, by day, and alerts to `out`/versions."""
     check_sizes(window_ms, slide_ms)
     events = event_stream(spark, source, max_files_per_trigger)
-    timed = events.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", lateness)
-    is_coupon = F.col("event_id").eqNullSafe(F.lit(COUPON))
-    if suppress_kinds is None:
-        suppresses = ~is_coupon
-    else:
-        suppresses = F.coalesce(F.col("event_id").isin(list(suppress_kinds)), F.lit(False))
-    msg = F.struct("kafka_partition", "kafka_offset")
-    panes = timed.groupBy(F.window("event_time", f"{slide_ms} milliseconds").alias("pane"), "mid").agg(
-        F.collect_set(msg).alias("msgs"),
-        F.collect_set(F.when(is_coupon, msg)).alias("coupon_msgs"),
-        F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
-        F.collect_set(F.when(is_coupon, F.col("item_id"))).alias("items"),
-        F.bool_or(suppresses).alias("suppressed"))
-    block = F.window(F.window_time("pane"), f"{2 * window_ms} milliseconds", f"{window_ms} milliseconds")
-    summary = F.struct(F.unix_millis("pane.start").alias("pane"), F.size("msgs").cast("bigint").alias("n_events"),
-                       F.size("coupon_msgs").cast("bigint").alias("n_coupons"), "uids", "items", "suppressed")
-    blocks = (panes.groupBy(block.alias("block"), "mid").agg(F.collect_list(summary).alias("panes"))
-              .select("mid", F.unix_millis("block.start").alias("block_start"), "panes"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        alerts_in_blocks(batch, window_ms, slide_ms, min_accounts).write.mode("overwrite") \
-            .parquet(f"{out}/batch_id={batch_id}")
-
-    return (blocks.writeStream.outputMode("append").foreachBatch(write_batch)
+        columns = [c.split()[0] for c in EVENT_SCHEMA.split(", ")]
+        batch.select(columns).write.mode("append").partitionBy("log_date").parquet(f"{out}/events")
+        touched = batch.select("mid", F.explode(window_blocks(F.col("ts"), window_ms)).alias("block")).distinct()
+        # Only the days that touched blocks reach into are read.
+        ends = F.array(F.col("block"), F.col("block") + 2 * window_ms - 1)
+        days = touched.select(F.explode(F.transform(ends, utc_date_text)).alias("log_date")).distinct()
+        stored = spark.read.schema(EVENT_SCHEMA).parquet(f"{out}/events").join(days, "log_date", "left_semi")
+        inside = (stored.withColumn("block", F.explode(window_blocks(F.col("ts"), window_ms)))
+                  .join(touched, ["mid", "block"], "left_semi").drop("block"))
+        alerts = coupon_alerts(inside, window_ms, slide_ms, min_accounts, suppress_kinds=suppress_kinds)
+        # A block without alerts is stored too: it may have had some.
+        (touched.join(alerts.withColumn("block", align_down(F.col("window_start"), window_ms)), ["mid", "block"], "left")
+         .withColumn("version", F.lit(time.time_ns())).select(*[c.split()[0] for c in VERSION_SCHEMA.split(", ")])
+         .write.mode("append").parquet(f"{out}/versions"))
+
+    return (events.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or FIVE_SECONDS)).start())
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """The alert table written by `coupon_alert_job`."""
-    return spark.read.parquet(out).select(*[c.split()[0] for c in ALERT_SCHEMA.split(", ")])
+    """The current alerts written by `coupon_alert_job`: those of each block's latest version."""
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{out}/versions")
+    latest = versions.groupBy("mid", "block").agg(F.max("version").alias("version"))
+    return versions.join(latest, ["mid", "block", "version"], "left_semi").where("window_start IS NOT NULL").select(*ALERT_COLUMNS)
 
 
 def alert_job(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
@@ -85,7 +78,7 @@ def alert_job(spark: SparkSession, source: str, out: str, trigger: dict | None =
     """The whole streaming alert job: alerts at `out`/alerts and rejected
     event messages at `out`/rejected, each with its checkpoint under
     `out`/_checkpoints. `params` go to `coupon_alert_job` (window, slide,
-    account threshold, lateness)."""
+    account threshold)."""
     ck = f"{out}/_checkpoints"
     return [coupon_alert_job(spark, source, f"{out}/alerts", f"{ck}/alerts", trigger,
                              max_files_per_trigger=max_files_per_trigger, **params),

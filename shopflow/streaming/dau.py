@@ -1,37 +1,31 @@
 """Streaming daily active devices.
 
 Micro-batches are the 5-second intervals of broker append time: the jobs
-compute each launch's interval from `broker_time`, so a Spark micro-batch that
-happens to hold several intervals is still processed interval by interval,
-in time order, and replays give the same rows.
-
-The daily table job keeps each (log_date, mid)'s first launch in the state
-store (RocksDB), so a micro-batch costs work in proportion to its own rows.
-The unseen-launch filter uses its own output table, partitioned by
-log_date, as the memory of keys already passed (insert-if-absent against the
-days the micro-batch touches). Both make replayed batches add nothing.
+compute each launch's interval from `broker_time`, so the result does not
+depend on how Spark cuts its micro-batches, on the order of files, or on
+replays. No job drops late launches, and none trusts a launch's own clock: a
+timestamp in the far future affects its own day only.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.functions import align_down, nulls_last_key
-from shopflow.operators.activity import TIE_BREAKERS, first_launch
+from shopflow.functions import align_down
+from shopflow.operators.activity import first_launch
 from shopflow.operators.parse import startup_table
 from shopflow.schemas import DAU_COLUMNS, DAU_TABLE, TOPIC_MESSAGE
+from shopflow.sinks import dau_table
 from shopflow.sources.landing import stream_path
-from shopflow.streaming.common import DRAIN, FIVE_SECONDS, file_sink, path_exists
+from shopflow.streaming.common import FIVE_SECONDS, file_sink, path_exists
 from shopflow.streaming.quarantine import quarantine_job
 
 INTERVAL_MS = 5_000
-DAY_MS = 86_400_000
-DAU_PARTITION = "log_date"
+UNSEEN = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
+                       *DAU_TABLE.fields, T.StructField("interval", T.LongType())])
 
 
 def launch_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,163 +35,73 @@ def launch_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return startup_table(msgs, keep=["kafka_partition", "kafka_offset", "interval"], unique=False)
 
 
-def insert_absent(spark: SparkSession, rows: DataFrame, table: str, keys: list[str]) -> None:
-    """Append the rows whose key is not yet in the day partitions of `table`."""
-    rows = rows.persist()
-    try:
-        # The days one micro-batch touches: a handful of values, used to prune the table read.
-        days = [r[0] for r in rows.select(DAU_PARTITION).distinct().collect()]
-        if not days:
-            return
-        if path_exists(spark, table):
-            existing = (spark.read.schema(rows.schema).parquet(table)
-                        .where(F.col(DAU_PARTITION).isin(days)).select(*keys))
-            rows = rows.join(existing, keys, "left_anti")
-        rows.write.mode("append").partitionBy(DAU_PARTITION).parquet(table)
-    finally:
-        rows.unpersist()
-
-
-def _writer_tag(checkpoint: str) -> str:
-    """Stable name of one streaming run: the same for every restart from
-    `checkpoint`, different for another checkpoint."""
-    return hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
-
-
 def dau_upsert_job(spark: SparkSession, source: str, table: str, checkpoint: str,
-                   trigger: dict | None = None, lateness: str = "2 days",
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Launch topic -> first launch per (log_date, mid) from the first
-    interval holding it -> the daily table.
-
-    The state store keeps, per (log_date, mid), the smallest
-    (interval, ts, tie-breakers) seen; with intervals arriving in time order
-    that value is fixed by the key's first interval. A micro-batch writes only
-    keys whose first interval lies after the previous batch's last interval,
-    i.e. keys first seen now, so each key is written once. Rows go to the
-    partition (log_date, writer=<run>-<batch id>), overwritten on replay, and
-    the batch's last interval is recorded in a small progress log under
-    `table`/_progress. Work per batch grows with the batch, not the table;
-    a day's state is dropped once the watermark is `lateness` past it."""
-    launches = launch_stream(spark, source, max_files_per_trigger)
-    keyed = (launches.withColumn("day_start", F.timestamp_millis(align_down(F.col("ts"), DAY_MS)))
-             .withWatermark("day_start", lateness))
-    best = F.min(F.struct(F.col("interval"), F.col("ts"), *nulls_last_key(*TIE_BREAKERS),
-                          F.col("log_hour"))).alias("b")
-    rows = (keyed.groupBy("log_date", "mid", "day_start").agg(best, F.max("interval").alias("last_interval"))
-            .select("mid", *[F.col(f"b.{c}").alias(c) for c in TIE_BREAKERS], F.col("b.ts").alias("ts"),
-                    "log_date", F.col("b.log_hour").alias("log_hour"),
-                    F.col("b.interval").alias("first_interval"), "last_interval"))
-    tag = _writer_tag(checkpoint)
-    progress = f"{table}/_progress/{tag}"
-
-    def last_interval_before(batch_id: int):
-        if batch_id == 0 or not path_exists(spark, f"{progress}/batch_id={batch_id - 1}"):
-            return None
-        return spark.read.parquet(f"{progress}/batch_id={batch_id - 1}").first()["last_interval"]
-
+                   trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Launch topic -> first launch per (log_date, mid) from the first interval
+    holding it -> the daily table.
+
+    Each micro-batch appends its own best launch of every key it holds, so its
+    cost follows the batch and nothing is kept between batches. The table's
+    reader resolves keys that several batches wrote; `dau_table.compact`
+    stores them once."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            prev = last_interval_before(batch_id)
-            latest = batch.agg(F.max("last_interval")).first()[0]
-            fresh = batch if prev is None else batch.where(F.col("first_interval") > F.lit(prev))
-            (fresh.select(*DAU_COLUMNS, F.lit(f"{tag}-{batch_id:012d}").alias("writer"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("log_date", "writer").parquet(table))
-            mark = latest if latest is not None and (prev is None or latest > prev) else prev
-            spark.createDataFrame([(mark,)], "last_interval bigint").write.mode("overwrite") \
-                .parquet(f"{progress}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    return (rows.writeStream.outputMode("update").foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or FIVE_SECONDS)).start())
-
-
-def read_dau_table(spark: SparkSession, table: str) -> DataFrame:
-    """The daily table written by `dau_upsert_job`: one row per (log_date, mid).
+        dau_table.append(dau_table.first_by_interval(batch, "interval"), table)
 
-    Writers only add keys they see first, so keys normally appear once; a
-    second run over the same input (a replay from scratch) writes the same
-    rows again, and the first launch of the copies is the row."""
-    schema = T.StructType(DAU_TABLE.fields + [T.StructField("writer", T.StringType())])
-    stored = spark.read.schema(schema).parquet(table).select(*DAU_COLUMNS)
-    return first_launch(stored).select(*DAU_COLUMNS)
+    return (launch_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or FIVE_SECONDS)).start())
 
 
 def unseen_job(spark: SparkSession, source: str, table: str, checkpoint: str,
                trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Pass each launch whose (log_date, mid) fell in no earlier interval.
 
-    Every launch of a key's first interval passes. The output table itself
-    is the memory of seen keys: a key is in it exactly when an earlier batch
-    passed its first launches."""
-    out_cols = ["kafka_partition", "kafka_offset"] + DAU_COLUMNS
-
+    Launches of intervals later than the key's first stored one are dropped.
+    Should an earlier interval arrive afterwards, its launches are stored too,
+    and `read_unseen` leaves out those that they supersede."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("log_date", "mid").agg(F.min("interval").alias("first_interval"))
-        passing = (batch.join(first, ["log_date", "mid"])
-                   .where(F.col("interval") == F.col("first_interval"))
-                   .select(*out_cols).distinct())
-        insert_absent(spark, passing, table, ["log_date", "mid"])
+        rows = batch.select("kafka_partition", "kafka_offset", *DAU_COLUMNS, "interval")
+        keys = ["log_date", "mid"]
+        known = batch.groupBy(*keys).agg(F.min("interval").alias("first"))
+        if path_exists(spark, table):
+            stored = spark.read.schema(UNSEEN).parquet(table).select(*keys, F.col("interval").alias("first"))
+            # Partition pruning limits the read to the days of the batch.
+            known = known.unionByName(stored.join(known.select(*keys), keys, "left_semi")).groupBy(*keys).agg(F.min("first").alias("first"))
+        (rows.join(known, keys).where("interval = first").drop("first").distinct()
+         .write.mode("append").partitionBy("log_date").parquet(table))
 
     return (launch_stream(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or FIVE_SECONDS)).start())
 
 
+def read_unseen(spark: SparkSession, table: str) -> DataFrame:
+    """The launches passed by `unseen_job`, each message once."""
+    stored = spark.read.schema(UNSEEN).parquet(table)
+    first = stored.groupBy("log_date", "mid").agg(F.min("interval").alias("first"))
+    return (stored.join(first, ["log_date", "mid"]).where("interval = first")
+            .select("kafka_partition", "kafka_offset", *DAU_COLUMNS).distinct())
+
+
 def converging_job(spark: SparkSession, source: str, table: str, checkpoint: str,
-                   trigger: dict | None = None, lateness: str | None = "2 days",
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the smallest launch seen so far per (log_date, mid) in the state
-    store and write every changed key to the table, tagged with its batch.
-
-    A key's rows only ever get smaller, so the current row of a key is the
-    smallest version written (see `current_rows`). With `lateness`, a day's
-    state is dropped once the watermark is that far past the day; later
-    launches are then left to the batch backfill."""
-    launches = launch_stream(spark, source, max_files_per_trigger)
-    keys = ["log_date", "mid"]
-    if lateness:
-        launches = (launches.withColumn("day_start", F.timestamp_millis(align_down(F.col("ts"), 86_400_000)))
-                    .withWatermark("day_start", lateness))
-        keys.append("day_start")
-    best = F.min(F.struct(F.col("ts"), *nulls_last_key(*TIE_BREAKERS), F.col("log_hour"))).alias("b")
-    agg = launches.groupBy(*keys).agg(best)
-    rows = agg.select("mid", *[F.col(f"b.{c}").alias(c) for c in TIE_BREAKERS],
-                      F.col("b.ts").alias("ts"), "log_date", F.col("b.log_hour").alias("log_hour"))
+                   trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the smallest launch seen so far per (log_date, mid), however late it arrives.
 
+    Each micro-batch appends its smallest launch of every key; the current row of
+    a key is the smallest one stored, and `dau_table.compact` removes the others."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{table}/batch_id={batch_id}")
+        dau_table.append(first_launch(batch).withColumn("first_interval", F.lit(0).cast("long")), table)
 
-    return (rows.writeStream.outputMode("update").foreachBatch(write_batch)
+    return (launch_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or FIVE_SECONDS)).start())
 
 
-def current_rows(spark: SparkSession, table: str) -> DataFrame:
-    """Current row per key of a table written by `converging_job`."""
-    versions = spark.read.parquet(table).drop("batch_id")
-    return first_launch(versions)
-
-
 def daily_devices_job(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      trigger: dict | None = None, lateness: str = "2 days",
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Emit each (log_date, mid) once, when first seen. Streaming
-    deduplication keyed with the day start lets the watermark drop a day's
-    keys from state once the day can no longer receive launches."""
-    launches = launch_stream(spark, source, max_files_per_trigger)
-    keyed = (launches.withColumn("day_start", F.timestamp_millis(align_down(F.col("ts"), 86_400_000)))
-             .withWatermark("day_start", lateness)
-             .dropDuplicates(["log_date", "mid", "day_start"])
-             .select("log_date", "mid"))
-    return file_sink(keyed, out, checkpoint, trigger or FIVE_SECONDS)
+                      trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Emit each (log_date, mid) once, when first seen, across restarts.
 
-
-__all__ = ["launch_stream", "read_dau_table", "insert_absent",
-           "dau_upsert_job", "unseen_job", "converging_job", "current_rows", "daily_devices_job", "DRAIN"]
+    The state store keeps every pair it has emitted, as the output does."""
+    launches = launch_stream(spark, source, max_files_per_trigger)
+    return file_sink(launches.select("log_date", "mid").dropDuplicates(), out, checkpoint, trigger or FIVE_SECONDS)
 
 
 def daily_table_job(spark: SparkSession, source: str, out: str, trigger: dict | None = None,

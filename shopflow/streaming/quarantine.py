@@ -1,9 +1,9 @@
 """Setting rejected topic messages aside, as a stream.
 
 Messages that give no typed row (null or non-object value, no mid, no
-integer ts) are written with their reason to a Parquet table. Replayed
-copies of a message carry the same broker_time, so deduplication keyed with
-it lets the watermark forget old message ids."""
+integer ts) are written with their reason to a Parquet table. Copies are
+dropped after the valid messages are gone, so the state store holds the ids of
+rejected messages only; it keeps them, so none is lost or repeated however late it comes."""
 
 from __future__ import annotations
 
@@ -20,12 +20,10 @@ REJECTED = "topic string, kafka_partition int, kafka_offset bigint, value string
 
 
 def quarantine_job(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: dict | None = None,
-                   replay_window: str = "1 day", max_files_per_trigger: int | None = None) -> StreamingQuery:
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Rejected messages of the landed topic at `source`, each once, with the reason."""
-    msgs = (stream_path(spark, source, TOPIC_MESSAGE, max_files_per_trigger)
-            .withWatermark("broker_time", replay_window)
-            .dropDuplicates(["topic", "kafka_partition", "kafka_offset", "broker_time"]))
-    rejected = rejected_messages(msgs, unique=False)
+    msgs = stream_path(spark, source, TOPIC_MESSAGE, max_files_per_trigger)
+    rejected = rejected_messages(msgs, unique=False).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
     return file_sink(rejected, out, checkpoint, trigger or FIVE_SECONDS)
 
 

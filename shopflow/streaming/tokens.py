@@ -40,16 +40,26 @@ def latest_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def batch_count_job(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
-                    interval: str = "5 seconds", separator: str = " ", lateness: str = "0 seconds",
-                    trigger: dict | None = None) -> StreamingQuery:
+                    interval: str = "5 seconds", separator: str = " ", trigger: dict | None = None) -> StreamingQuery:
     """Token counts per arrival interval; counts never carry over between
-    intervals. Each interval is written once the watermark has passed it."""
-    counts = (lines.withWatermark("arrived_at", lateness)
-              .select(F.window("arrived_at", interval).alias("w"),
-                      F.explode(split_keep_inner(F.col("line"), separator)).alias("word"))
-              .groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("batch_start"), "word", "count"))
-    return file_sink(counts, out, checkpoint, trigger or FIVE_SECONDS)
+    intervals. A micro-batch stores the counts of its own lines in a folder named
+    by its id, which a repeated batch rewrites; `interval_counts` adds them up,
+    so a line counts however late it is read."""
+    tokens = lines.select(F.window("arrived_at", interval)["start"].alias("batch_start"),
+                          F.explode(split_keep_inner(F.col("line"), separator)).alias("word"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("batch_start", "word").agg(F.count("*").alias("count"))
+         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+
+    return (tokens.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or FIVE_SECONDS)).start())
+
+
+def interval_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Counts per (batch_start, word) written by `batch_count_job`."""
+    stored = spark.read.schema("batch_start timestamp, word string, count bigint").parquet(out)
+    return stored.groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
 
 
 def line_copy_job(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,

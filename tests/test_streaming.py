@@ -5,6 +5,7 @@ import json
 from shopflow.operators import alerts
 from shopflow.operators.parse import event_table
 from shopflow.schemas import TOPIC_MESSAGE
+from shopflow.sinks import dau_table
 from shopflow.streaming import alerts as alert_jobs
 from shopflow.streaming import collector as collector_jobs
 from shopflow.streaming import dau as dau_jobs
@@ -31,19 +32,60 @@ def test_dau_first_interval_wins_and_replay_adds_nothing(spark, scratch):
     run_all(dau_jobs.dau_upsert_job(spark, src, table, f"{scratch}/ck", DRAIN, max_files_per_trigger=1))
     land(launches_at(spark, [(5, 7, "c"), (86410, 8, "d")], start_offset=10), src)
     run_all(dau_jobs.dau_upsert_job(spark, src, table, f"{scratch}/ck", DRAIN, max_files_per_trigger=1))
-    first = sorted((r.log_date, r.ts - T0, r.uid) for r in dau_jobs.read_dau_table(spark, table).collect())
+    first = sorted((r.log_date, r.ts - T0, r.uid) for r in dau_table.read_table(spark, table).collect())
     assert first == [("2024-01-01", 10_000, "b"), ("2024-01-02", 86_410_000, "d")]
     run_all(dau_jobs.dau_upsert_job(spark, src, table, f"{scratch}/ck2", DRAIN))
-    again = sorted((r.log_date, r.ts - T0, r.uid) for r in dau_jobs.read_dau_table(spark, table).collect())
+    again = sorted((r.log_date, r.ts - T0, r.uid) for r in dau_table.read_table(spark, table).collect())
     assert again == first
 
 
+def stored_keys(spark, table):
+    return sorted((str(r.log_date), r.mid) for r in spark.read.parquet(table).collect())
+
+
+def test_daily_table_under_any_cut_order_and_replay(spark, scratch):
+    """One interval split over two files, files out of order, a launch dated in
+    the far future, and a full replay: the first interval's launch stays."""
+    src, table = f"{scratch}/in", f"{scratch}/table"
+    far = 50 * 365 * 86_400
+    for i, specs in enumerate([[(30, 7, "late interval"), (far, 1, "wrong clock")], [(20, 1, "a")], [(10, 2, "b"), (86_410, 3, "next day")]]):
+        land(launches_at(spark, specs, start_offset=10 * i), src)
+        run_all(dau_jobs.dau_upsert_job(spark, src, table, f"{scratch}/ck", DRAIN, max_files_per_trigger=1))
+    expected = ["b", "next day", "wrong clock"]
+    assert sorted(r.uid for r in dau_table.read_table(spark, table).collect()) == expected
+    run_all(dau_jobs.dau_upsert_job(spark, src, table, f"{scratch}/replay", DRAIN))
+    dau_table.compact(spark, table)
+    assert sorted(r.uid for r in dau_table.read_table(spark, table).collect()) == expected
+    assert len(stored_keys(spark, table)) == len(set(stored_keys(spark, table))) == 3
+
+
+def test_backfill_into_a_streamed_table(spark, scratch):
+    src, table = f"{scratch}/in", f"{scratch}/table"
+    land(launches_at(spark, [(20, 1, "a"), (86_410, 2, "b")]), src)
+    run_all(dau_jobs.dau_upsert_job(spark, src, table, f"{scratch}/ck", DRAIN))
+    dau_table.backfill(dau_jobs.startup_table(launches_at(spark, [(5, 90, "earliest")]), unique=False), table)
+    land(launches_at(spark, [(7, 3, "c")], start_offset=10), src)
+    run_all(dau_jobs.dau_upsert_job(spark, src, table, f"{scratch}/ck", DRAIN))
+    assert sorted(r.uid for r in dau_table.read_table(spark, table).collect()) == ["b", "earliest"]
+
+
+def test_unseen_and_daily_devices_keep_late_and_split_launches(spark, scratch):
+    src = f"{scratch}/in"
+    for i, specs in enumerate([[(10 * 86_400, 7, "x")], [(20, 1, "a")], [(30, 8, "later"), (40, 2, "b")]]):
+        land(launches_at(spark, specs, start_offset=10 * i), src)
+        run_all(dau_jobs.unseen_job(spark, src, f"{scratch}/unseen", f"{scratch}/ck1", DRAIN),
+                dau_jobs.daily_devices_job(spark, src, f"{scratch}/days", f"{scratch}/ck2", DRAIN))
+    assert sorted(r.uid for r in dau_jobs.read_unseen(spark, f"{scratch}/unseen").collect()) == ["a", "b", "x"]
+    assert sorted(r.log_date for r in spark.read.parquet(f"{scratch}/days").collect()) == ["2024-01-01", "2024-01-11"]
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_unseen_passes_whole_first_interval(spark, scratch):
     src, out = f"{scratch}/in", f"{scratch}/out"
     land(launches_at(spark, [(20, 1, "a"), (10, 2, "b")]), src)
     land(launches_at(spark, [(40, 7, "c")], start_offset=10), src)
     run_all(dau_jobs.unseen_job(spark, src, out, f"{scratch}/ck", DRAIN, max_files_per_trigger=1))
-    assert sorted(r.ts - T0 for r in spark.read.parquet(out).collect()) == [10_000, 20_000]
+    assert sorted(r.ts - T0 for r in dau_jobs.read_unseen(spark, out).collect()) == [10_000, 20_000]
 
 
 def test_converging_takes_late_smaller_launch(spark, scratch):
@@ -51,7 +93,7 @@ def test_converging_takes_late_smaller_launch(spark, scratch):
     land(launches_at(spark, [(20, 1, "a"), (10, 2, "b")]), src)
     land(launches_at(spark, [(5, 7, "c")], start_offset=10), src)
     run_all(dau_jobs.converging_job(spark, src, out, f"{scratch}/ck", DRAIN, max_files_per_trigger=1))
-    rows = dau_jobs.current_rows(spark, out).collect()
+    rows = dau_table.read_table(spark, out).collect()
     assert [(r.ts - T0, r.uid) for r in rows] == [(5_000, "c")]
 
 
@@ -59,7 +101,9 @@ def test_alert_stream_restart_matches_batch(spark, scratch):
     src, out, ck = f"{scratch}/in", f"{scratch}/alerts", f"{scratch}/ck"
     first = [event(10, "u1"), event(20, "u2"), event(30, "u3"), event(100, "u9", "clickItem")]
     second = [event(1000, "u4"), event(1001, "u5"), event(1002, "u6"), event(1003, "u6")]
-    marker = [{"mid": "end", "eventId": "end", "ts": T0 + 10 * 86_400_000}]
+    # A wrong clock, and a click that arrives late and ends some alerts.
+    marker = [{"mid": "end", "eventId": "end", "ts": T0 + 10 * 86_400_000}, {"mid": "end", "eventId": "end", "ts": 1772495999999000000},
+              event(35, "u3", "clickItem")]
     land(messages(spark, first), src)
     run_all(alert_jobs.coupon_alert_job(spark, src, out, ck, DRAIN, max_files_per_trigger=1))
     m2 = messages(spark, second + marker).selectExpr("kafka_offset + 100 AS kafka_offset", "kafka_partition",
@@ -68,7 +112,7 @@ def test_alert_stream_restart_matches_batch(spark, scratch):
     run_all(alert_jobs.coupon_alert_job(spark, src, out, ck, DRAIN, max_files_per_trigger=1))
     got = sorted(alert_jobs.read_alerts(spark, out).collect())
     expected = sorted(alerts.coupon_alerts(event_table(spark.read.parquet(src), unique=False)).collect())
-    assert len(got) == 14 + 60 and got == expected
+    assert got == expected and 60 <= len(got) < 14 + 60
 
 
 def test_running_count_continues_after_restart(spark, scratch):
@@ -87,8 +131,11 @@ def test_batch_count_per_interval(spark, scratch):
     run_all(token_jobs.batch_count_job(spark, token_jobs.landed_lines(spark, src), out, f"{scratch}/ck",
                                        trigger=DRAIN))
     got = sorted((int(r.batch_start.timestamp()) * 1000 - T0, r.word, r["count"])
-                 for r in spark.read.parquet(out).collect())
-    assert got == [(0, "a", 2), (0, "b", 1), (5000, "b", 1), (5000, "c", 1)]
+                 for r in token_jobs.interval_counts(spark, out).collect())
+    assert got == [(0, "a", 2), (0, "b", 1), (5000, "b", 1), (5000, "c", 1), (100_000_000, "zz", 1)]
+    land(lines(spark, ["b"], seconds=[7]), src)  # read long after its interval
+    run_all(token_jobs.batch_count_job(spark, token_jobs.landed_lines(spark, src), out, f"{scratch}/ck", trigger=DRAIN))
+    assert {(r.word, r["count"]) for r in token_jobs.interval_counts(spark, out).collect()} >= {("b", 2), ("b", 1)}
 
 
 def test_collector_restart_writes_no_post_twice(spark, scratch):
@@ -107,7 +154,6 @@ def test_collector_restart_writes_no_post_twice(spark, scratch):
 
 def test_backfill_replaces_only_days_in_input(spark, scratch):
     from shopflow.operators.parse import startup_table
-    from shopflow.sinks import dau_table
     table = f"{scratch}/dau"
     day1 = messages(spark, [launch(10, uid="a"), launch(86_410, uid="b")], "topic_start")
     dau_table.backfill(startup_table(day1, unique=False), table)
@@ -138,14 +184,13 @@ def test_whole_jobs_set_rejects_aside(spark, scratch):
     run_all(*dau_jobs.daily_table_job(spark, src, f"{scratch}/dau", DRAIN))
     rej = sorted((r.kafka_offset, r.reason) for r in read_rejected(spark, f"{scratch}/dau/rejected").collect())
     assert rej == [(50, "not_object"), (51, "null_value"), (52, "no_ts")]
-    assert dau_jobs.read_dau_table(spark, f"{scratch}/dau/table").count() == 1
+    assert dau_table.read_table(spark, f"{scratch}/dau/table").count() == 1
     run_all(*alert_jobs.alert_job(spark, src, f"{scratch}/alerts", DRAIN))
     assert read_rejected(spark, f"{scratch}/alerts/rejected").count() == 3
 
 
 def test_backfill_sets_rejects_aside(spark, scratch, data_dir):
     import os
-    from shopflow.sinks import dau_table
     src = os.path.join(data_dir, "odd", "startup_msgs.parquet")
     dau_table.backfill_from_topic(spark, src, f"{scratch}/t", f"{scratch}/r")
     dau_table.backfill_from_topic(spark, src, f"{scratch}/t", f"{scratch}/r")
