@@ -44,6 +44,13 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--topic", required=True)
     b.add_argument("--table", required=True)
     b.add_argument("--rejects")
+    c = sub.add_parser("compact", help="store each device and day of a daily table once; stop its writers first")
+    c.add_argument("--table", required=True)
+    c.add_argument("--since", help="first day to compact, yyyy-MM-dd")
+    r = sub.add_parser("report", help="write the activity report of a stored daily table")
+    r.add_argument("--table", required=True)
+    r.add_argument("--out", required=True)
+    r.add_argument("--day")
     m = sub.add_parser("merge-orders", help="apply the change log to the order snapshot")
     m.add_argument("--snapshot", required=True)
     m.add_argument("--entries", required=True)
@@ -63,6 +70,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         from shopflow.sinks.dau_table import backfill_from_topic
         backfill_from_topic(spark, args.topic, args.table, args.rejects)
+    elif args.command == "compact":
+        from shopflow.sinks.dau_table import compact
+        compact(spark, args.table, args.since)
+    elif args.command == "report":
+        activity.report_from_table(spark, args.table, args.day).write.mode("overwrite").parquet(args.out)
     elif args.command == "merge-orders":
         orders.write_merged_orders(spark, args.snapshot, args.entries, args.out)
     else:

@@ -90,3 +90,24 @@ def approx_daily_distinct(launches: DataFrame, column: str, out: str, rsd: float
     (relative standard deviation `rsd`); copies of a value add nothing."""
     rows = launches.where(F.col(column).isNotNull())
     return rows.groupBy("log_date").agg(F.approx_count_distinct(column, rsd).cast("double").alias(out))
+
+
+def activity_report(daily: DataFrame, day: str | None = None) -> DataFrame:
+    """Dashboard figures of every date in the daily table, or of `day` alone.
+
+    log_date; dau, its devices; new_mid, those without a row on an earlier date;
+    today and yesterday, devices by hour of their first launch that day and the
+    day before (empty if that day has no rows). A given date without rows has
+    counts of zero. Rows without a date are left out."""
+    daily = daily.where(F.col("log_date").isNotNull())
+    no_hours = F.create_map().cast("map<string,bigint>")
+    recent = daily if day is None else daily.where(F.col("log_date").isin(previous_day(day), day))
+    hours = (recent.groupBy("log_date", "log_hour").count().groupBy("log_date")
+             .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("log_hour", "count")))).alias("hours"), F.sum("count").alias("dau")))
+    first = (daily if day is None else daily.where(F.col("log_date") <= F.lit(day))).groupBy("mid").agg(F.min("log_date").alias("log_date"))
+    new = first.groupBy("log_date").agg(F.count("*").alias("new_mid"))
+    before = hours.select(F.date_add(F.to_date("log_date"), 1).cast("string").alias("log_date"), F.col("hours").alias("yesterday"))
+    dates = hours.select("log_date") if day is None else daily.sparkSession.createDataFrame([(day,)], "log_date string")
+    return (dates.join(hours, "log_date", "left").join(new, "log_date", "left").join(before, "log_date", "left")
+            .select("log_date", F.coalesce("dau", F.lit(0)).alias("dau"), F.coalesce("new_mid", F.lit(0)).alias("new_mid"),
+                    F.coalesce("hours", no_hours).alias("today"), F.coalesce("yesterday", no_hours).alias("yesterday")))

@@ -185,6 +185,19 @@ def dau_batch_backfill(spark: SparkSession, root: str) -> DataFrame:
     dau_table.backfill_from_topic(spark, landed_path(root, "startup_msgs"), table, f"{out}/rejected")
     return dau_table.read_table(spark, table)
 
+
+def report_from_table(spark: SparkSession, table: str, day: str | None = None) -> DataFrame:
+    """The activity report of a stored daily table, written by a stream or a backfill."""
+    return reports.activity_report(dau_table.read_table(spark, table), day)
+
+
+def activity_report_job(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Builds the daily table from the launch topic, then reports from that table alone."""
+    table = f"{run_folder(spark, 'activity_report')}/table"
+    dau_table.backfill_from_topic(spark, landed_path(root, "startup_msgs"), table)
+    return report_from_table(spark, table, day)
+
+
 # Cohort size and devices launching again 1 and 7 days after their first date.
 DAU_RETENTION_SQL = f"""
 WITH d AS (SELECT DISTINCT log_date, mid FROM ({STARTUP_TABLE_SQL})),
