@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.storage import stored, table
-from shopflow.llm.textblocks import Hashes, blocks
+from shopflow.llm.textblocks import Hashes, blocks, mixed
 
 LENGTH = 100
 GRAM = 48
@@ -70,7 +70,8 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH,
     anchor = (least[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     heads = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (np.diff(whole) != 1))) if len(whole) else np.zeros(0, int)
     starts, counts = whole[heads], np.diff(np.append(heads, len(whole)))
-    return starts, counts, grams[anchor[heads]], hashes.of(starts, starts + counts + length - 1)
+    # Smallest hashes are small numbers; mixed again they spread over the whole bucket range.
+    return starts, counts, mixed(grams[anchor[heads]]), hashes.of(starts, starts + counts + length - 1)
 
 
 class Claims:
