@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 PUBLISHED = "value string, topic string"
 
@@ -26,9 +27,12 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PUBLISHED).parquet(path).select("topic", "value")
 
 
-def publish_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
-    """Streaming publish to topic folders with exactly-once file commits."""
-    writer = (messages.select(F.col("topic").cast("string"), F.col("value").cast("string"))
-              .writeStream.format("parquet").partitionBy("topic")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start(path)
+def publish_stream(messages: DataFrame, checkpoint: str, path: str | None = None, bootstrap_servers: str | None = None,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Publish a stream of (topic, value) rows: to topic folders under `path`,
+    each once, or to Kafka, where a restart may repeat the messages of its last micro-batch."""
+    rows = messages.select(F.col("topic").cast("string"), F.col("value").cast("string"))
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+    if bootstrap_servers:
+        return writer.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).start()
+    return writer.format("parquet").partitionBy("topic").start(path)

@@ -17,11 +17,14 @@ def bounded_query(table: DataFrame, id_column: str, lower: int = 1, keep: int =
     return table.where(F.col(id_column) >= F.lit(lower)).select(*first)
 
 
-def read_jdbc_bounded(spark: SparkSession, url: str, table: str, id_column: str, lower: int = 1,
-                      upper: int = 1, num_partitions: int = 1, keep: int = 2,
-                      properties: dict | None = None) -> DataFrame:
-    """Read `table` over JDBC in `num_partitions` ranges of `id_column`, keep
-    rows with id >= `lower` and the first `keep` columns."""
-    df = spark.read.jdbc(url, table, column=id_column, lowerBound=lower, upperBound=max(upper, lower + 1),
-                         numPartitions=num_partitions, properties=properties or {})
-    return bounded_query(df, id_column, lower, keep)
+def read_jdbc_table(spark: SparkSession, url: str, table: str, id_column: str, num_partitions: int = 16,
+                    properties: dict | None = None) -> DataFrame:
+    """The whole `table` over JDBC; `num_partitions` tasks share the range that
+    `id_column` really has, which the database is asked for first."""
+    properties = properties or {}
+    ends = f"(SELECT min({id_column}) AS lowest, max({id_column}) AS highest FROM {table}) ends"
+    lowest, highest = spark.read.jdbc(url, ends, properties=properties).first()
+    if lowest is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=id_column, lowerBound=int(lowest), upperBound=int(highest) + 1,
+                           numPartitions=num_partitions, properties=properties)

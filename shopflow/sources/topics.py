@@ -6,9 +6,13 @@ are new messages with a new offset and are kept."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.schemas import TOPIC_MESSAGE
+from shopflow.sources.landing import stream_path
+
+KAFKA = "kafka://"
 MESSAGE_ID = ["topic", "kafka_partition", "kafka_offset"]
 
 
@@ -34,3 +38,26 @@ def unique_messages(*topics: DataFrame) -> DataFrame:
         union = union.unionByName(more)
     cols = ["topic", "kafka_partition", "kafka_offset", "msg_key", "value", "broker_time"]
     return union.select(*cols).dropDuplicates(MESSAGE_ID)
+
+
+def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of a topic's messages. `source` is the path of the landed topic or
+    `kafka://host:port[,host:port...]/topic`, which is read from its start."""
+    if source.startswith(KAFKA):
+        return kafka_messages(spark.readStream.format("kafka").options(**kafka_options(source)).load())
+    return stream_path(spark, source, TOPIC_MESSAGE, max_files_per_trigger)
+
+
+def kafka_options(source: str) -> dict[str, str]:
+    """Reader options for a `kafka://servers/topic` source."""
+    servers, _, topic = source.removeprefix(KAFKA).partition("/")
+    if not servers or not topic:
+        raise ValueError(f"expected kafka://host:port/topic, not {source}")
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+
+
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Records of Spark's Kafka reader in the columns of a landed topic."""
+    return records.select(F.col("offset").alias("kafka_offset"), F.col("partition").alias("kafka_partition"), "topic",
+                          F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"),
+                          F.col("timestamp").alias("broker_time"))

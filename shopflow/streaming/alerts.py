@@ -19,8 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.functions import align_down, utc_date_text
 from shopflow.operators.alerts import SLIDE_MS, WINDOW_MS, check_sizes, coupon_alerts, window_blocks
 from shopflow.operators.parse import event_table
-from shopflow.schemas import TOPIC_MESSAGE
-from shopflow.sources.landing import stream_path
+from shopflow.sources.topics import message_stream
 from shopflow.streaming.common import FIVE_SECONDS
 from shopflow.streaming.quarantine import quarantine_job
 
@@ -32,8 +31,8 @@ VERSION_SCHEMA = ("mid string, block bigint, version bigint, uids array<string>,
 
 
 def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed events of the landed event topic, as a stream."""
-    msgs = stream_path(spark, source, TOPIC_MESSAGE, max_files_per_trigger)
+    """Typed events of the event topic, as a stream."""
+    msgs = message_stream(spark, source, max_files_per_trigger)
     return event_table(msgs, unique=False)
 
 

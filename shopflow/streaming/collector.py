@@ -39,16 +39,17 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 def collector_job(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
                   event_topic: str = EVENT_TOPIC, start_topic: str = START_TOPIC,
-                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                  max_files_per_trigger: int | None = None, bootstrap_servers: str | None = None) -> list[StreamingQuery]:
     """Start the collector's four sinks under `out` (routed/, topics/,
-    archive/, quarantine/, with checkpoints in _checkpoints/)."""
+    archive/, quarantine/, with checkpoints in _checkpoints/). With
+    `bootstrap_servers`, messages go to Kafka instead of topics/."""
     trigger = trigger or FIVE_SECONDS
     posts = post_stream(spark, source, max_files_per_trigger)
     routed = collector_output(posts, event_topic, start_topic)
     ck = f"{out}/_checkpoints"
     return [
         file_sink(routed, f"{out}/routed", f"{ck}/routed", trigger),
-        publish_stream(routed.select("topic", "value"), f"{out}/topics", f"{ck}/topics", trigger),
+        publish_stream(routed.select("topic", "value"), f"{ck}/topics", f"{out}/topics", bootstrap_servers, trigger),
         archive_job(posts, f"{out}/archive", f"{ck}/archive", trigger),
         file_sink(rejected_posts(posts).select("post_id", "reason", "body"), f"{out}/quarantine",
                   f"{ck}/quarantine", trigger),

@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.functions import align_down
 from shopflow.operators.activity import first_launch
 from shopflow.operators.parse import startup_table
-from shopflow.schemas import DAU_COLUMNS, DAU_TABLE, TOPIC_MESSAGE
+from shopflow.schemas import DAU_COLUMNS, DAU_TABLE
 from shopflow.sinks import dau_table
-from shopflow.sources.landing import stream_path
+from shopflow.sources.topics import message_stream
 from shopflow.streaming.common import FIVE_SECONDS, file_sink, path_exists
 from shopflow.streaming.quarantine import quarantine_job
 
@@ -29,8 +29,8 @@ UNSEEN = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.Stru
 
 
 def launch_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed launches of the landed launch topic, with broker interval."""
-    msgs = stream_path(spark, source, TOPIC_MESSAGE, max_files_per_trigger)
+    """Typed launches of the launch topic, with broker interval."""
+    msgs = message_stream(spark, source, max_files_per_trigger)
     msgs = msgs.withColumn("interval", align_down(F.unix_millis("broker_time"), INTERVAL_MS))
     return startup_table(msgs, keep=["kafka_partition", "kafka_offset", "interval"], unique=False)
 

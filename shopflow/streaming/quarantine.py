@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators.parse import rejected_messages
-from shopflow.schemas import TOPIC_MESSAGE
-from shopflow.sources.landing import stream_path
+from shopflow.sources.topics import message_stream
 from shopflow.streaming.common import FIVE_SECONDS, file_sink
 
 REJECTED = "topic string, kafka_partition int, kafka_offset bigint, value string, reason string"
@@ -21,8 +20,8 @@ REJECTED = "topic string, kafka_partition int, kafka_offset bigint, value string
 
 def quarantine_job(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: dict | None = None,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Rejected messages of the landed topic at `source`, each once, with the reason."""
-    msgs = stream_path(spark, source, TOPIC_MESSAGE, max_files_per_trigger)
+    """Rejected messages of the topic at `source`, each once, with the reason."""
+    msgs = message_stream(spark, source, max_files_per_trigger)
     rejected = rejected_messages(msgs, unique=False).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
     return file_sink(rejected, out, checkpoint, trigger or FIVE_SECONDS)
 
