@@ -3,9 +3,10 @@
     python -m shopflow query NAME --root LANDING --out OUTPUT [--day yyyy-MM-dd]
     python -m shopflow backfill --topic PATH --table PATH [--rejects PATH]
     python -m shopflow merge-orders --snapshot PATH --entries PATH --out PATH
-    python -m shopflow stream {dau,alerts,collector,cdc} --source PATH --out PATH [--drain]
+    python -m shopflow order-history --orders PATH_OR_JDBC_URL --entries PATH --table PATH
+    python -m shopflow stream {dau,alerts,collector,cdc,sales,visits} --source SOURCE --out PATH [--drain]
 
-Queries write their result as Parquet to --out. Streaming jobs run until
+A topic's SOURCE is its landed folder or kafka://host:port/topic. Queries write their result as Parquet to --out. Streaming jobs run until
 stopped, or with --drain until everything that has landed is processed.
 """
 
@@ -14,10 +15,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shopflow.plans import activity, alerts, collector, logs, orders, tokens
+from shopflow.plans import accounts, activity, alerts, collector, logs, orders, tokens
 from shopflow.session import build_session
+from shopflow.sources import read_jdbc_table
 
-BATCH_MODULES = [logs, activity, alerts, orders, collector, tokens]
+BATCH_MODULES = [logs, activity, alerts, orders, collector, tokens, accounts]
 
 
 def batch_queries() -> dict:
@@ -55,12 +57,19 @@ def main(argv: list[str] | None = None) -> None:
     m.add_argument("--snapshot", required=True)
     m.add_argument("--entries", required=True)
     m.add_argument("--out", required=True)
+    h = sub.add_parser("order-history", help="store every version of each order as a new load of a table")
+    h.add_argument("--orders", required=True, help="landed orders table, or the database's JDBC URL")
+    h.add_argument("--entries", required=True)
+    h.add_argument("--table", required=True)
     s = sub.add_parser("stream", help="start a streaming job")
-    s.add_argument("job", choices=["dau", "alerts", "collector", "cdc"])
+    s.add_argument("job", choices=["dau", "alerts", "collector", "cdc", "sales", "visits"])
     s.add_argument("--source", required=True)
+    s.add_argument("--events", help="visits: the event topic; --source is the launch topic")
     s.add_argument("--out", required=True)
     s.add_argument("--drain", action="store_true", help="process what has landed, then stop")
     args = parser.parse_args(argv)
+    if args.command == "stream" and args.job == "visits" and not args.events:
+        parser.error("visits needs --events")
 
     spark = build_session()
     if args.command == "query":
@@ -77,11 +86,17 @@ def main(argv: list[str] | None = None) -> None:
         activity.report_from_table(spark, args.table, args.day).write.mode("overwrite").parquet(args.out)
     elif args.command == "merge-orders":
         orders.write_merged_orders(spark, args.snapshot, args.entries, args.out)
+    elif args.command == "order-history":
+        from_database = args.orders.startswith("jdbc:")
+        snapshot = read_jdbc_table(spark, args.orders, "order_info", "id") if from_database else spark.read.parquet(args.orders)
+        orders.write_order_history(spark, snapshot, args.entries, args.table)
     else:
         from shopflow.streaming import alerts as alert_jobs
         from shopflow.streaming import cdc as cdc_jobs
         from shopflow.streaming import collector as collector_jobs
         from shopflow.streaming import dau as dau_jobs
+        from shopflow.streaming import sales as sales_jobs
+        from shopflow.streaming import visits as visit_jobs
         trigger = {"availableNow": True} if args.drain else None
         if args.job == "dau":
             queries = dau_jobs.daily_table_job(spark, args.source, args.out, trigger)
@@ -89,6 +104,10 @@ def main(argv: list[str] | None = None) -> None:
             queries = alert_jobs.alert_job(spark, args.source, args.out, trigger)
         elif args.job == "collector":
             queries = collector_jobs.collector_job(spark, args.source, args.out, trigger)
+        elif args.job == "sales":
+            queries = [sales_jobs.sales_job(spark, args.source, args.out, f"{args.out}/_checkpoint", trigger=trigger)]
+        elif args.job == "visits":
+            queries = visit_jobs.visit_job(spark, args.source, args.events, args.out, trigger)
         else:
             queries = [cdc_jobs.capture_job(spark, args.source, args.out, f"{args.out}/_checkpoint", trigger=trigger)]
         for query in queries:

@@ -65,33 +65,44 @@ def order_from_image(image: Column) -> list[Column]:
     return [_typed(image_value(image, n), t).alias(n) for n, t in ORDER_COLUMNS]
 
 
-def merge_orders(snapshot: DataFrame, entries: DataFrame, table: str = ORDER_TABLE) -> DataFrame:
-    """The snapshot after applying the change log.
+def order_changes(entries: DataFrame, table: str = ORDER_TABLE) -> DataFrame:
+    """One row per changed order row of the log: op_id, pos (its place in the
+    log), execute_time, and op, the after image's order with a `deleted` flag.
 
     Entries apply in (log_file, log_pos) order, rows in array order; INSERT
     and UPDATE upsert the after image's order, DELETE removes the before
-    image's id. Only each order's last change matters, so the log is reduced
-    with one aggregate per id (a max over the change position) instead of
-    being replayed in sequence. Redelivered entries (a position seen before)
-    are dropped first. Applying the same entries to the result again changes nothing."""
+    image's id. Redelivered entries (a position seen before) are dropped first."""
     changes = first_deliveries(entries).where((F.col("entry_type") == "ROWDATA") & (F.col("table_name") == F.lit(table))
                             & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
-    rows = changes.select("log_file", "log_pos", "event_type",
+    rows = changes.select("log_file", "log_pos", "execute_time", "event_type",
                           F.posexplode("rows").alias("row_index", "row"))
     is_delete = F.col("event_type") == "DELETE"
     order_id = F.when(is_delete, image_value(F.col("row.before"), "id")) \
         .otherwise(image_value(F.col("row.after"), "id")).try_cast("bigint")
-    ops = rows.select(order_id.alias("op_id"),
-                      F.struct("log_file", "log_pos", "row_index").alias("pos"),
-                      F.struct(is_delete.alias("deleted"), *order_from_image(F.col("row.after"))).alias("op")) \
+    return rows.select(order_id.alias("op_id"), F.struct("log_file", "log_pos", "row_index").alias("pos"), "execute_time",
+                       F.struct(is_delete.alias("deleted"), *order_from_image(F.col("row.after"))).alias("op")) \
         .where(F.col("op_id").isNotNull())
-    last = ops.groupBy("op_id").agg(F.max_by("op", "pos").alias("op"))
+
+
+def merge_orders(snapshot: DataFrame, entries: DataFrame, table: str = ORDER_TABLE) -> DataFrame:
+    """The snapshot after applying the change log (see `order_changes`).
+
+    Only each order's last change matters, so the log is reduced with one
+    aggregate per id (a max over the change position) instead of being replayed
+    in sequence. Applying the same entries to the result again changes nothing."""
+    last = order_changes(entries, table).groupBy("op_id").agg(F.max_by("op", "pos").alias("op"))
     names = [n for n, _ in ORDER_COLUMNS]
     upserts = last.where(~F.col("op.deleted")).select(*[F.col(f"op.{n}").alias(n) for n in names])
     untouched = snapshot.join(last.select(F.col("op_id").alias("id")), "id", "left_anti")
     return untouched.select(*names).unionByName(upserts)
 
 
+def inserted_orders(entries: DataFrame, table: str = ORDER_TABLE) -> DataFrame:
+    """Each row of the kept insert entries as an order."""
+    rows = kept_inserts(entries, table).select(F.explode("rows.after").alias("after"))
+    return rows.select(*order_from_image(F.col("after")))
+
+
 def order_messages(orders: DataFrame, topic: str = "canal") -> DataFrame:
     """Each order as a JSON message: id as an integer, total_amount as text
     with two decimals, the three times as epoch milliseconds, other columns as

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import alerts
-from shopflow.plans.logs import EVENT_TABLE_SQL, event_rows
+from shopflow.plans.logs import CAMPAIGN_EVENTS_SQL, EVENT_TABLE_SQL, event_rows
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +39,15 @@ def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
     return alerts.alert_incidents(coupon_alerts(spark, root))
 
 
+def coupon_alerts_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that took coupons on 3+ devices within 5 minutes, on the event
+    topic's usual and campaign partitions."""
+    # The table is part of a message's identity.
+    parts = [event_rows(spark, root, unique=False, table=t).withColumn("kafka_partition", F.struct(F.lit(t), "kafka_partition"))
+             for t in ("event_msgs", "campaign_msgs")]
+    return alerts.alerts_by_account(parts[0].unionByName(parts[1]))
+
+
 # ---- the same results in DuckDB SQL --------------------------------------------
 
 _WINDOWED = f"""
@@ -80,3 +90,12 @@ SELECT mid, min(window_start) AS first_window_start, max(ts) AS last_window_end,
 FROM (SELECT *, window_start - 5000 * row_number() OVER (PARTITION BY mid ORDER BY window_start) AS island
       FROM ({COUPON_ALERTS_SQL}))
 GROUP BY mid, island"""
+
+# Windows in which an account took coupons on three or more devices.
+COUPON_ALERTS_BY_ACCOUNT_SQL = f"""
+SELECT uid, list_sort(list(DISTINCT mid)) AS mids,
+       coalesce(list_sort(list(DISTINCT item_id) FILTER (WHERE item_id IS NOT NULL)), []::VARCHAR[]) AS item_ids,
+       count(*) AS n_coupons, window_start, window_start + 300000 AS ts
+FROM (SELECT *, unnest(range(ts - (ts % 5000) - 295000, ts - (ts % 5000) + 1, 5000)) AS window_start
+      FROM (({EVENT_TABLE_SQL}) UNION ALL ({CAMPAIGN_EVENTS_SQL})) WHERE event_id = 'coupon' AND uid IS NOT NULL)
+GROUP BY uid, window_start HAVING count(DISTINCT mid) >= 3"""

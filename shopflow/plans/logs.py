@@ -22,9 +22,9 @@ def launch_rows(spark: SparkSession, root: str, unique: bool = True, with_broker
     return parse.startup_table(msgs, keep=keep, unique=unique)
 
 
-def event_rows(spark: SparkSession, root: str, unique: bool = True) -> DataFrame:
+def event_rows(spark: SparkSession, root: str, unique: bool = True, table: str = "event_msgs") -> DataFrame:
     """Typed events of the event topic (see operators.parse)."""
-    return parse.event_table(read_landed(spark, root, "event_msgs", MESSAGE_COLUMNS), unique=unique)
+    return parse.event_table(read_landed(spark, root, table, MESSAGE_COLUMNS), unique=unique)
 
 
 def startup_table(spark: SparkSession, root: str) -> DataFrame:
@@ -89,6 +89,8 @@ STARTUP_TABLE_SQL = _parsed_sql("startup_msgs", parse.LAUNCH_FIELDS)
 LAUNCHES_WITH_BROKER_SQL = _parsed_sql("startup_msgs", parse.LAUNCH_FIELDS, ", epoch_ms(broker_time) AS broker_ms")
 # Valid events, one row per message.
 EVENT_TABLE_SQL = _parsed_sql("event_msgs", parse.EVENT_FIELDS)
+# Valid events of the campaign partitions.
+CAMPAIGN_EVENTS_SQL = _parsed_sql("campaign_msgs", parse.EVENT_FIELDS)
 
 # Rejected messages of both topics with the first failing check.
 QUARANTINE_BAD_LOGS_SQL = """

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import cdc
+from shopflow.operators import cdc, order_history
 from shopflow.schemas import ORDER_COLUMNS, ORDER_INFO
 from shopflow.session import run_folder
+from shopflow.sinks.loads import add_load, read_latest
 from shopflow.sinks.topics import publish, read_published
 from shopflow.sources import bounded_query, change_headers, read_landed
 
@@ -48,6 +49,27 @@ def cdc_order_merge(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ORDER_INFO).parquet(out)
 
 
+def order_status_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Orders in each status at the end of each day of the change log."""
+    return order_history.orders_by_status_daily(read_landed(spark, root, "order_info"), read_landed(spark, root, "change_entries"))
+
+
+def write_order_history(spark: SparkSession, orders: DataFrame, entries_path: str, table: str) -> None:
+    """Batch job: store every version of each order as a new load of `table`.
+
+    `orders` is the snapshot, from `sources.read_jdbc_table` or its landing. A
+    rerun on the same input gives the same table; a failed one leaves the last
+    load in place."""
+    add_load(order_history.order_versions(orders, spark.read.parquet(entries_path)), table)
+
+
+def order_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the order history job into a fresh table and reads it back."""
+    table = run_folder(spark, "order_history")
+    write_order_history(spark, read_landed(spark, root, "order_info"), f"{root}/change_entries.parquet", table)
+    return read_latest(spark, table)
+
+
 def order_messages(spark: SparkSession, root: str) -> DataFrame:
     """Each order as a JSON message for topic 'canal'."""
     return cdc.order_messages(read_landed(spark, root, "order_info"))
@@ -118,18 +140,21 @@ def _image_sql(image: str, name: str, dtype) -> str:
 _ORDER_NAMES = ", ".join(n for n, _ in ORDER_COLUMNS)
 _UPSERT_COLS = ",\n       ".join(f"{_image_sql('after', n, t)} AS {n}" for n, t in ORDER_COLUMNS)
 
-# The snapshot with all inserts, updates and deletes applied.
-CDC_ORDER_MERGE_SQL = f"""
+# Every change of an order row, redeliveries left out.
+OPS_SQL = f"""
 WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY log_file, log_pos ORDER BY entry_id) AS rn
                           FROM change_entries) WHERE rn = 1),
 ch AS (SELECT * FROM u
             WHERE entry_type = 'ROWDATA' AND table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')),
-r AS (SELECT log_file, log_pos, event_type, rows, unnest(range(len(rows))) AS row_index FROM ch),
-ops AS (SELECT log_file, log_pos, row_index, event_type = 'DELETE' AS deleted,
+r AS (SELECT log_file, log_pos, execute_time, event_type, rows, unnest(range(len(rows))) AS row_index FROM ch),
+ops AS (SELECT log_file, log_pos, row_index, execute_time, event_type, event_type = 'DELETE' AS deleted,
                rows[row_index + 1].after AS after,
                TRY_CAST(CASE WHEN event_type = 'DELETE' THEN {_text_sql('rows[row_index + 1].before', 'id')}
                              ELSE {_text_sql('rows[row_index + 1].after', 'id')} END AS BIGINT) AS op_id
-        FROM r),
+        FROM r)"""
+
+# The snapshot with all inserts, updates and deletes applied.
+CDC_ORDER_MERGE_SQL = f"""{OPS_SQL},
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY op_id ORDER BY log_file DESC, log_pos DESC, row_index DESC) AS rn
                         FROM ops WHERE op_id IS NOT NULL) WHERE rn = 1)
 SELECT {_ORDER_NAMES} FROM order_info WHERE id NOT IN (SELECT op_id FROM last)
@@ -137,6 +162,27 @@ UNION ALL
 SELECT {_UPSERT_COLS}
 FROM last WHERE NOT deleted"""
 
+# The merge repeated for each day with the entries up to it, counted by status.
+ORDER_STATUS_DAILY_SQL = f"""{OPS_SQL},
+days AS (SELECT DISTINCT CAST(execute_time AS DATE) AS day FROM change_entries),
+upto AS (SELECT day, op_id, arg_max(struct_pack(deleted := deleted, after := after), (log_file, log_pos, row_index)) AS last
+         FROM days JOIN ops ON CAST(execute_time AS DATE) <= day WHERE op_id IS NOT NULL GROUP BY ALL),
+held AS (SELECT day, order_status FROM days, order_info
+         WHERE NOT EXISTS (SELECT 1 FROM upto WHERE upto.day = days.day AND op_id = order_info.id)
+         UNION ALL SELECT day, {_text_sql('last.after', 'order_status')} FROM upto WHERE NOT last.deleted)
+SELECT CAST(day AS VARCHAR) AS log_date, order_status, count(*) AS n_orders FROM held GROUP BY ALL"""
+
+# Each state of an order, numbered, up to its next change.
+ORDER_HISTORY_SQL = f"""{OPS_SQL},
+states AS (SELECT id AS op_id, false AS deleted, '' AS log_file, 0 AS log_pos, 0 AS row_index, NULL AS made_at, {_ORDER_NAMES} FROM order_info
+           UNION ALL
+           SELECT op_id, deleted, log_file, log_pos, row_index, execute_time, {_UPSERT_COLS} FROM ops WHERE op_id IS NOT NULL),
+timed AS (SELECT *, lead(made_at) OVER (PARTITION BY op_id ORDER BY log_file, log_pos, row_index) AS valid_to FROM states)
+SELECT {_ORDER_NAMES},
+       CAST(row_number() OVER (PARTITION BY op_id ORDER BY log_file, log_pos, row_index) AS INTEGER) AS version,
+       made_at AS valid_from, valid_to
+FROM timed WHERE NOT deleted"""
+
 # Bounded read of the order table.
 SCAN_JDBC_SQL = "SELECT id, consignee FROM order_info WHERE id >= 1"
 ROW_COUNT_SQL = "SELECT count(*) AS n FROM order_info WHERE id >= 1"

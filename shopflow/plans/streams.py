@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators.parse import LAUNCH_FIELDS
-from shopflow.plans import activity, logs, tokens
+from shopflow.plans import activity, logs, orders, tokens
 from shopflow.sinks import dau_table
 from shopflow.sources.landing import landed_path
 from shopflow.streaming import alerts as alert_jobs
 from shopflow.streaming import cdc as cdc_jobs
 from shopflow.streaming import collector as collector_jobs
 from shopflow.streaming import dau as dau_jobs
+from shopflow.streaming import sales as sales_jobs
 from shopflow.streaming import tokens as token_jobs
+from shopflow.streaming import visits as visit_jobs
 from shopflow.streaming.common import DRAIN, run_all
 from shopflow.session import run_folder
 
@@ -103,6 +105,20 @@ def order_cdc_capture_job(spark: SparkSession, root: str) -> DataFrame:
     return cdc_jobs.read_pairs(spark, out)
 
 
+def order_sales_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """New orders and their amounts by hour, after the whole change log."""
+    out = run_folder(spark, "sales")
+    run_all(sales_jobs.sales_job(spark, landed_path(root, "change_entries"), out, f"{out}/_checkpoint", trigger=DRAIN))
+    return sales_jobs.read_hours(spark, out)
+
+
+def visit_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of every device after both topics have been read."""
+    out = run_folder(spark, "visits")
+    run_all(*visit_jobs.visit_job(spark, landed_path(root, "startup_msgs"), landed_path(root, "event_msgs"), out, DRAIN))
+    return visit_jobs.read_visits(spark, f"{out}/visits")
+
+
 def log_collector_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The collector job's routed messages: post_id, topic, log_date, value."""
     out = run_folder(spark, "collector")
@@ -151,3 +167,22 @@ c AS (SELECT log_file, log_pos, row_index, after, unnest(range(len(after))) AS c
 SELECT log_file, log_pos, CAST(row_index AS INTEGER) AS row_index, CAST(col_index AS INTEGER) AS col_index,
        after[col_index + 1].name AS name, after[col_index + 1].value AS value, after[col_index + 1].is_null AS is_null
 FROM c"""
+
+# New orders by the UTC hour of their creation.
+ORDER_SALES_STREAM_JOB_SQL = f"""{orders.OPS_SQL}
+SELECT strftime(made, '%Y-%m-%d') AS log_date, strftime(made, '%H') AS log_hour, count(*) AS n_orders,
+       CAST(sum(coalesce(amount, 0)) AS DECIMAL(26,2)) AS amount
+FROM (SELECT try_strptime({orders._text_sql('after', 'create_time')}, '%Y-%m-%d %H:%M:%S') AS made,
+             TRY_CAST({orders._text_sql('after', 'total_amount')} AS DECIMAL(16,2)) AS amount
+      FROM ops WHERE event_type = 'INSERT')
+GROUP BY ALL"""
+
+# Runs of a device's launches and events with no pause above half an hour.
+VISIT_STREAM_JOB_SQL = f"""
+WITH records AS (SELECT mid, uid, ts, 1 AS launch FROM ({logs.STARTUP_TABLE_SQL})
+                 UNION ALL SELECT mid, uid, ts, 0 FROM ({logs.EVENT_TABLE_SQL})),
+marked AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts) > 1800000, true) AS is_first FROM records),
+numbered AS (SELECT *, count(*) FILTER (WHERE is_first) OVER (PARTITION BY mid ORDER BY ts) AS visit FROM marked)
+SELECT mid, min(ts) AS visit_start, max(ts) AS visit_end, CAST(sum(launch) AS BIGINT) AS n_launches,
+       CAST(sum(1 - launch) AS BIGINT) AS n_events, count(DISTINCT uid) AS n_uids
+FROM numbered GROUP BY mid, visit"""

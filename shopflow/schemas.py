@@ -63,6 +63,7 @@ LANDED = {
     "collector_posts": COLLECTOR_POST,
     "startup_msgs": TOPIC_MESSAGE,
     "event_msgs": TOPIC_MESSAGE,
+    "campaign_msgs": TOPIC_MESSAGE,
     "order_info": ORDER_INFO,
     "change_entries": CHANGE_ENTRY,
     "line_feed": TEXT_LINE,

@@ -13,6 +13,8 @@ binlog files it touches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,13 +29,13 @@ COLUMN_PAIRS = ("log_file string, log_pos bigint, row_index int, col_index int,
 POSITIONS = "log_pos bigint, batch_id bigint, log_file string"
 
 
-def capture_job(spark: SparkSession, source: str, out: str, checkpoint: str, table: str = ORDER_TABLE,
-                trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Change entries -> (log_file, log_pos, row_index, col_index, name,
-    value, is_null) of each inserted row of `table`. Pairs go to
-    `out`/pairs, the position log to `out`/positions."""
+def new_entries_job(spark: SparkSession, source: str, out: str, checkpoint: str,
+                    store: Callable[[DataFrame, int], None], trigger: dict | None = None,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Pass each change entry to `store` once, with its batch id. `store` must
+    overwrite what it wrote for the same id. `out`/positions logs the entries passed."""
     entries = stream_path(spark, source, CHANGE_ENTRY, max_files_per_trigger)
-    pairs_dir, seen_dir = f"{out}/pairs", f"{out}/positions"
+    seen_dir = f"{out}/positions"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         firsts = first_deliveries(batch).persist()
@@ -42,15 +44,13 @@ def capture_job(spark: SparkSession, source: str, out: str, checkpoint: str, tab
             files = [r[0] for r in firsts.select("log_file").distinct().collect()]
             if not files:
                 return
+            fresh = firsts
             if path_exists(spark, seen_dir):
                 earlier = (spark.read.schema(POSITIONS).parquet(seen_dir)
                            .where(F.col("log_file").isin(files) & (F.col("batch_id") < F.lit(batch_id)))
                            .select("log_file", "log_pos"))
                 fresh = firsts.join(earlier, ["log_file", "log_pos"], "left_anti")
-            else:
-                fresh = firsts
-            pairs = after_columns(kept_inserts(fresh, table), ["log_file", "log_pos"])
-            pairs.write.mode("overwrite").parquet(f"{pairs_dir}/batch_id={batch_id}")
+            store(fresh, batch_id)
             (fresh.select("log_pos", F.lit(batch_id).cast("bigint").alias("batch_id"), "log_file")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id", "log_file").parquet(seen_dir))
@@ -61,6 +61,17 @@ def capture_job(spark: SparkSession, source: str, out: str, checkpoint: str, tab
             .trigger(**(trigger or FIVE_SECONDS)).start())
 
 
+def capture_job(spark: SparkSession, source: str, out: str, checkpoint: str, table: str = ORDER_TABLE,
+                trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Change entries -> (log_file, log_pos, row_index, col_index, name,
+    value, is_null) of each inserted row of `table`, at `out`/pairs."""
+    def store(fresh: DataFrame, batch_id: int) -> None:
+        pairs = after_columns(kept_inserts(fresh, table), ["log_file", "log_pos"])
+        pairs.write.mode("overwrite").parquet(f"{out}/pairs/batch_id={batch_id}")
+
+    return new_entries_job(spark, source, out, checkpoint, store, trigger, max_files_per_trigger)
+
+
 def read_pairs(spark: SparkSession, out: str) -> DataFrame:
     """The column pairs written by `capture_job`."""
     return spark.read.parquet(f"{out}/pairs").select(*[c.split()[0] for c in COLUMN_PAIRS.split(", ")])

@@ -7,7 +7,7 @@ import decimal
 
 import duckdb
 
-TABLES = ["collector_posts", "startup_msgs", "event_msgs", "order_info", "change_entries", "line_feed"]
+TABLES = ["collector_posts", "startup_msgs", "event_msgs", "campaign_msgs", "order_info", "change_entries", "line_feed"]
 
 
 def norm(v):

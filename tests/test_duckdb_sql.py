@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from shopflow.plans import activity, alerts, collector, logs, orders, streams, tokens
+from shopflow.plans import accounts, activity, alerts, collector, logs, orders, streams, tokens
 from tests.compare import canon, sql_rows
 
 CASES = [
@@ -38,6 +38,12 @@ CASES = [
     (alerts.coupon_alerts, alerts.COUPON_ALERTS_SQL),
     (alerts.coupon_alerts_click_suppressed, alerts.COUPON_ALERTS_CLICK_SUPPRESSED_SQL),
     (alerts.alert_incidents, alerts.ALERT_INCIDENTS_SQL),
+    (alerts.coupon_alerts_by_account, alerts.COUPON_ALERTS_BY_ACCOUNT_SQL),
+    (accounts.coupon_order_attribution, accounts.COUPON_ORDER_ATTRIBUTION_SQL),
+    (orders.order_status_daily, orders.ORDER_STATUS_DAILY_SQL),
+    (orders.order_history_job, orders.ORDER_HISTORY_SQL),
+    (streams.order_sales_stream_job, streams.ORDER_SALES_STREAM_JOB_SQL),
+    (streams.visit_stream_job, streams.VISIT_STREAM_JOB_SQL),
     (orders.source_change_feed, orders.SOURCE_CHANGE_FEED_SQL),
     (orders.cdc_inserts, orders.CDC_INSERTS_SQL),
     (orders.cdc_columns, orders.CDC_COLUMNS_SQL),
