@@ -1,22 +1,9 @@
-"""Intermediate tables in the shared checkpoint folder."""
+"""Tables of a corpus folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.session import run_folder
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as a Parquet table of this run and read it back.
-
-    This cuts the lineage with files that outlive any executor, and gives the
-    optimizer the table's true size for choosing joins.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def table(spark, tables_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")

@@ -28,8 +28,8 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.storage import stored, table
-from shopflow.session import run_folder
+from shopflow.llm.storage import table
+from shopflow.session import run_folder, stored
 
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
