@@ -12,7 +12,6 @@ from shopflow.operators.parse import LAUNCH_FIELDS
 from shopflow.plans import activity, logs, orders, tokens
 from shopflow.sinks import dau_table
 from shopflow.sources.landing import landed_path
-from shopflow.streaming import alerts as alert_jobs
 from shopflow.streaming import cdc as cdc_jobs
 from shopflow.streaming import collector as collector_jobs
 from shopflow.streaming import dau as dau_jobs

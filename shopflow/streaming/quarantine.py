@@ -8,7 +8,6 @@ rejected messages only; it keeps them, so none is lost or repeated however late
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators.parse import rejected_messages
