@@ -7,7 +7,8 @@ much as the rarest one that some notice does. A file without a notice of its own
 inherits from the licence file of its nearest ancestor directory.
 
 Edge cases: null and empty texts have no notice but may inherit; a row without a
-path is left out; paths that repeat are one file, which keeps its best match;
+path is left out; paths that repeat are one file, whose texts are compared one by
+one and which keeps the best match;
 of several licence files in one directory the best match counts, then the
 smaller licence name; an empty table gives an empty result; other columns are
 not used.
@@ -50,12 +51,12 @@ def _terms(text: str) -> list[str]:
 
 
 def section_terms(files: DataFrame) -> DataFrame:
-    """(path, section, term, n): words of each line that speaks of licences, and of whole licence files (section -1)."""
-    spoken = files.where(F.col("text").rlike(_SPEAKS_OF_LICENCES))
-    lines = spoken.select("path", F.posexplode(F.split("text", "\n")).alias("section", "text")).where(F.col("text").rlike(_SPEAKS_OF_LICENCES))
-    whole = spoken.where(F.col("path").rlike(_LICENCE_FILE)).select("path", F.lit(-1).alias("section"), "text")
+    """(path, version, section, term, n), the version being a text's hash: words of each line that speaks of licences, and of whole licence files (section -1)."""
+    spoken = files.where(F.col("text").rlike(_SPEAKS_OF_LICENCES)).select("path", F.xxhash64("text").alias("version"), "text")
+    lines = spoken.select("path", "version", F.posexplode(F.split("text", "\n")).alias("section", "text")).where(F.col("text").rlike(_SPEAKS_OF_LICENCES))
+    whole = spoken.where(F.col("path").rlike(_LICENCE_FILE)).select("path", "version", F.lit(-1).alias("section"), "text")
     words = F.explode(F.split(F.lower("text"), "[^a-z0-9]+")).alias("term")
-    return lines.unionByName(whole).select("path", "section", words).where("term != ''").groupBy("path", "section", "term").agg(F.count("*").alias("n"))
+    return lines.unionByName(whole).select("path", "version", "section", words).where("term != ''").groupBy("path", "version", "section", "term").agg(F.count("*").alias("n"))
 
 
 def noticed(terms: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
@@ -63,7 +64,7 @@ def noticed(terms: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshol
     spark = terms.sparkSession
     known = sorted({t for _, text in notices for t in _terms(text)})
     # The notices' own vocabulary bounds what is collected here and what is broadcast below.
-    n_sections = terms.select("path", "section").distinct().count()
+    n_sections = terms.select("path", "version", "section").distinct().count()
     seen = dict(terms.where(F.col("term").isin(known)).groupBy("term").count().collect())
     weight = {t: 1 + math.log((1 + n_sections) / (1 + seen.get(t, 0))) for t in known}
     vectors = []
@@ -77,12 +78,12 @@ def noticed(terms: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshol
     weighed = terms.join(weights, "term", "left").withColumn("value", F.col("n") * F.coalesce("weight", F.lit(max(weight.values()))))
     # Every section row carries its length to the products, so one grouping gives both.
     rest = F.struct(F.lit(-1).alias("notice"), F.lit("").alias("licence"), (F.col("value") * F.col("value")).alias("sum"))
-    sizes = weighed.select("path", "section", rest.alias("x")).select("path", "section", "x.*")
-    products = weighed.join(notice_terms, "term").select("path", "section", "notice", "licence", (F.col("value") * F.col("part")).alias("sum"))
-    sums = sizes.unionByName(products).groupBy("path", "section", "notice", "licence").agg(F.sum("sum").alias("sum"))
+    sizes = weighed.select("path", "version", "section", rest.alias("x")).select("path", "version", "section", "x.*")
+    products = weighed.join(notice_terms, "term").select("path", "version", "section", "notice", "licence", (F.col("value") * F.col("part")).alias("sum"))
+    sums = sizes.unionByName(products).groupBy("path", "version", "section", "notice", "licence").agg(F.sum("sum").alias("sum"))
     size = F.sqrt(F.max(F.when(F.col("notice") == -1, F.col("sum"))))
     best = F.max(F.when(F.col("notice") >= 0, F.struct("sum", (-F.col("notice")).alias("order"), "licence")))
-    per_section = sums.groupBy("path", "section").agg(best.alias("best"), size.alias("size"))
+    per_section = sums.groupBy("path", "version", "section").agg(best.alias("best"), size.alias("size"))
     matched = per_section.select("path", (F.col("best.sum") / F.col("size")).alias("similarity"), "best.licence").where(F.col("similarity") >= threshold)
     return matched.groupBy("path").agg(F.max(F.struct("similarity", "licence")).alias("top")).select("path", "top.licence", "top.similarity")
 
