@@ -1,8 +1,11 @@
 """Find the licence of every file in source trees.
 
 Sections that speak of licences, and whole licence files, are compared with short
-standard notices by the cosine of their TF-IDF vectors. Document frequencies are
-counted over all sections of the corpus; a term that no notice uses weighs as
+standard notices by the cosine of their TF-IDF vectors. A section is a line, or a
+block of neighbouring lines, because notices are often wrapped. Whole licence
+files are also compared with the full texts of common licences; these share most
+of their words, so the match must be closer. Document frequencies are counted over
+all lines and licence files of the corpus; a term that no notice uses weighs as
 much as the rarest one that some notice does. A file without a notice of its own
 inherits from the licence file of its nearest ancestor directory.
 
@@ -19,12 +22,16 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.session import stored
 
+_FREE_SOFTWARE = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+                  "as published by the Free Software Foundation, {} of the License, or (at your option) any later version.")
+
 #: Standard notices, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -39,8 +46,25 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("GPL-3.0", _FREE_SOFTWARE.format("program", "", "either version 3")),
+    ("GPL-2.0", _FREE_SOFTWARE.format("program", "", "either version 2")),
+    ("LGPL-3.0", _FREE_SOFTWARE.format("library", "Lesser ", "either version 3")),
+    ("LGPL-2.1", _FREE_SOFTWARE.format("library", "Lesser ", "either version 2.1")),
+    ("AGPL-3.0", _FREE_SOFTWARE.format("program", "Affero ", "either version 3")),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
 ]
 THRESHOLD = 0.7
+#: Different licences of one family have a cosine of up to 0.98, unrelated ones of up to 0.9.
+TEXT_THRESHOLD = 0.9
+
+#: A wrapped notice has at most so many lines and characters.
+BLOCK_LINES = 6
+BLOCK_CHARS = 1000
 
 _SPEAKS_OF_LICENCES = r"(?i)licen[cs]e|copyright|permission is hereby granted|spdx"
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
@@ -50,13 +74,30 @@ def _terms(text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", text.lower())
 
 
+def licence_texts() -> list[tuple[str, str]]:
+    """Full texts of common licences, by SPDX identifier."""
+    files = sorted((resources.files("shopflow.llm") / "licence_texts").iterdir(), key=lambda file: file.name)
+    return [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files]
+
+
+#: A section is known by its file, the file's text, its first line and its number of lines; a whole file has 0 lines.
+_SECTION = ["path", "version", "line", "lines"]
+
+
 def section_terms(files: DataFrame) -> DataFrame:
-    """(path, version, section, term, n), the version being a text's hash: words of each line that speaks of licences, and of whole licence files (section -1)."""
+    """(path, version, line, lines, term, n): words of lines and blocks of lines that speak of licences, and of whole licence files."""
     spoken = files.where(F.col("text").rlike(_SPEAKS_OF_LICENCES)).select("path", F.xxhash64("text").alias("version"), "text")
-    lines = spoken.select("path", "version", F.posexplode(F.split("text", "\n")).alias("section", "text")).where(F.col("text").rlike(_SPEAKS_OF_LICENCES))
-    whole = spoken.where(F.col("path").rlike(_LICENCE_FILE)).select("path", "version", F.lit(-1).alias("section"), "text")
+    has_words = lambda line: line.rlike(r"[\p{L}\p{N}]")
+    following = F.transform("all", lambda _, at: F.slice("all", at + 1, BLOCK_LINES))
+    starts = (spoken.select("path", "version", F.split("text", "\n").alias("all")).select("path", "version", F.posexplode(following).alias("line", "next"))
+              .where(has_words(F.get("next", F.lit(0))) & F.array_join("next", "\n").rlike(_SPEAKS_OF_LICENCES)))
+    ends = F.filter(F.sequence(F.lit(1), F.size("next")), lambda n: has_words(F.get("next", n - 1)))
+    blocks = (starts.select("path", "version", "line", "next", F.explode(ends).alias("lines"))
+              .select(*_SECTION, F.array_join(F.slice("next", 1, F.col("lines")), "\n").alias("text"))
+              .where(((F.col("lines") == 1) | (F.length("text") <= BLOCK_CHARS)) & F.col("text").rlike(_SPEAKS_OF_LICENCES)))
+    whole = spoken.where(F.col("path").rlike(_LICENCE_FILE)).select("path", "version", F.lit(0).alias("line"), F.lit(0).alias("lines"), "text")
     words = F.explode(F.split(F.lower("text"), "[^a-z0-9]+")).alias("term")
-    return lines.unionByName(whole).select("path", "version", "section", words).where("term != ''").groupBy("path", "version", "section", "term").agg(F.count("*").alias("n"))
+    return blocks.unionByName(whole).select(*_SECTION, words).where("term != ''").groupBy(*_SECTION, "term").agg(F.count("*").alias("n"))
 
 
 def noticed(terms: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
@@ -64,8 +105,9 @@ def noticed(terms: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshol
     spark = terms.sparkSession
     known = sorted({t for _, text in notices for t in _terms(text)})
     # The notices' own vocabulary bounds what is collected here and what is broadcast below.
-    n_sections = terms.select("path", "version", "section").distinct().count()
-    seen = dict(terms.where(F.col("term").isin(known)).groupBy("term").count().collect())
+    counted = terms.where("lines <= 1")
+    n_sections = counted.select(*_SECTION).distinct().count()
+    seen = dict(counted.join(F.broadcast(spark.createDataFrame([(t,) for t in known], "term string")), "term").groupBy("term").count().collect())
     weight = {t: 1 + math.log((1 + n_sections) / (1 + seen.get(t, 0))) for t in known}
     vectors = []
     for number, (licence, text) in enumerate(notices):
@@ -78,12 +120,12 @@ def noticed(terms: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshol
     weighed = terms.join(weights, "term", "left").withColumn("value", F.col("n") * F.coalesce("weight", F.lit(max(weight.values()))))
     # Every section row carries its length to the products, so one grouping gives both.
     rest = F.struct(F.lit(-1).alias("notice"), F.lit("").alias("licence"), (F.col("value") * F.col("value")).alias("sum"))
-    sizes = weighed.select("path", "version", "section", rest.alias("x")).select("path", "version", "section", "x.*")
-    products = weighed.join(notice_terms, "term").select("path", "version", "section", "notice", "licence", (F.col("value") * F.col("part")).alias("sum"))
-    sums = sizes.unionByName(products).groupBy("path", "version", "section", "notice", "licence").agg(F.sum("sum").alias("sum"))
+    sizes = weighed.select(*_SECTION, rest.alias("x")).select(*_SECTION, "x.*")
+    products = weighed.join(notice_terms, "term").select(*_SECTION, "notice", "licence", (F.col("value") * F.col("part")).alias("sum"))
+    sums = sizes.unionByName(products).groupBy(*_SECTION, "notice", "licence").agg(F.sum("sum").alias("sum"))
     size = F.sqrt(F.max(F.when(F.col("notice") == -1, F.col("sum"))))
     best = F.max(F.when(F.col("notice") >= 0, F.struct("sum", (-F.col("notice")).alias("order"), "licence")))
-    per_section = sums.groupBy("path", "version", "section").agg(best.alias("best"), size.alias("size"))
+    per_section = sums.groupBy(*_SECTION).agg(best.alias("best"), size.alias("size"))
     matched = per_section.select("path", (F.col("best.sum") / F.col("size")).alias("similarity"), "best.licence").where(F.col("similarity") >= threshold)
     return matched.groupBy("path").agg(F.max(F.struct("similarity", "licence")).alias("top")).select("path", "top.licence", "top.similarity")
 
@@ -91,7 +133,9 @@ def noticed(terms: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshol
 def file_licences(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
     """(path, licence, similarity, origin, licence_dir) of every file; `origin` is own, inherited or none."""
     rows = files.where("path IS NOT NULL").select(F.col("path").cast("string"), F.col("text").cast("string"))
-    own = stored(noticed(stored(section_terms(rows), "licence-terms"), notices, threshold), "own-licences")
+    terms = stored(section_terms(rows), "licence-terms")
+    matches = noticed(terms, notices, threshold).unionByName(noticed(terms.where("lines = 0"), licence_texts(), TEXT_THRESHOLD))
+    own = stored(matches.groupBy("path").agg(F.max(F.struct("similarity", "licence")).alias("top")).select("path", "top.licence", "top.similarity"), "own-licences")
     directory = F.regexp_replace("path", "/?[^/]*$", "")
     paths = stored(rows.select("path").distinct().join(own, "path", "left").withColumn("dir", directory), "file-paths")
 
