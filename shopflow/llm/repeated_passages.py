@@ -14,7 +14,9 @@ again, by the identifiers of the single windows.
 
 A task first settles the runs that repeat among those at hand, so a bucket
 receives one run from each such set at most for each content, however often a
-passage occurs.
+passage occurs. If a set has several contents for a bucket, the bucket needs only
+two of them to know that it must be split; the others go to the split directly.
+So a q-gram that very many documents share never fills a task with its bucket.
 
 Edge cases: null and empty texts have no bytes and lose none; rows that repeat
 with the same id are one document given twice and get the same result; a row
@@ -126,13 +128,16 @@ class Claims:
         return own, (own.doc != own.doc[first]) | (own.start != own.start[first]), np.repeat(several, np.diff(np.append(heads, len(own))))
 
 
-_PACKED = "part int, settled boolean, claims binary"
+#: What is known of packed claims: nothing yet, that they repeat earlier ones, or that their bucket holds several contents.
+UNKNOWN, REPEATS, MIXED = range(3)
+_PACKED = "part int, known int, claims binary"
 
 
-def dealt(claims: Claims, n_parts: int) -> pa.RecordBatch:
+def dealt(claims: Claims, n_parts: int, splits: bool) -> pa.RecordBatch:
     """A batch's claims by part of the bucket range, after settling those that repeat within the batch.
 
-    Those are merged into spans, which only need to reach their document.
+    Those are merged into spans, which only need to reach their document. If mixed
+    buckets will be split (`splits`), so do all claims but two of a mixed bucket.
     """
     own, again, _ = claims.compared()
     known = own[again]
@@ -144,14 +149,22 @@ def dealt(claims: Claims, n_parts: int) -> pa.RecordBatch:
         spans.count[:] = known.start[last] + known.count[last] - spans.start
     spans.bucket[:], spans.content[:] = 0, 0
     own = own[~again]
-    part, home = own.bucket // np.uint64(-(-(1 << _BITS) // n_parts)), spans.doc % n_parts
-    order = np.argsort(home, kind="stable")
+    inner = np.zeros(len(own), dtype=bool)
+    if splits:
+        inner[1:-1] = (own.bucket[1:-1] == own.bucket[:-2]) & (own.bucket[1:-1] == own.bucket[2:])
+    mixed, own = own[inner], own[~inner]
+    mixed.bucket[:], mixed.content[:] = 0, 0
+    groups = [(UNKNOWN, own.bucket // np.uint64(-(-(1 << _BITS) // n_parts)), own)]
+    for known, what in ((REPEATS, spans), (MIXED, mixed)):
+        home = what.doc % n_parts
+        order = np.argsort(home, kind="stable")
+        groups.append((known, home[order], what[order]))
     rows = []
-    for settled, where, what in ((False, part, own), (True, home[order], spans[order])):
+    for known, where, what in groups:
         edges = np.flatnonzero(np.append(True, where[1:] != where[:-1])) if len(what) else np.zeros(0, int)
-        rows += [(int(where[a]), settled, what[a:b].packed()) for a, b in zip(edges, [*edges[1:], len(what)])]
-    return pa.RecordBatch.from_pylist([dict(zip(("part", "settled", "claims"), r)) for r in rows],
-                                      pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("claims", pa.binary())]))
+        rows += [(int(where[a]), known, what[a:b].packed()) for a, b in zip(edges, [*edges[1:], len(what)])]
+    return pa.RecordBatch.from_pylist([dict(zip(("part", "known", "claims"), r)) for r in rows],
+                                      pa.schema([("part", pa.int32()), ("known", pa.int32()), ("claims", pa.binary())]))
 
 
 def run_claims(texts: DataFrame, length: int, gram: int, n_parts: int) -> DataFrame:
@@ -164,9 +177,9 @@ def run_claims(texts: DataFrame, length: int, gram: int, n_parts: int) -> DataFr
             found.append(Claims(bucket >> _SHIFT, content >> _SHIFT, rows.column("doc").to_numpy(zero_copy_only=False)[text],
                                 starts - offsets[text], counts))
             if sum(map(len, found)) >= CLAIMS_AT_ONCE:
-                yield dealt(Claims.joined(found), n_parts)
+                yield dealt(Claims.joined(found), n_parts, splits=True)
                 found = []
-        yield dealt(Claims.joined(found), n_parts)
+        yield dealt(Claims.joined(found), n_parts, splits=True)
 
     return texts.mapInArrow(claim, _PACKED)
 
@@ -185,9 +198,9 @@ def window_claims(packed: DataFrame, length: int, n_parts: int) -> DataFrame:
                 found.append(Claims(own >> _SHIFT, own & np.uint64((1 << int(_SHIFT)) - 1), np.full(len(starts), doc.as_py()), starts,
                                     np.ones(len(starts))))
                 if len(found) % 100 == 0 and sum(map(len, found)) >= CLAIMS_AT_ONCE:
-                    yield dealt(Claims.joined(found), n_parts)
+                    yield dealt(Claims.joined(found), n_parts, splits=False)
                     found = []
-        yield dealt(Claims.joined(found), n_parts)
+        yield dealt(Claims.joined(found), n_parts, splits=False)
 
     return packed.mapInArrow(claim, _PACKED)
 
@@ -195,12 +208,13 @@ def window_claims(packed: DataFrame, length: int, n_parts: int) -> DataFrame:
 def compared(claims: DataFrame) -> DataFrame:
     """Claims that repeat earlier ones (`again`), and first ones whose bucket also holds other contents."""
     def compare(part: pa.Table) -> pa.Table:
-        settled, packed = part.column("settled").to_pylist(), part.column("claims").to_pylist()
-        spans = Claims.unpacked(c for c, known in zip(packed, settled) if known)
-        own, again, mixed = Claims.unpacked(c for c, known in zip(packed, settled) if not known).compared()
+        packed = list(zip(part.column("known").to_pylist(), part.column("claims").to_pylist()))
+        unknown, spans, open_ones = (Claims.unpacked(c for known, c in packed if known == kind) for kind in (UNKNOWN, REPEATS, MIXED))
+        own, again, mixed = unknown.compared()
         own, again = own[again | mixed], again[again | mixed]
-        columns = [np.concatenate([getattr(spans, c), getattr(own, c)]) for c in ("doc", "start", "count")]
-        return pa.table([*columns, np.concatenate([np.ones(len(spans), dtype=bool), again])], ["doc", "start", "count", "again"])
+        columns = [np.concatenate([getattr(claims, c) for claims in (spans, open_ones, own)]) for c in ("doc", "start", "count")]
+        again = np.concatenate([np.ones(len(spans), dtype=bool), np.zeros(len(open_ones), dtype=bool), again])
+        return pa.table([*columns, again], ["doc", "start", "count", "again"])
 
     return claims.groupBy("part").applyInArrow(compare, "doc long, start int, count int, again boolean")
 

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from shopflow.llm import repeated_passages
-from shopflow.llm.repeated_passages import without_repeats
+from shopflow.llm.repeated_passages import UNKNOWN, Claims, dealt, without_repeats
 
 
 def plain_result(docs, length=100):
@@ -48,6 +48,23 @@ def test_result_matches_a_plain_search(spark, monkeypatch):
     assert sum(1 for r in expected.values() if 0 < r[1] < r[0]) > 30
 
 
+def test_a_line_shared_by_all_documents_does_not_fill_its_bucket(spark, monkeypatch):
+    n = 1000
+    claims = Claims(np.full(n, 7), np.arange(n), np.arange(n), np.zeros(n), np.ones(n))
+    rows = dealt(claims, 10, splits=True).to_pylist()
+    assert len(Claims.unpacked(r["claims"] for r in rows if r["known"] == UNKNOWN)) == 2
+    assert sorted(Claims.unpacked(r["claims"] for r in rows).doc) == list(range(n))
+
+    monkeypatch.setattr(repeated_passages, "CLAIMS_AT_ONCE", 200)
+    monkeypatch.setattr(repeated_passages, "HASHED_BYTES", 2000)
+    rng = random.Random(8)
+    noise = lambda k: "".join(rng.choices("abcdefgh ", k=k))
+    line, around = noise(70), [noise(60) for _ in range(12)]
+    docs = [(i, noise(50) + rng.choice(around) + line + rng.choice(around) + noise(50)) for i in range(300)]
+    got = without_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == plain_result(docs)
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     text = "".join(random.Random(6).choices("abcdefgh ", k=500))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
