@@ -4,9 +4,10 @@ A streaming parser turns a page into lines, one for each block of text, with the
 number of tags met inside. The text-to-tag ratio of neighbouring lines is
 smoothed with a Gaussian; lines at or above the ratios' standard deviation form
 the content clusters. Real articles also hold headings and very short
-paragraphs, so the result is the innermost container that holds nearly all
-clustered text, with all its lines. A container is an article, or a division
-with several lines. Elements that are never part of an article
+paragraphs, so the result is a whole container with all its lines: the article
+around the innermost container that holds nearly all clustered text or, on pages
+without one, the innermost container that holds all of it. A container is an
+article, or a division with several lines. Elements that are never part of an article
 (menus, forms, scripts, adverts, comments and the like) are left out while parsing.
 
 Edge cases: a null or empty page, or one without text, gives an empty text; text
@@ -62,6 +63,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.held: Counter[int] = Counter()  # lines of each container; an article's count twice
+        self.articles: set[int] = set()
         self._open: list[tuple[str, int, bool]] = []  # tag, number, left out
         self._path: tuple[int, ...] = ()
         self._parts: list[str] = []
@@ -112,6 +114,8 @@ class _Lines(HTMLParser):
             out = bool(self._open and self._open[-1][2]) or self._is_left_out(tag, attrs)
             self._number += 1
             self._open.append((tag, self._number, out))
+            if tag in ARTICLES:
+                self.articles.add(self._number)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -148,7 +152,10 @@ def main_text(html: str | None) -> str:
             held[number] += len(lines[at][0])
     total = sum(len(lines[at][0]) for at in content)
     # Elements are numbered as they open, so of those that hold enough the last is the innermost.
-    region = max((number for number, size in held.items() if size >= SHARE * total and parser.held[number] > 1), default=0)
+    innermost = lambda share: max((number for number, size in held.items() if size >= share * total and parser.held[number] > 1), default=0)
+    core = innermost(SHARE)
+    around = next((path for _, _, path in lines if core in path), ())
+    region = max((number for number in around if number <= core and number in parser.articles), default=innermost(1))
     return "\n\n".join(text for text, _, path in lines if not region or region in path)
 
 

@@ -19,6 +19,20 @@ def test_article_without_its_surroundings():
         "Last paragraph, again with quite a number of words in it. Next line."]
 
 
+def test_articles_with_nested_parts_are_whole():
+    # Made-up articles.
+    long = [f"Paragraph {i} with enough words to be taken for real prose by anyone who reads it." for i in range(40)]
+    body = "".join(f"<p>{p}</p>" for p in long)
+    rows = "".join(f"<tr><td>{p}</td></tr>" for p in long)
+    other = "<div><p>Read on: a line about other things.</p></div>"
+    for inner in (f"<div>{body}</div>", f"<section>{body}</section>", f"<table>{rows}</table>"):
+        whole = f"<h1>The headline</h1><p>The lead, a sentence of some length.</p>{inner}<p>The end.</p>"
+        expected = ["The headline", "The lead, a sentence of some length.", *long, "The end."]
+        for page in (f"<body>{other}<article>{whole}</article></body>", f"<body>{other}<main><div>{whole}</div></main></body>",
+                     f"<body><nav>Menu</nav><div>{whole}</div></body>"):
+            assert main_text(page).split("\n\n") == expected
+
+
 def test_odd_pages():
     assert [main_text(page) for page in (None, "", "<p>", "  plain &lt;text ", "<div>a<b>b</div>c", "<!-- x -->", "<script>")] == [
         "", "", "", "plain <text", "ab\n\nc", "", ""]
