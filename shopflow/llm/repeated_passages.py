@@ -3,8 +3,7 @@
 A byte is removed if it lies in a string of `length` bytes that also starts
 earlier: in a document with a smaller id, or earlier in the same one.
 
-The order of suffixes is refined bucket by bucket, as in bucket-pointer
-refinement, but only where it matters. Every string of `length` bytes ("window")
+Strings are compared by their hashes, without sorting suffixes. Every string of `length` bytes ("window")
 belongs to the bucket of one q-gram inside it, the one with the smallest hash, so
 equal windows always meet in the same bucket. Neighbouring windows share their
 q-gram and travel as one run. Buckets with a single run are final at once. In the
