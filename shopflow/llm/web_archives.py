@@ -50,12 +50,13 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", uri: str =
     """Write a record for every row; payloads shorter than `min_revisit_bytes` are all stored."""
     rows = pages.select(F.col(key).cast("long").alias("id"), F.regexp_replace(uri, r"\s", "%20").alias("uri"),
                         F.coalesce(F.col(payload).cast("string"), F.lit("")).alias("payload"))
-    digests = rows.select("id", base32_sha1(F.col("payload")).alias("digest"), F.octet_length("payload").alias("size"))
+    rows = rows.withColumn("digest", base32_sha1(F.col("payload")))
+    digests = rows.select("id", "digest", F.octet_length("payload").alias("size"))
     # Both tables are stored, so that Spark can split a payload which a large part of all pages share.
     digests = stored(digests.where(f"size >= {int(min_revisit_bytes)}"), "payload-digests")
     shared = stored(digests.groupBy("digest").agg(F.max("id").alias("response"), F.count("*").alias("n"))
                     .where("n > 1").drop("n"), "shared-payloads")
-    revisits = stored(digests.join(shared, "digest").where("id != response").select("id", "response").distinct(), "revisits")
+    revisits = stored(digests.join(shared, "digest").where("id != response").select("id", "digest", "response").distinct(), "revisits")
 
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
     again = F.col("response").isNotNull()
@@ -68,11 +69,11 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", uri: str =
         F.coalesce(line("WARC-Target-URI", F.col("uri")), F.lit("")),
         F.when(again, F.concat(line("WARC-Profile", F.lit(REVISIT_PROFILE)),
                                F.lit("WARC-Refers-To: <urn:page:"), F.col("response").cast("string"), F.lit(">\r\n"))).otherwise(""),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32_sha1(F.col("payload")), F.lit("\r\n")),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\n")),
         F.lit("Content-Type: application/http;msgtype=response\r\n"))
     body = F.concat(http, F.when(again, "").otherwise(F.col("payload")))
     record = F.concat(header, line("Content-Length", F.octet_length(body)), F.lit("\r\n"), body)
-    (rows.join(revisits, "id", "left").select(record.alias("value"))
+    (rows.join(revisits, ["id", "digest"], "left").select(record.alias("value"))
      .write.option("lineSep", END).option("compression", "gzip").text(path))
 
 

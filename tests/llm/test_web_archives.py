@@ -39,6 +39,13 @@ def test_large_payloads_come_in_chunks_with_running_digests(spark, scratch):
     assert sum(gzip.open(f).read().count(b"WARC-Record-ID:") for f in files) == len(PAGES)
 
 
+def test_an_id_with_two_payloads_keeps_both(spark, scratch):
+    pages = [(1, "x", "shared"), (1, "x", "its own"), (2, "y", "shared")]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/out")
+    got = sorted((r.record_id, r.record_type, bytes(r.payload)) for r in read_archives(spark, f"{scratch}/out").collect())
+    assert got == [("<urn:page:1>", "response", b"its own"), ("<urn:page:1>", "revisit", b""), ("<urn:page:2>", "response", b"shared")]
+
+
 def test_other_records_are_passed_over_and_broken_ones_reported():
     info = b"WARC/1.1\r\nWARC-Type: warcinfo\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     assert list(record_chunks(pa.PythonFile(io.BytesIO(info * 3), mode="r"))) == []
