@@ -44,9 +44,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
-_SPELLED_EMAIL = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9._%+-]{1,64}\x20?[\[(]?(?:\x20at\x20|@)[\])]?\x20?[A-Za-z0-9-]{1,63}"
-                            r"(?:\x20?[\[(]?(?:\x20dot\x20)[\])]?\x20?[A-Za-z0-9-]{2,63})+")
-_SPELLED_DOT = re.compile(r"[\[( ]dot[\]) ]")
+#: "at" and a domain, of which at least one part is written unlike a plain address. Plain dots count before a part with letters.
+_SPELLED_DOMAIN = re.compile(r"(?:\x20{1,2}(?:at|AT)\x20|[\[({]\x20?(?:at|AT|@)\x20?[\])}]|@)\x20?[A-Za-z0-9-]{1,63}"
+                             r"(?:(?:\x20{1,2}(?:dot|DOT)\x20{1,2}|\x20?[\[({]\x20?(?:dot|DOT|\.)\x20?[\])}]\x20?)[A-Za-z0-9-]{2,63}"
+                             r"|\.(?=[0-9.-]{0,64}[A-Za-z])[A-Za-z0-9-]{2,63})+")
+#: What tells a disguised address from prose such as "look at example.com".
+_DISGUISED = re.compile(r"[@\[({]|\x20(?:dot|DOT)\x20")
 
 #: Words that announce each kind, and words that announce other numbers or names.
 CONTEXT = {
@@ -106,6 +109,18 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _spelled_emails(text: str) -> Iterator[tuple[int, int]]:
+    done = 0
+    for domain in _SPELLED_DOMAIN.finditer(text):
+        end = domain.start() - (text[max(done, domain.start() - 1):domain.start()] == " ")
+        start = end
+        while start > max(done, end - 64) and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < end:
+            done = domain.end()
+            yield start, done
+
+
 def further_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Candidates of the wider patterns that don't touch a base span."""
     found = []
@@ -113,8 +128,7 @@ def further_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int
         found += [(m.start(), 2, m.end()) for m in _CARD.finditer(text, stretch.start(), stretch.end())
                   if 13 <= len(_digits(m[0])) <= 19]
         found += [(m.start(), 3, m.end()) for m in _LOCAL_PHONE.finditer(text, max(0, stretch.start() - 1), stretch.end())]
-    if " dot " in text or "dot]" in text or "dot)" in text:
-        found += [(m.start(), 0, m.end()) for m in _SPELLED_EMAIL.finditer(text)]
+    found += [(start, 0, end) for start, end in _spelled_emails(text)]
     taken, kept = sorted(base), []
     for span in sorted(found):
         if all(end <= span[0] or start >= span[2] for start, _, end in taken if start < span[2] + 1):
@@ -125,10 +139,13 @@ def further_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int
 def votes(text: str, start: int, kind: int, end: int) -> tuple[int, int, int, int]:
     """The four labelers' votes on a candidate: 1 for, -1 against, 0 abstains."""
     name, own = KINDS[kind], text[start:end]
-    digits = _digits(own)
+    digits, prose = _digits(own), False
     if name == "email":
         last = re.split(r"[^A-Za-z0-9]+", own.rstrip(")] "))[-1].lower()
         form, listed = (1 if "@" in own else 0), (1 if last in TOP_LEVEL_DOMAINS else 0)
+        prose = not _DISGUISED.search(own)
+        if prose:
+            form, listed = -1, listed or -1
     elif name == "card":
         form, listed = (1 if passes_checksum(digits) else -1), (1 if digits.startswith(CARD_ISSUERS) else -1)
     elif name == "phone":
@@ -138,7 +155,8 @@ def votes(text: str, start: int, kind: int, end: int) -> tuple[int, int, int, in
     before = [w.lower() for w in _WORD.findall(text, max(0, start - 30), start)][-3:]
     context = 1 if any(w in CONTEXT[name] for w in before) else -1 if any(w in OTHER_CONTEXT for w in before) else 0
     inside = any(c.isalnum() or c in "_=/\"" for c in text[max(0, start - 1):start] + text[end:end + 1])
-    return form, listed, context, -1 if inside else 1
+    # Prose stands alone just as an address does.
+    return form, listed, context, -1 if inside else 0 if prose else 1
 
 
 def cell(text: str, span: tuple[int, int, int]) -> int:

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from shopflow.llm.personal_data import KINDS, accepted_cells, base_spans, document_personal_data, redacted, votes
+from shopflow.llm.personal_data import KINDS, accepted_cells, base_spans, document_personal_data, further_spans, redacted, votes
 
 # Made-up addresses and numbers; the card numbers are public test numbers.
 TEXTS = [
@@ -60,6 +60,21 @@ def test_classifier_accepts_announced_numbers_and_rejects_others():
     assert good in accepted and strict in accepted and bad not in accepted
 
 
+# Made-up addresses.
+SPELLED = ["john at example dot com", "john [at] example [dot] com", "john(at)example(dot)com", "john [at] example.com", "john at example.com",
+           "john (at) mail.example dot com", "JOHN AT EXAMPLE DOT COM", "john@example dot com", "john {at} example {dot} com", "john [ at ] 163.com"]
+
+
+def test_spelled_out_addresses(spark):
+    for own in SPELLED:
+        assert further_spans(f"Please mail {own}. Thanks", []) == [(12, 0, 12 + len(own))]
+    for prose in ("We met at noon. Then we left at 10.30 or at 5.", "at example.com", "a dot at the end"):
+        assert further_spans(prose, []) == []
+    texts = [f"Please mail {own}. Thanks" for own in SPELLED] + ["write to jo@example.com"] * 20 + ["Look at home.Then go"] * 5
+    got = [r.text for r in redacted(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert got == ["Please mail <email>. Thanks"] * len(SPELLED) + ["write to <email>"] * 20 + ["Look at home.Then go"] * 5
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(TEXTS)], "doc_id long, text string, found int")
     got = {r.doc_id: r for r in redacted(docs).collect()}
