@@ -39,10 +39,10 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             row = stop
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, is_space: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word; a word never crosses from one text into the next."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~is_space[data]
     border = np.zeros(len(data) + 1, dtype=bool)
     border[offsets] = True
     starts = np.flatnonzero(inside[1:] & (border | ~inside[:-1]))
