@@ -37,8 +37,8 @@ MIN_COUNT = 30
 TOP = 2000
 COVERED_PERCENT = 80  # of a phrase's occurrences within a longer phrase, to drop it
 
-BLOCK_BYTES = 8 << 20  # of text in one automaton
-RANGE_BYTES = 16 << 20  # of text that a range of prefixes stands for, on average
+BLOCK_BYTES = 2 << 20  # of text in one automaton
+RANGE_BYTES = 8 << 20  # of text that a range of prefixes stands for, on average
 MAX_RANGES = 50_000
 SAMPLES = 20  # sequences for each range, to find the cuts
 
@@ -76,14 +76,17 @@ def sequences(data: np.ndarray, offsets: np.ndarray, longest: int = LONGEST) ->
 
 def summed(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct rows of numbers in order, the sum of their counts, and the place of each given row among them."""
-    place = np.zeros(len(rows), dtype=np.int64)
+    key, size = np.zeros(len(rows), dtype=np.int64), 1
     for column in rows.T:
-        _, place = np.unique(place * (int(column.max(initial=0)) + 1) + column, return_inverse=True)
-    out = np.empty((int(place.max(initial=-1)) + 1, rows.shape[1]), dtype=np.int64)
+        width = int(column.max(initial=0)) + 1
+        if size * width >= 2 ** 63:
+            distinct, key = np.unique(key, return_inverse=True)
+            size = len(distinct)
+        key, size = key * width + column, size * width
+    distinct, place = np.unique(key, return_inverse=True)
+    out = np.empty((len(distinct), rows.shape[1]), dtype=rows.dtype)
     out[place] = rows
-    total = np.zeros(len(out), dtype=np.int64)
-    np.add.at(total, place, counts)
-    return out, total, place
+    return out, np.bincount(place, counts, len(out)).astype(np.int64), place
 
 
 def to_bytes(arrays: list[np.ndarray]) -> bytes:
@@ -103,9 +106,8 @@ def from_bytes(data: bytes, n: int) -> list[np.ndarray]:
 
 def packed(symbols: pa.Array, rows: np.ndarray, counts: np.ndarray) -> bytes:
     """The automaton that accepts the sorted `rows` with their `counts`; its numbers are places in `symbols`."""
-    used, own = np.unique(rows, return_inverse=True)
-    own = own.reshape(rows.shape)
-    texts = symbols.take(pa.array(used))
+    used = np.unique(rows)
+    texts, own = symbols.take(pa.array(used)), np.searchsorted(used, rows)
     new, states = np.zeros(len(own), dtype=bool), []
     new[:1] = True
     for column in own.T[:-1]:
@@ -113,7 +115,8 @@ def packed(symbols: pa.Array, rows: np.ndarray, counts: np.ndarray) -> bytes:
         first = np.flatnonzero(new)
         states += [column[first], np.diff(np.append(first, len(own)))]  # label, and the sequences that pass through the state
     ends, end = np.unique(own[:, -1] * (int(counts.max()) + 1) + counts, return_inverse=True)
-    return to_bytes([pc.binary_length(texts).to_numpy(), np.frombuffer(b"".join(texts.to_pylist()), np.uint8), *states,
+    lengths = pc.binary_length(texts).to_numpy()
+    return to_bytes([lengths, np.frombuffer(texts.buffers()[2] or b"", np.uint8, int(lengths.sum())), *states,
                      end, ends // (int(counts.max()) + 1), ends % (int(counts.max()) + 1)])
 
 
@@ -123,7 +126,7 @@ def unpacked(data: bytes, depth: int) -> tuple[pa.Array, np.ndarray, np.ndarray]
     bounds = np.append(0, np.cumsum(lengths, dtype=np.int64))
     symbols = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
     columns = [np.repeat(label, through) for label, through in zip(states[::2], states[1::2])]
-    return symbols, np.stack([*columns, labels[end]], axis=1).astype(np.int64), counts[end].astype(np.int64)
+    return symbols, np.stack([*columns, labels[end]], axis=1, dtype=np.int32, casting="unsafe"), counts[end].astype(np.int64)
 
 
 def cuts(texts: DataFrame, ranges: int, size: int, n_texts: int, longest: int) -> list[tuple[bytes, ...]]:
@@ -165,7 +168,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longe
             after = np.append(word, np.full(longest, none))
             columns = [spoken[owner], word, *(np.where(more >= k, after[k:k + len(word)], none) for k in range(1, longest))]
             # The cuts are sorted among the sequences, as sequences that never occur.
-            lines, counts, place = summed(np.append(np.stack(columns, axis=1), border.reshape(-1, depth), axis=0),
+            lines, counts, place = summed(np.append(np.stack(columns, axis=1, dtype=np.int32, casting="unsafe"), border.reshape(-1, depth).astype(np.int32), axis=0),
                                           np.append(np.ones(len(word), dtype=np.int64), np.zeros(len(cut_at), dtype=np.int64)))
             starts = np.concatenate([[0], place[len(word):], [len(lines)]])
             for k, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
@@ -176,7 +179,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longe
     def unite(group: pa.Table) -> pa.Table:
         parts = [unpacked(data.as_py(), depth) for data in group["automaton"]]
         symbols, places = ranked(*(symbols for symbols, _, _ in parts))
-        lines, counts, _ = summed(np.concatenate([place[rows] for place, (_, rows, _) in zip(places, parts)]),
+        lines, counts, _ = summed(np.concatenate([place.astype(np.int32)[rows] for place, (_, rows, _) in zip(places, parts)]),
                                   np.concatenate([counts for _, _, counts in parts]))
         new, out = np.zeros(len(lines), dtype=bool), []
         new[0] = True
