@@ -7,8 +7,8 @@ the content clusters. Real articles also hold headings and very short
 paragraphs, so the result is a whole container with all its lines: the article
 around the innermost container that holds nearly all clustered text or, on pages
 without one, the innermost container that holds all of it. A container is an
-article, or a division with several lines. Elements that are never part of an article
-(menus, forms, scripts, adverts, comments and the like) are left out while parsing.
+article, or a division with several lines. Menus, forms, adverts, comments and the like
+are left out first, unless the page's text lies inside them (`_Page.main_elements`).
 
 Edge cases: a null or empty page, or one without text, gives an empty text; text
 without any markup is one line; repeated rows are extracted each; other columns
@@ -18,7 +18,6 @@ are not used.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -35,14 +34,17 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
                    "title tr ul".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose contents are never main text. A header counts unless it belongs to an article.
-LEFT_OUT = frozenset("aside button canvas dialog footer form head iframe input menu nav noscript object script select style svg "
-                     "template textarea".split())
+#: Elements whose contents are never text of the page.
+NO_TEXT = frozenset("button canvas head iframe input noscript object script select style svg template textarea".split())
+#: Elements around the main text. A header counts unless it belongs to an article.
+SURROUNDINGS = frozenset("aside dialog footer form header menu nav".split())
 #: Words in an element's class, id or role that mark it as not main text.
 MARKS = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
                   "cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice pagination popup "
                   "promo promoted related reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
                   "toolbar widget".split())
+#: Those that also occur in the names of page-wide wrappers, such as "content-sidebar-wrap".
+LAYOUT_MARKS = frozenset("banner footer masthead menu nav navbar navigation search sidebar toolbar widget".split())
 NEVER_MARKED = frozenset("html body main article".split())
 
 #: Elements that an article may fill; those of the second set also when they hold a single line.
@@ -56,66 +58,98 @@ _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SIGMA) ** 2)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
-class _Lines(HTMLParser):
-    """Collects (text, number of tags, open elements) for each line."""
+_TEXT, _OUT, _WRAPPER, _HIDDEN = range(4)  # what an element's own tag and attributes say about its text
+
+
+class _Page(HTMLParser):
+    """Collects lines as (parts of text with their elements, number of tags, innermost element), and the tree of elements.
+
+    Elements are numbered as they open, from 1; number 0 is the page. An end tag or an
+    implied end looks up where its element lies, so time grows with the page's length only.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.held: Counter[int] = Counter()  # lines of each container; an article's count twice
-        self.articles: set[int] = set()
-        self._open: list[tuple[str, int, bool]] = []  # tag, number, left out
-        self._path: tuple[int, ...] = ()
-        self._parts: list[str] = []
-        self._tags = self._number = 0
+        self.lines: list[tuple[list[tuple[str, int]], int, int]] = []
+        self.tags, self.parents, self.kinds = ["html"], [0], [_TEXT]
+        self._open = [0]
+        self._places: dict[str, list[int]] = {}  # of each tag among the open elements
+        self._block_places: list[int] = [0]  # of all blocks but paragraphs
+        self._articles = 0  # open ones
+        self._parts: list[tuple[str, int]] = []
+        self._tags = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self._parts).split())
-        if text:
-            self.lines.append((text, self._tags, tuple(number for _, number, _ in self._open)))
-            self.held.update(number for tag, number, _ in self._open if tag in CONTAINERS)
-            self.held.update(2 * [number for tag, number, _ in self._open if tag in ARTICLES])
+        if self._parts:
+            self.lines.append((self._parts, self._tags, self._open[-1]))
         self._parts, self._tags = [], 0
 
-    def _close(self, tag: str, within: frozenset[str] = frozenset()) -> None:
-        for at in range(len(self._open) - 1, -1, -1):
-            if self._open[at][0] == tag:
-                del self._open[at:]
-                return
-            if self._open[at][0] in within:
-                return
-
-    def _is_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        inside = {name for name, _, _ in self._open}
-        if tag in LEFT_OUT or tag == "header" and not inside & {"article", "main"}:
-            return True
-        if tag in NEVER_MARKED or tag in _HEADINGS:
-            return False
-        for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if name in ("class", "id", "role"):
-                for word in (value or "").lower().split():
-                    parts = re.split(r"[^a-z]+", word)
-                    if parts[0] not in ("has", "with", "no") and not MARKS.isdisjoint(parts):
-                        return True
-        return False
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """An unknown section is a comment, as in browsers."""
+        return self.parse_bogus_comment(i, report)
+
+    # The whole page is fed at once, so what has no end takes up the rest, as in browsers.
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_starttag(self, i: int) -> int:
+        end = super().parse_starttag(i)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_endtag(self, i: int) -> int:
+        end = super().parse_endtag(i)
+        return end if end >= 0 else len(self.rawdata)
+
+    def _last(self, tag: str) -> int:
+        places = self._places.get(tag)
+        return places[-1] if places else 0
+
+    def _close(self, tag: str, above: int = 0) -> None:
+        """End the last open element with this tag, unless it lies at or below the place `above`."""
+        place = self._last(tag)
+        while place > above and len(self._open) > place:
+            own = self.tags[self._open.pop()]
+            self._places[own].pop()
+            self._articles -= own in ARTICLES
+            if self._block_places[-1] == len(self._open):
+                self._block_places.pop()
+
+    def _kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        if tag in NO_TEXT or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs if tag not in NEVER_MARKED):
+            return _HIDDEN
+        if tag in SURROUNDINGS and not (tag == "header" and self._articles):
+            return _WRAPPER if tag == "form" else _OUT
+        kind = _TEXT
+        if tag not in NEVER_MARKED and tag not in _HEADINGS:
+            for word in " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower().split():
+                parts = re.split(r"[^a-z]+", word)
+                marks = MARKS.intersection(parts) if parts[0] not in ("has", "with", "no") else ()
+                if marks and not LAYOUT_MARKS.issuperset(marks):
+                    return _OUT
+                kind = _WRAPPER if marks else kind
+        return kind
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
-            self._close("p", BLOCKS - {"p"})
+            self._close("p", self._block_places[-1])
             if tag in ("li", "dt", "dd", "tr", "td", "th"):
-                self._close(tag, frozenset(("ul", "ol", "dl", "table")))
+                self._close(tag, max(map(self._last, ("ul", "ol", "dl", "table"))))
         if tag == "br":
-            self._parts.append(" ")
+            self._parts.append((" ", self._open[-1]))
         self._tags += 1
         if tag not in VOID:
-            out = bool(self._open and self._open[-1][2]) or self._is_left_out(tag, attrs)
-            self._number += 1
-            self._open.append((tag, self._number, out))
-            if tag in ARTICLES:
-                self.articles.add(self._number)
+            hidden = self.kinds[self._open[-1]] == _HIDDEN
+            self.kinds.append(_HIDDEN if hidden else self._kind(tag, attrs))
+            self.parents.append(self._open[-1])
+            self._places.setdefault(tag, []).append(len(self._open))
+            if tag in BLOCKS and tag != "p":
+                self._block_places.append(len(self._open))
+            self._articles += tag in ARTICLES
+            self._open.append(len(self.tags))
+            self.tags.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -124,8 +158,38 @@ class _Lines(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][2]):
-            self._parts.append(data)
+        if self.kinds[self._open[-1]] != _HIDDEN:
+            self._parts.append((data, self._open[-1]))
+
+    def within(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
+        """For each element, the sum of the amounts given for it and for all elements inside."""
+        total = [0] * len(self.tags)
+        for number, amount in amounts:
+            total[number] += amount
+        for number in range(len(total) - 1, 0, -1):
+            total[self.parents[number]] += total[number]
+        return total
+
+    def texts(self, kept: list[bool]) -> list[tuple[str, int, int]]:
+        """(text, number of tags, innermost element) of the lines, from the parts in `kept` elements."""
+        found = ((" ".join("".join(part for part, number in parts if kept[number]).split()), tags, inner) for parts, tags, inner in self.lines)
+        return [line for line in found if line[0]]
+
+    def main_elements(self) -> list[bool]:
+        """Whether each element's text can be main text.
+
+        An element around the main text may turn out to hold it: one with a main element
+        inside, or a form or wrapper with over half of the page's clustered text.
+        """
+        lines = self.texts([True] * len(self.tags))
+        content = self.within((lines[at][2], len(lines[at][0])) for at in clustered(lines))
+        mains = self.within((number, 1) for number, tag in enumerate(self.tags) if tag == "main")
+        kept = [True]
+        for number in range(1, len(self.tags)):
+            kind = self.kinds[number]
+            kept.append(kept[self.parents[number]] and (
+                kind == _TEXT or kind != _HIDDEN and mains[number] > 0 or kind == _WRAPPER and 2 * content[number] > content[0]))
+        return kept
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -135,28 +199,34 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return weigh(ratios) / weigh(np.ones(len(ratios)))
 
 
+def clustered(lines: list[tuple[str, int, int]]) -> list[int]:
+    """Places of the lines whose smoothed text-to-tag ratio reaches the ratios' standard deviation."""
+    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines])) if lines else np.zeros(0)
+    return np.flatnonzero(ratios >= ratios.std()).tolist() if lines else []
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page; blocks are parted by an empty line."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    lines = parser.lines
+    page = _Page()
+    page.feed(html or "")
+    page.close()
+    page.end_line()
+    lines = page.texts(page.main_elements())
     if not lines:
         return ""
-    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
-    content = np.flatnonzero(ratios >= ratios.std())
-    held: Counter[int] = Counter()
-    for at in content:
-        for number in lines[at][2]:
-            held[number] += len(lines[at][0])
-    total = sum(len(lines[at][0]) for at in content)
-    # Elements are numbered as they open, so of those that hold enough the last is the innermost.
-    innermost = lambda share: max((number for number, size in held.items() if size >= share * total and parser.held[number] > 1), default=0)
-    core = innermost(SHARE)
-    around = next((path for _, _, path in lines if core in path), ())
-    region = max((number for number in around if number <= core and number in parser.articles), default=innermost(1))
-    return "\n\n".join(text for text, _, path in lines if not region or region in path)
+    content = page.within((lines[at][2], len(lines[at][0])) for at in clustered(lines))
+    held = page.within((inner, 1) for _, _, inner in lines)
+    fits = [number for number, tag in enumerate(page.tags) if number and held[number] > (tag not in ARTICLES) and tag in CONTAINERS | ARTICLES]
+    # Of the elements that hold enough, the last is the innermost.
+    innermost = lambda share: max((number for number in fits if content[number] >= share * content[0]), default=0)
+    region = innermost(SHARE)
+    while region and page.tags[region] not in ARTICLES:
+        region = page.parents[region]
+    region = region or innermost(1)
+    inside = [not region]
+    for number in range(1, len(page.tags)):
+        inside.append(number == region or inside[page.parents[number]])
+    return "\n\n".join(text for text, _, inner in lines if inside[inner])
 
 
 def with_main_text(pages: DataFrame, key: str = "page_id", uri: str = "url", html: str = "html") -> DataFrame:

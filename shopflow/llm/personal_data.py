@@ -22,7 +22,9 @@ count code points; ends are exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +81,8 @@ def _digits(text: str) -> str:
 def valid(kind: str, text: str) -> bool:
     """The strict rule that a match of the kind's pattern must meet."""
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+        parts = [part.lstrip("0") for part in text.split(".")]
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     if kind == "card":
         digits = _digits(text)
         return 12 <= len(digits) <= 19 and passes_checksum(digits)
@@ -129,11 +132,9 @@ def further_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int
                   if 13 <= len(_digits(m[0])) <= 19]
         found += [(m.start(), 3, m.end()) for m in _LOCAL_PHONE.finditer(text, max(0, stretch.start() - 1), stretch.end())]
     found += [(start, 0, end) for start, end in _spelled_emails(text)]
-    taken, kept = sorted(base), []
-    for span in sorted(found):
-        if all(end <= span[0] or start >= span[2] for start, _, end in taken if start < span[2] + 1):
-            kept.append(span)
-    return kept
+    starts = [start for start, _, _ in base]
+    reach = [0, *accumulate((end for _, _, end in base), max)]  # the last end of the first spans
+    return [span for span in sorted(found) if reach[bisect_left(starts, span[2])] <= span[0]]
 
 
 def votes(text: str, start: int, kind: int, end: int) -> tuple[int, int, int, int]:

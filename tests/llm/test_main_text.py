@@ -1,5 +1,7 @@
 import html
+import random
 import re
+import time
 
 from shopflow.llm.main_text import main_text, page_texts, with_main_text
 
@@ -33,6 +35,32 @@ def test_articles_with_nested_parts_are_whole():
             assert main_text(page).split("\n\n") == expected
 
 
+def test_text_inside_wrappers():
+    """Made-up pages whose article lies in an element that looks like something else."""
+    text = [f"Paragraph {i} with enough words to be taken for real prose by anyone." for i in range(9)]
+    body = "".join(f"<p>{p}</p>" for p in text)
+    side = "<div class='sidebar'><p>A line about other things, next to the article.</p></div><ul class='menu'><li>Home<li>News</ul>"
+    comments = "<section class='comments'>" + "<article><p>I have a very long opinion about this article.</p></article>" * 30 + "</section>"
+    for before, after in (("<form action='x'>", "</form>"), ("<div class='content-sidebar-wrap'>", "</div>"), ("<form><div id='nav-wrap'>", "</div></form>"),
+                          ("<div class='cookie-page'><main>", "</main></div>")):
+        for own in (f"<article>{body}</article>", f"<div>{body}</div>"):
+            assert main_text(f"<body>{before}{own}{'' if 'main' in before else side}{after}<footer>Imprint</footer></body>").split("\n\n") == text
+    assert main_text(f"<body><div>{body}</div>{comments}<form><p>Leave a comment of your own here.</p></form></body>").split("\n\n") == text
+
+
+def test_any_markup_is_read_in_time_proportional_to_its_length():
+    bits = ("<![foo[b]]> <![CDATA[x]]> <! <![ <!-- --> <div> </div> <p <b> </i> a word &amp; &#x110000; &#0; <script> </script> <form> <li> </ul> <ul> "
+            "<?x </ =\" ' > <main> </main> <a\thref= <!DOCTYPE ]]> <article> <textarea> <title> <plaintext> <table><td>").split(" ")
+    rng = random.Random(1)
+    for _ in range(5000):
+        main_text("".join(rng.choice(bits) for _ in range(rng.randrange(25))))
+    for part in ["<div>a", "<a ", "<a b=\"", "</a b=\"", "<!--", "<b>", *bits]:
+        start = time.process_time()
+        main_text(part * 30_000)
+        main_text("<p><div>" + part * 15_000 + "<div>x</div></i>" * 15_000)
+        assert time.process_time() - start < 20
+
+
 def test_odd_pages():
     assert [main_text(page) for page in (None, "", "<p>", "  plain &lt;text ", "<div>a<b>b</div>c", "<!-- x -->", "<script>")] == [
         "", "", "", "plain <text", "ab\n\nc", "", ""]

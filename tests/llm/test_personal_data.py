@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 import numpy as np
 
@@ -38,6 +39,16 @@ def test_strict_spans_match_the_plain_patterns(spark, data_dir):
     assert base_spans(TEXTS[-2]) == [(0, 0, 50_005)] and base_spans(TEXTS[-3]) == []
 
 
+def test_long_numbers_and_many_candidates():
+    assert base_spans("0" * 5000 + "1.1.1.01 0.0.0.0") == [(0, 1, 5008), (9 + 5000, 1, 5016)]
+    many = "a@b.co 555-210-9999 jo at example dot com 1234 5678 9012 3456 " * 20_000  # made up
+    start = time.process_time()
+    base = base_spans(many)
+    further = further_spans(many, base)
+    assert len(base) >= 20_000 and len(further) == 60_000 and time.process_time() - start < 20
+    assert further_spans("555-210-9999", [(0, 3, 5), (11, 3, 12)]) == further_spans("555-210-9999", [(0, 3, 1)]) == []
+
+
 def test_report(spark, data_dir, scratch):
     spark.createDataFrame(list(enumerate(TEXTS * 3)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     got = {r.doc_id: r for r in document_personal_data(spark, scratch).collect()}
