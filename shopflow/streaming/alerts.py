@@ -1,75 +1,129 @@
 """Continuous coupon-abuse alerts.
 
-Every event counts, however late it arrives. A micro-batch stores its events
-and finds the (device, block) pairs they touch; a block spans two window lengths
-and holds every window that starts in its first half. It then computes the
-alerts of those blocks anew from all stored events and stores them as the
-blocks' latest version. Work follows the blocks touched, no event's clock can
-close a window for others, and repeating a micro-batch changes nothing.
+Each device's time is cut into blocks that span two window lengths; a block holds every
+window that starts in its first half. A block's events are kept as keyed state. Its
+alerts are stored once: when the broker's clock, the latest time at which any message
+arrived, has passed the block's end by `wait_ms`. An event that comes later still counts:
+it sets another timer, and whatever it changes is stored as a correction, so an
+event's own clock can neither close a window early nor keep one open.
+
+Work follows the events that arrive; no micro-batch reads earlier ones. State
+and output continue from the checkpoint after a restart, without loss or repetition.
 """
 
 from __future__ import annotations
 
-import time
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from shopflow.functions import align_down, utc_date_text
-from shopflow.operators.alerts import SLIDE_MS, WINDOW_MS, check_sizes, coupon_alerts, window_blocks
+from shopflow.operators.alerts import COUPON, SLIDE_MS, WINDOW_MS, check_sizes, kind_flags, window_blocks
 from shopflow.operators.parse import event_table
 from shopflow.sources.topics import message_stream
-from shopflow.streaming.common import FIVE_SECONDS
+from shopflow.streaming.common import FIVE_SECONDS, file_sink
 from shopflow.streaming.quarantine import quarantine_job
 
-EVENT_SCHEMA = ("kafka_partition int, kafka_offset bigint, mid string, uid string, item_id string, event_id string, ts bigint, "
-                "log_date string")
-ALERT_COLUMNS = ["mid", "uids", "item_ids", "events", "window_start", "ts"]
-VERSION_SCHEMA = ("mid string, block bigint, version bigint, uids array<string>, item_ids array<string>, events array<string>, "
-                  "window_start bigint, ts bigint")
-
-
-def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed events of the event topic, as a stream."""
-    msgs = message_stream(spark, source, max_files_per_trigger)
-    return event_table(msgs, unique=False)
+WAIT_MS = 60_000
+ALERT_SCHEMA = "mid string, uids array<string>, item_ids array<string>, events array<string>, window_start bigint, ts bigint"
+OUTPUT_SCHEMA = f"{ALERT_SCHEMA}, closed_at bigint, withdrawn boolean, change string"
+_EVENT_SCHEMA = "kafka_partition int, kafka_offset bigint, ts bigint, uid string, item_id string, is_coupon boolean, suppresses boolean"
+
+
+def alerting_windows(events: Iterable[tuple], block: int, window_ms: int, slide_ms: int, min_accounts: int) -> dict[int, tuple]:
+    """(uids, item_ids, number of coupons) by start, for the alerting windows of a block.
+
+    `events` are rows of the state; copies of a message count once.
+    """
+    events = sorted(set(map(tuple, events)), key=lambda e: e[2])
+    found, uids, items = {}, Counter(), Counter()
+    coupons = suppressing = first = last = 0
+    for start in range(block, block + window_ms, slide_ms):
+        while last < len(events) and events[last][2] < start + window_ms:
+            _, _, _, uid, item, is_coupon, suppresses = events[last]
+            coupons, suppressing, last = coupons + is_coupon, suppressing + suppresses, last + 1
+            uids[uid], items[item] = uids[uid] + is_coupon, items[item] + is_coupon
+        while first < last and events[first][2] < start:
+            _, _, _, uid, item, is_coupon, suppresses = events[first]
+            coupons, suppressing, first = coupons - is_coupon, suppressing - suppresses, first + 1
+            uids[uid], items[item] = uids[uid] - is_coupon, items[item] - is_coupon
+        if coupons >= min_accounts and not suppressing:
+            own = sorted(uid for uid, n in uids.items() if n and uid is not None)
+            if len(own) >= min_accounts:
+                found[start] = own, sorted(item for item, n in items.items() if n and item is not None), coupons
+    return found
+
+
+class BlockAlerts(StatefulProcessor):
+    """Keeps the events of a device's block and gives its alerts when the block's timer expires."""
+
+    def __init__(self, window_ms: int, slide_ms: int, min_accounts: int, wait_ms: int) -> None:
+        self.window_ms, self.slide_ms, self.min_accounts, self.wait_ms = window_ms, slide_ms, min_accounts, wait_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.events = handle.getListState("events", _EVENT_SCHEMA)
+        self.settled = handle.getValueState("settled", "n_events bigint")  # events at the last time the alerts were given
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        new, due = [], set()
+        end = key[1] + 2 * self.window_ms
+        for row in rows:
+            new.append(tuple(row[c.split()[0]] for c in _EVENT_SCHEMA.split(", ")))
+            # An event dated in the future doesn't hold its block open longer than a timely one.
+            due.add(max(row.arrived, min(end, row.arrived + 2 * self.window_ms)) + self.wait_ms)
+        self.events.appendList(new)
+        self.handle.registerTimer(max(*due, timerValues.getCurrentWatermarkInMs() + 1))
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        events = list(self.events.get())
+        before = int(self.settled.get()[0]) if self.settled.exists() else 0
+        if before == len(events):
+            return
+        self.settled.update((len(events),))
+        windows = [alerting_windows(part, key[1], self.window_ms, self.slide_ms, self.min_accounts) for part in (events[:before], events)]
+        closed_at = expiredTimerInfo.getExpiryTimeInMs()
+        for start in sorted(set(windows[0]) | set(windows[1])):
+            old, new = windows[0].get(start), windows[1].get(start)
+            if old != new:
+                uids, items, coupons = new or old
+                yield Row(mid=key[0], uids=uids, item_ids=items, events=[COUPON] * coupons, window_start=start, ts=start + self.window_ms,
+                          closed_at=closed_at, withdrawn=new is None, change="correction" if before else "alert")
 
 
 def coupon_alert_job(spark: SparkSession, source: str, out: str, checkpoint: str,
                      trigger: dict | None = None, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                     min_accounts: int = 3, suppress_kinds: list[str] | None = None,
+                     min_accounts: int = 3, suppress_kinds: list[str] | None = None, wait_ms: int = WAIT_MS,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Event topic -> alert table. Window, slide and account threshold are
-    parameters. Events go to `out`/events, by day, and alerts to `out`/versions."""
+    """Event topic -> alert table at `out`, in folders for alerts and for corrections.
+    Window, slide, account threshold and the wait for late events are parameters."""
     check_sizes(window_ms, slide_ms)
-    events = event_stream(spark, source, max_files_per_trigger)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        columns = [c.split()[0] for c in EVENT_SCHEMA.split(", ")]
-        batch.select(columns).write.mode("append").partitionBy("log_date").parquet(f"{out}/events")
-        touched = batch.select("mid", F.explode(window_blocks(F.col("ts"), window_ms)).alias("block")).distinct()
-        # Only the days that touched blocks reach into are read.
-        ends = F.array(F.col("block"), F.col("block") + 2 * window_ms - 1)
-        days = touched.select(F.explode(F.transform(ends, utc_date_text)).alias("log_date")).distinct()
-        stored = spark.read.schema(EVENT_SCHEMA).parquet(f"{out}/events").join(days, "log_date", "left_semi")
-        inside = (stored.withColumn("block", F.explode(window_blocks(F.col("ts"), window_ms)))
-                  .join(touched, ["mid", "block"], "left_semi").drop("block"))
-        alerts = coupon_alerts(inside, window_ms, slide_ms, min_accounts, suppress_kinds=suppress_kinds)
-        # A block without alerts is stored too: it may have had some.
-        (touched.join(alerts.withColumn("block", align_down(F.col("window_start"), window_ms)), ["mid", "block"], "left")
-         .withColumn("version", F.lit(time.time_ns())).select(*[c.split()[0] for c in VERSION_SCHEMA.split(", ")])
-         .write.mode("append").parquet(f"{out}/versions"))
-
-    return (events.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or FIVE_SECONDS)).start())
+    messages = message_stream(spark, source, max_files_per_trigger).withWatermark("broker_time", "0 seconds")
+    is_coupon, suppresses = kind_flags(COUPON, suppress_kinds)
+    # The timers follow the watermark, but `arrived` carries none, so no event is dropped for being late.
+    events = (event_table(messages, keep=["kafka_partition", "kafka_offset", "broker_time"], unique=False)
+              .select("mid", F.explode(window_blocks(F.col("ts"), window_ms)).alias("block"), "kafka_partition", "kafka_offset", "ts",
+                      F.when(is_coupon, F.col("uid")).alias("uid"), F.when(is_coupon, F.col("item_id")).alias("item_id"),
+                      is_coupon.alias("is_coupon"), suppresses.alias("suppresses"), F.unix_millis("broker_time").alias("arrived")))
+    changes = events.groupBy("mid", "block").transformWithState(
+        BlockAlerts(window_ms, slide_ms, min_accounts, wait_ms), OUTPUT_SCHEMA, "Append", "EventTime")
+    return file_sink(changes, out, checkpoint, trigger or FIVE_SECONDS, partition_by=["change"])
+
+
+def read_changes(spark: SparkSession, out: str) -> DataFrame:
+    """Everything stored by `coupon_alert_job`: each alert once, and later corrections of alerts."""
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(out)
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """The current alerts written by `coupon_alert_job`: those of each block's latest version."""
-    versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{out}/versions")
-    latest = versions.groupBy("mid", "block").agg(F.max("version").alias("version"))
-    return versions.join(latest, ["mid", "block", "version"], "left_semi").where("window_start IS NOT NULL").select(*ALERT_COLUMNS)
+    """The alerts of closed windows, with corrections applied."""
+    latest = Window.partitionBy("mid", "window_start").orderBy(F.desc("closed_at"))
+    columns = [c.split()[0] for c in ALERT_SCHEMA.split(", ")]
+    return (read_changes(spark, out).withColumn("version", F.row_number().over(latest))
+            .where("version = 1 AND NOT withdrawn").select(*columns))
 
 
 def alert_job(spark: SparkSession, source: str, out: str, trigger: dict | None = None,

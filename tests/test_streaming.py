@@ -1,6 +1,7 @@
 """Streaming jobs over small landed files: micro-batch rules, restarts and replays."""
 
 import json
+import random
 
 from shopflow.operators import alerts
 from shopflow.operators.parse import event_table
@@ -97,22 +98,54 @@ def test_converging_takes_late_smaller_launch(spark, scratch):
     assert [(r.ts - T0, r.uid) for r in rows] == [(5_000, "c")]
 
 
-def test_alert_stream_restart_matches_batch(spark, scratch):
+def later_message(spark, second, offset):
+    """An empty message, made up to move the broker's clock on."""
+    return spark.createDataFrame([(offset, 0, "topic_event", None, None, at(second))], TOPIC_MESSAGE)
+
+
+def test_alerts_are_stored_once_and_corrected(spark, scratch):
     src, out, ck = f"{scratch}/in", f"{scratch}/alerts", f"{scratch}/ck"
-    first = [event(10, "u1"), event(20, "u2"), event(30, "u3"), event(100, "u9", "clickItem")]
-    second = [event(1000, "u4"), event(1001, "u5"), event(1002, "u6"), event(1003, "u6")]
-    # A wrong clock, and a click that arrives late and ends some alerts.
-    marker = [{"mid": "end", "eventId": "end", "ts": T0 + 10 * 86_400_000}, {"mid": "end", "eventId": "end", "ts": 1772495999999000000},
-              event(35, "u3", "clickItem")]
-    land(messages(spark, first), src)
-    run_all(alert_jobs.coupon_alert_job(spark, src, out, ck, DRAIN, max_files_per_trigger=1))
-    m2 = messages(spark, second + marker).selectExpr("kafka_offset + 100 AS kafka_offset", "kafka_partition",
-                                                     "topic", "msg_key", "value", "broker_time")
-    land(m2, src)
-    run_all(alert_jobs.coupon_alert_job(spark, src, out, ck, DRAIN, max_files_per_trigger=1))
-    got = sorted(alert_jobs.read_alerts(spark, out).collect())
-    expected = sorted(alerts.coupon_alerts(event_table(spark.read.parquet(src), unique=False)).collect())
-    assert got == expected and 60 <= len(got) < 14 + 60
+
+    def drain(*landed):
+        for df in landed:
+            land(df, src)
+            run_all(alert_jobs.coupon_alert_job(spark, src, out, ck, DRAIN, max_files_per_trigger=1))
+        return {change: sorted(r.window_start - T0 for r in alert_jobs.read_changes(spark, out).where(f"change = '{change}'").collect())
+                for change in ("alert", "correction")}
+
+    def batch():
+        return sorted(alerts.coupon_alerts(event_table(spark.read.parquet(src), unique=False)).collect())
+
+    def msgs(values, seconds, offset):
+        rows = messages(spark, values, broker_seconds=seconds)
+        return rows.withColumn("kafka_offset", rows.kafka_offset + offset).select(rows.columns)
+
+    first = msgs([event(10, "u1"), event(20, "u2"), event(30, "u3")], [11, 21, 31], 0)
+    # Nothing is stored while the windows are open, also after a restart and a replayed copy.
+    assert drain(first, first.limit(1), later_message(spark, 200, 90)) == {"alert": [], "correction": []}
+    stored = drain(later_message(spark, 700, 91))
+    assert len(stored["alert"]) == 56 and not stored["correction"]
+    assert sorted(alert_jobs.read_alerts(spark, out).collect()) == batch()
+    # A wrong clock closes nothing early and is not left open for ever; a late click withdraws alerts, a late coupon adds to them.
+    wrong = [{"mid": "end", "eventId": "coupon", "uid": f"u{i}", "ts": 1772495999999000000} for i in range(3)]
+    again = drain(msgs([event(1000, "u4"), event(1001, "u5")] + wrong, [1001, 1002, 1003, 1004, 1005], 20),
+                  msgs([event(1002, "u6"), event(35, "u3", "clickItem"), event(-200, "u7")], [1100, 1101, 1102], 30), later_message(spark, 9000, 92))
+    assert len(again["alert"]) == len(set(again["alert"])) == 56 + 60 + 60 and again["correction"]
+    assert sorted(alert_jobs.read_alerts(spark, out).collect()) == batch()
+    assert drain(first, later_message(spark, 20_000, 93)) == again
+
+
+def test_alerting_windows_match_the_batch_rule(spark):
+    rng = random.Random(3)
+    values = [event(rng.randrange(0, 600), rng.choice(["u1", "u2", "u3", "u4", None]), rng.choice(["coupon"] * 12 + ["clickItem"]), item=rng.choice([1, 2, None]))
+              for _ in range(60)]
+    rows = event_table(messages(spark, values), unique=False).collect()
+    state = [(r.kafka_partition, r.kafka_offset, r.ts, r.uid, r.item_id, r.event_id == "coupon", r.event_id != "coupon") for r in rows]
+    expected = {r.window_start: (r.uids, r.item_ids, len(r.events)) for r in alerts.coupon_alerts(event_table(messages(spark, values), unique=False)).collect()}
+    found = {}
+    for block in range(T0 - 300_000, T0 + 900_000, 300_000):
+        found |= alert_jobs.alerting_windows(state * 2, block, 300_000, 5_000, 3)
+    assert found == expected
 
 
 def test_running_count_continues_after_restart(spark, scratch):
