@@ -1,7 +1,8 @@
 """Continuous coupon-abuse alerts.
 
 Each device's time is cut into blocks that span two window lengths; a block holds every
-window that starts in its first half. A block's events are kept as keyed state. Its
+window that starts in its first half. A block's events are kept as keyed state, those of
+a bucket of devices together, so that a micro-batch updates few keys. Its
 alerts are stored once: when the broker's clock, the latest time at which any message
 arrived, has passed the block's end by `wait_ms`. An event that comes later still counts:
 it sets another timer, and whatever it changes is stored as a correction, so an
@@ -13,7 +14,7 @@ and output continue from the checkpoint after a restart, without loss or repetit
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -27,26 +28,29 @@ from shopflow.streaming.common import FIVE_SECONDS, file_sink
 from shopflow.streaming.quarantine import quarantine_job
 
 WAIT_MS = 60_000
+BUCKETS = 200
 ALERT_SCHEMA = "mid string, uids array<string>, item_ids array<string>, events array<string>, window_start bigint, ts bigint"
 OUTPUT_SCHEMA = f"{ALERT_SCHEMA}, closed_at bigint, withdrawn boolean, change string"
-_EVENT_SCHEMA = "kafka_partition int, kafka_offset bigint, ts bigint, uid string, item_id string, is_coupon boolean, suppresses boolean"
+_EVENT_SCHEMA = "mid string, kafka_partition int, kafka_offset bigint, ts bigint, uid string, item_id string, is_coupon boolean, suppresses boolean"
 
 
 def alerting_windows(events: Iterable[tuple], block: int, window_ms: int, slide_ms: int, min_accounts: int) -> dict[int, tuple]:
-    """(uids, item_ids, number of coupons) by start, for the alerting windows of a block.
+    """(uids, item_ids, number of coupons) by start, for the alerting windows of a device's block.
 
     `events` are rows of the state; copies of a message count once.
     """
-    events = sorted(set(map(tuple, events)), key=lambda e: e[2])
+    events = sorted(set(events), key=lambda e: e[3])
+    if len({uid for _, _, _, _, uid, *_ in events}) < min_accounts:
+        return {}
     found, uids, items = {}, Counter(), Counter()
     coupons = suppressing = first = last = 0
     for start in range(block, block + window_ms, slide_ms):
-        while last < len(events) and events[last][2] < start + window_ms:
-            _, _, _, uid, item, is_coupon, suppresses = events[last]
+        while last < len(events) and events[last][3] < start + window_ms:
+            _, _, _, _, uid, item, is_coupon, suppresses = events[last]
             coupons, suppressing, last = coupons + is_coupon, suppressing + suppresses, last + 1
             uids[uid], items[item] = uids[uid] + is_coupon, items[item] + is_coupon
-        while first < last and events[first][2] < start:
-            _, _, _, uid, item, is_coupon, suppresses = events[first]
+        while first < last and events[first][3] < start:
+            _, _, _, _, uid, item, is_coupon, suppresses = events[first]
             coupons, suppressing, first = coupons - is_coupon, suppressing - suppresses, first + 1
             uids[uid], items[item] = uids[uid] - is_coupon, items[item] - is_coupon
         if coupons >= min_accounts and not suppressing:
@@ -57,7 +61,7 @@ def alerting_windows(events: Iterable[tuple], block: int, window_ms: int, slide_
 
 
 class BlockAlerts(StatefulProcessor):
-    """Keeps the events of a device's block and gives its alerts when the block's timer expires."""
+    """Keeps the events of a bucket of devices in a block, and gives the alerts when a timer expires."""
 
     def __init__(self, window_ms: int, slide_ms: int, min_accounts: int, wait_ms: int) -> None:
         self.window_ms, self.slide_ms, self.min_accounts, self.wait_ms = window_ms, slide_ms, min_accounts, wait_ms
@@ -79,36 +83,43 @@ class BlockAlerts(StatefulProcessor):
         return iter(())
 
     def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        events = list(self.events.get())
+        events = [tuple(e) for e in self.events.get()]
         before = int(self.settled.get()[0]) if self.settled.exists() else 0
         if before == len(events):
             return
         self.settled.update((len(events),))
-        windows = [alerting_windows(part, key[1], self.window_ms, self.slide_ms, self.min_accounts) for part in (events[:before], events)]
+        touched = {mid for mid, *_ in events[before:]}
+        known, every = defaultdict(list), defaultdict(list)
+        for at, event in enumerate(events):
+            if event[0] in touched:
+                every[event[0]].append(event)
+                if at < before:
+                    known[event[0]].append(event)
         closed_at = expiredTimerInfo.getExpiryTimeInMs()
-        for start in sorted(set(windows[0]) | set(windows[1])):
-            old, new = windows[0].get(start), windows[1].get(start)
-            if old != new:
-                uids, items, coupons = new or old
-                yield Row(mid=key[0], uids=uids, item_ids=items, events=[COUPON] * coupons, window_start=start, ts=start + self.window_ms,
-                          closed_at=closed_at, withdrawn=new is None, change="correction" if before else "alert")
+        for mid in touched:
+            old, new = (alerting_windows(own[mid], key[1], self.window_ms, self.slide_ms, self.min_accounts) for own in (known, every))
+            for start in sorted(start for start in old.keys() | new.keys() if old.get(start) != new.get(start)):
+                uids, items, coupons = new.get(start) or old[start]
+                yield Row(mid=mid, uids=uids, item_ids=items, events=[COUPON] * coupons, window_start=start, ts=start + self.window_ms,
+                          closed_at=closed_at, withdrawn=start not in new, change="correction" if before else "alert")
 
 
 def coupon_alert_job(spark: SparkSession, source: str, out: str, checkpoint: str,
                      trigger: dict | None = None, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                      min_accounts: int = 3, suppress_kinds: list[str] | None = None, wait_ms: int = WAIT_MS,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     buckets: int = BUCKETS, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Event topic -> alert table at `out`, in folders for alerts and for corrections.
-    Window, slide, account threshold and the wait for late events are parameters."""
+    Window, slide, account threshold and the wait for late events are parameters.
+    `buckets` of devices share the work on a block; a checkpoint keeps its number."""
     check_sizes(window_ms, slide_ms)
     messages = message_stream(spark, source, max_files_per_trigger).withWatermark("broker_time", "0 seconds")
     is_coupon, suppresses = kind_flags(COUPON, suppress_kinds)
     # The timers follow the watermark, but `arrived` carries none, so no event is dropped for being late.
     events = (event_table(messages, keep=["kafka_partition", "kafka_offset", "broker_time"], unique=False)
-              .select("mid", F.explode(window_blocks(F.col("ts"), window_ms)).alias("block"), "kafka_partition", "kafka_offset", "ts",
+              .select(F.pmod(F.xxhash64("mid"), F.lit(buckets)).alias("bucket"), F.explode(window_blocks(F.col("ts"), window_ms)).alias("block"), "mid", "kafka_partition", "kafka_offset", "ts",
                       F.when(is_coupon, F.col("uid")).alias("uid"), F.when(is_coupon, F.col("item_id")).alias("item_id"),
                       is_coupon.alias("is_coupon"), suppresses.alias("suppresses"), F.unix_millis("broker_time").alias("arrived")))
-    changes = events.groupBy("mid", "block").transformWithState(
+    changes = events.groupBy("bucket", "block").transformWithState(
         BlockAlerts(window_ms, slide_ms, min_accounts, wait_ms), OUTPUT_SCHEMA, "Append", "EventTime")
     return file_sink(changes, out, checkpoint, trigger or FIVE_SECONDS, partition_by=["change"])
 

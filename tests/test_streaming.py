@@ -140,7 +140,7 @@ def test_alerting_windows_match_the_batch_rule(spark):
     values = [event(rng.randrange(0, 600), rng.choice(["u1", "u2", "u3", "u4", None]), rng.choice(["coupon"] * 12 + ["clickItem"]), item=rng.choice([1, 2, None]))
               for _ in range(60)]
     rows = event_table(messages(spark, values), unique=False).collect()
-    state = [(r.kafka_partition, r.kafka_offset, r.ts, r.uid, r.item_id, r.event_id == "coupon", r.event_id != "coupon") for r in rows]
+    state = [(r.mid, r.kafka_partition, r.kafka_offset, r.ts, r.uid, r.item_id, r.event_id == "coupon", r.event_id != "coupon") for r in rows]
     expected = {r.window_start: (r.uids, r.item_ids, len(r.events)) for r in alerts.coupon_alerts(event_table(messages(spark, values), unique=False)).collect()}
     found = {}
     for block in range(T0 - 300_000, T0 + 900_000, 300_000):
