@@ -15,6 +15,12 @@ launch_specs = st.lists(st.tuples(st.integers(0, 3 * 86_400), st.sampled_from(["
                                   st.sampled_from(["u1", "u2", None])), min_size=1, max_size=25)
 
 
+def from_profile(profile):
+    """Alerts picked from the summaries of all windows."""
+    return profile.where("NOT suppressed AND size(coupon_uids) >= 3").selectExpr(
+        "mid", "coupon_uids AS uids", "coupon_items AS item_ids", "array_repeat('coupon', CAST(n_coupons AS INT)) AS events", "window_start", "window_end AS ts")
+
+
 @SETTINGS
 @given(launch_specs, st.randoms())
 def test_first_launch_ignores_order_and_hours_sum_to_total(spark, specs, rnd):
@@ -56,7 +62,7 @@ burst_specs = st.lists(st.tuples(st.integers(0, 1800), st.sampled_from(["u1", "u
 def test_burst_pruning_keeps_every_alert(spark, specs):
     events = event_table(messages(spark, [event(t, u, k, mid=m) for t, u, k, m in specs]), unique=False)
     pruned = alerts.coupon_alerts(events)
-    unpruned = alerts.alerts_from_profile(alerts.coupon_profile(events))
+    unpruned = from_profile(alerts.coupon_profile(events))
     assert canon(pruned.collect()) == canon(unpruned.collect())
 
 
@@ -66,4 +72,4 @@ def test_burst_across_block_boundary(spark):
     # Windows holding all three start at 25 s to 290 s.
     assert alerts.coupon_alerts(events).count() == 54
     assert canon(alerts.coupon_alerts(events).collect()) == canon(
-        alerts.alerts_from_profile(alerts.coupon_profile(events)).collect())
+        from_profile(alerts.coupon_profile(events)).collect())
