@@ -10,10 +10,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import activity, reports
+from shopflow.operators import activity, periods, reports
 from shopflow.plans.logs import EVENT_TABLE_SQL, LAUNCHES_WITH_BROKER_SQL, STARTUP_TABLE_SQL, event_rows, launch_rows
-from shopflow.session import run_folder
-from shopflow.sinks import dau_table
+from shopflow.session import run_folder, stored
+from shopflow.sinks import dau_table, device_days
 from shopflow.sources.landing import landed_path
 
 DEFAULT_DAY = "2026-03-03"
@@ -218,3 +218,30 @@ SELECT log_date, count(*) FILTER (WHERE stage = 'launched') AS launched,
        count(*) FILTER (WHERE stage = 'clicked') AS clicked, count(*) FILTER (WHERE stage = 'carted') AS carted,
        count(*) FILTER (WHERE stage = 'couponed') AS couponed
 FROM p GROUP BY log_date"""
+
+
+def active_periods_job(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Active devices by day, week and month, or from `first` to `last`, counted from stored daily sets of devices."""
+    table = run_folder(spark, "device_days")
+    device_days.load_days(daily_devices(spark, root), table)
+    sets = device_days.read_days(spark, table)
+    return periods.active_between(sets, first, last) if first or last else periods.active_periods(sets)
+
+
+def approx_returning_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated accounts active on both of any two days, from a stored sketch of each day's accounts."""
+    return periods.returning_users(stored(periods.account_sketches(daily_users(spark, root)), "account_sketches"))
+
+
+# Distinct devices by day, week from Monday and month.
+ACTIVE_PERIODS_SQL = f"""
+SELECT period, strftime(date_trunc(period, CAST(log_date AS DATE)), '%Y-%m-%d') AS period_start, count(DISTINCT mid) AS devices
+FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM ({DAILY_DEVICES_SQL})) GROUP BY ALL"""
+
+# Exact accounts active on both of two days, and on either.
+RETURNING_USERS_SQL = f"""
+WITH d AS ({DAILY_USERS_SQL}), n AS (SELECT log_date, count(*) AS n FROM d GROUP BY log_date)
+SELECT a.log_date AS first_date, b.log_date AS second_date, coalesce(users, 0) AS users, a.n + b.n - coalesce(users, 0) AS either
+FROM n a JOIN n b ON a.log_date < b.log_date
+LEFT JOIN (SELECT x.log_date AS first_date, y.log_date AS second_date, count(*) AS users FROM d x JOIN d y USING (uid) GROUP BY ALL) u
+  ON u.first_date = a.log_date AND u.second_date = b.log_date"""

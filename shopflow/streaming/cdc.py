@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.operators.cdc import ORDER_TABLE, after_columns, first_deliveries, kept_inserts
 from shopflow.schemas import CHANGE_ENTRY
 from shopflow.sources.landing import stream_path
-from shopflow.streaming.common import FIVE_SECONDS, path_exists
+from shopflow.streaming.common import batch_sink, path_exists
 
 COLUMN_PAIRS = ("log_file string, log_pos bigint, row_index int, col_index int, name string, "
                 "value string, is_null boolean")
@@ -57,8 +57,7 @@ def new_entries_job(spark: SparkSession, source: str, out: str, checkpoint: str,
         finally:
             firsts.unpersist()
 
-    return (entries.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or FIVE_SECONDS)).start())
+    return batch_sink(entries, write_batch, seen_dir, checkpoint, trigger)
 
 
 def capture_job(spark: SparkSession, source: str, out: str, checkpoint: str, table: str = ORDER_TABLE,

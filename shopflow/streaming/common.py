@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +26,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def batch_sink(df: DataFrame, write_batch: Callable[[DataFrame, int], None], out: str, checkpoint: str,
+               trigger: dict | None = None, mode: str = "append") -> StreamingQuery:
+    """Start a job that stores each micro-batch under `out` by its batch id, with `write_batch`.
+
+    The ids belong to the checkpoint. Without it they would start again and mix
+    with the stored ones, so output without its checkpoint is refused."""
+    if path_exists(df.sparkSession, out) and not path_exists(df.sparkSession, f"{checkpoint}/metadata"):
+        raise ValueError(f"{out} holds output of another checkpoint than {checkpoint}: use that one, or start with new output")
+    return (df.writeStream.outputMode(mode).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or FIVE_SECONDS)).start())
+
+
 def file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
               fmt: str = "parquet", partition_by: list[str] | None = None,
               mode: str = "append") -> StreamingQuery:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.functions import split_keep_inner
 from shopflow.schemas import TEXT_LINE
 from shopflow.sources.landing import stream_path
-from shopflow.streaming.common import FIVE_SECONDS, file_sink
+from shopflow.streaming.common import FIVE_SECONDS, batch_sink, file_sink
 
 
 def landed_lines(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,8 +28,7 @@ def running_count_job(spark: SparkSession, lines: DataFrame, out: str, checkpoin
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or FIVE_SECONDS)).start())
+    return batch_sink(counts, write_batch, out, checkpoint, trigger, "complete")
 
 
 def latest_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -52,8 +51,7 @@ def batch_count_job(spark: SparkSession, lines: DataFrame, out: str, checkpoint:
         (batch.groupBy("batch_start", "word").agg(F.count("*").alias("count"))
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
 
-    return (tokens.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or FIVE_SECONDS)).start())
+    return batch_sink(tokens, write_batch, out, checkpoint, trigger)
 
 
 def interval_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -6,8 +6,6 @@ join visits, and copies or a repeated micro-batch change nothing."""
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.operators import visits
 from shopflow.operators.parse import event_table, startup_table
 from shopflow.sources.topics import message_stream
-from shopflow.streaming.common import FIVE_SECONDS
+from shopflow.streaming.common import batch_sink
 from shopflow.streaming.quarantine import quarantine_job
 
 RECORDS = "is_launch boolean, kafka_partition int, kafka_offset bigint, mid string, uid string, ts bigint, day string"
@@ -38,12 +36,10 @@ def visit_table_job(spark: SparkSession, launches: str, events: str, out: str, c
         touched = batch.select("day", "mid", visits.record_hour().alias("hour")).distinct()
         stored = (spark.read.schema(RECORDS).parquet(f"{out}/records").withColumn("hour", visits.record_hour())
                   .join(touched, ["day", "mid", "hour"], "left_semi").distinct())
-        (visits.hourly_parts(stored, gap_ms).withColumn("version", F.lit(time.time_ns()))
-         .write.mode("append").parquet(f"{out}/parts"))
+        visits.hourly_parts(stored, gap_ms).write.mode("overwrite").parquet(f"{out}/parts/version={batch_id}")
 
     both = records(launches, startup_table, True).unionByName(records(events, event_table, False))
-    return (both.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or FIVE_SECONDS)).start())
+    return batch_sink(both, write_batch, out, checkpoint, trigger)
 
 
 def read_visits(spark: SparkSession, out: str, gap_ms: int = visits.GAP_MS) -> DataFrame:

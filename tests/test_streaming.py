@@ -3,16 +3,21 @@
 import json
 import random
 
+import pytest
+
 from shopflow.operators import alerts
 from shopflow.operators.parse import event_table
 from shopflow.schemas import TOPIC_MESSAGE
 from shopflow.sinks import dau_table
 from shopflow.streaming import alerts as alert_jobs
+from shopflow.streaming import cdc as cdc_jobs
 from shopflow.streaming import collector as collector_jobs
 from shopflow.streaming import dau as dau_jobs
+from shopflow.streaming import sales as sales_jobs
 from shopflow.streaming import tokens as token_jobs
+from shopflow.streaming import visits as visit_jobs
 from shopflow.streaming.common import DRAIN, run_all
-from tests.builders import T0, at, event, launch, lines, messages, posts
+from tests.builders import T0, at, entries, event, launch, lines, messages, posts
 
 
 def land(df, folder):
@@ -158,6 +163,25 @@ def test_running_count_continues_after_restart(spark, scratch):
     assert {r.word: r["count"] for r in token_jobs.latest_totals(spark, out).collect()} == {"a": 2, "b": 2, "c": 1}
 
 
+def test_output_is_not_mixed_with_another_checkpoint(spark, scratch):
+    """A lost checkpoint must not count anything twice."""
+    land(lines(spark, ["a b"]), f"{scratch}/lines")
+    land(entries(spark, [(1, 10, "order_info", "ROWDATA", "INSERT", [(None, {"id": 1, "create_time": "2024-01-01 00:00:00", "total_amount": 5})])]), f"{scratch}/log")
+    land(launches_at(spark, [(10, 1, "a")]), f"{scratch}/start")
+    text = token_jobs.landed_lines(spark, f"{scratch}/lines")
+    jobs = {"total": lambda out, ck: token_jobs.running_count_job(spark, text, out, ck, " ", DRAIN),
+            "interval": lambda out, ck: token_jobs.batch_count_job(spark, text, out, ck, trigger=DRAIN),
+            "sales": lambda out, ck: sales_jobs.sales_job(spark, f"{scratch}/log", out, ck, trigger=DRAIN),
+            "capture": lambda out, ck: cdc_jobs.capture_job(spark, f"{scratch}/log", out, ck, trigger=DRAIN),
+            "visits": lambda out, ck: visit_jobs.visit_table_job(spark, f"{scratch}/start", f"{scratch}/start", out, ck, DRAIN)}
+    for name, job in jobs.items():
+        for _ in range(2):
+            run_all(job(f"{scratch}/{name}", f"{scratch}/ck-{name}"))
+        with pytest.raises(ValueError):
+            job(f"{scratch}/{name}", f"{scratch}/ck2-{name}")
+    assert sales_jobs.read_hours(spark, f"{scratch}/sales").first().n_orders == 1
+
+
 def test_batch_count_per_interval(spark, scratch):
     src, out = f"{scratch}/in", f"{scratch}/out"
     land(lines(spark, ["a b a", "b c", "zz"], seconds=[1, 6, 100000]), src)
