@@ -22,6 +22,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import count, islice
 
 import numpy as np
@@ -37,6 +38,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Characters indexed at once, and distinct words whose ids a task remembers. They bound memory, not the result.
 INDEX_CHARS = 400_000
 KNOWN_WORDS = 400_000
+#: Words of more characters are joined one by one: all at once, each round would pass over the whole word.
+LONG_WORD = 200
 
 _NONE = np.iinfo(np.int32).max
 
@@ -147,10 +150,11 @@ class WordEncoder:
         rank, place = _Index(codes, self._levels).occurrences(self._joined, self._lengths)
         edges[place * self._width + self._lengths[rank]] = rank
 
-        starts = np.flatnonzero(codes)
-        word = np.repeat(np.arange(len(words)), sizes)
+        done = [self._joined_one_by_one(edges, int(first[k]), int(first[k] + sizes[k])) for k in np.flatnonzero(sizes > LONG_WORD)]
+        short = np.repeat(sizes <= LONG_WORD, sizes)
+        starts = np.flatnonzero(codes)[short]
+        word = np.repeat(np.arange(len(words)), sizes)[short]
         ends, kinds = starts + 1, np.full(len(starts), -1, dtype=np.int32)  # kinds: the joined piece's priority
-        done = []
         while len(starts):
             # Priority of joining each symbol with the next one.
             length = ends[1:] - starts[:-1]
@@ -178,12 +182,40 @@ class WordEncoder:
         starts, kinds = starts[order], kinds[order]
         ids = np.where(kinds >= 0, self._pieces.joined_ids[np.maximum(kinds, 0)], self._char_ids[codes[starts].astype(int)])
         owner = np.searchsorted(first, starts, side="right") - 1
-        for at in np.flatnonzero(ids < 0)[::-1]:  # characters outside the vocabulary, as bytes
-            own = self._pieces.byte_ids[list(chr(chars[starts[at]]).encode())]
-            ids = np.concatenate([ids[:at], own, ids[at + 1:]])
-            owner = np.concatenate([owner[:at], np.full(len(own), owner[at]), owner[at + 1:]])
+        unknown = np.flatnonzero(ids < 0)
+        if len(unknown):  # characters outside the vocabulary, as bytes
+            own = [chr(c).encode() for c in chars[starts[unknown]]]
+            widths = np.ones(len(ids), dtype=np.int64)
+            widths[unknown] = [len(b) for b in own]
+            as_bytes = np.repeat(ids < 0, widths)
+            ids, owner = np.repeat(ids, widths), np.repeat(owner, widths)
+            ids[as_bytes] = self._pieces.byte_ids[np.frombuffer(b"".join(own), dtype=np.uint8)]
         return ids.astype(np.int32), np.bincount(owner, minlength=len(words))
 
+    def _joined_one_by_one(self, edges: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(starts, ends, kinds) of a long word's pieces, from a queue of possible joins."""
+        width = self._width
+        sizes, before, kinds = [1] * (stop - start), list(range(-1, stop - start - 1)), [-1] * (stop - start)
+        pairs = edges[np.arange(start, stop - 1) * width + 2]
+        queue = [(int(pairs[at]), int(at), 2) for at in np.flatnonzero(pairs != _NONE)]
+        heapify(queue)
+        while queue:
+            kind, at, size = heappop(queue)
+            following = at + sizes[at]
+            if not sizes[at] or following >= len(sizes) or sizes[at] + sizes[following] != size:
+                continue  # one of the two has been joined since
+            sizes[following], sizes[at], kinds[at] = 0, size, kind
+            following = at + size
+            if following < len(sizes):
+                before[following] = at
+            for left, right in ((before[at], at), (at, following)):
+                if left >= 0 and right < len(sizes) and sizes[left] + sizes[right] < width:
+                    kind = edges.item((start + left) * width + sizes[left] + sizes[right])
+                    if kind != _NONE:
+                        heappush(queue, (kind, left, sizes[left] + sizes[right]))
+        starts = np.flatnonzero(sizes)
+        return start + starts, start + starts + np.array(sizes)[starts], np.array(kinds, dtype=np.int32)[starts]
+
 
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
 

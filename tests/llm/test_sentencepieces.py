@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -36,6 +37,17 @@ def test_ids_match_the_library(model, spark, data_dir):
     assert got == model.encode(texts)
 
 
+def test_long_words_take_time_in_proportion(model):
+    """Made-up words of common and of rare characters, without a break."""
+    rng = random.Random(5)
+    texts = ["".join(map(chr, (rng.randrange(0x4E00, 0x9FFF) for _ in range(100_000)))), "".join(rng.choice("etaoinshr") for _ in range(100_000)), "的一是" * 50_000]
+    encoder = TextEncoder(PieceTable(MODEL))
+    encoder.encode(["start"])
+    start = time.process_time()
+    got = split(*encoder.encode(texts))
+    assert time.process_time() - start < 15 and got == model.encode(texts)
+
+
 def test_round_trip_in_a_table(spark, model):
     texts = [None, *TEXTS, *TEXTS]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
