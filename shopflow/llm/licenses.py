@@ -4,7 +4,9 @@ Sections that speak of licences, and whole licence files, are compared with shor
 standard notices by the cosine of their TF-IDF vectors. A section is a line, or a
 block of neighbouring lines, because notices are often wrapped. Whole licence
 files are also compared with the full texts of common licences; these share most
-of their words, so the match must be closer. Document frequencies are counted over
+of their words, so the match must be closer. SPDX tags are notices of a few words,
+which must all agree; the "only" and "or later" forms count as the licence itself, and
+a tag that names several licences or an unknown one gives none. Document frequencies are counted over
 all lines and licence files of the corpus; a term that no notice uses weighs as
 much as the rarest one that some notice does. A file without a notice of its own
 inherits from the licence file of its nearest ancestor directory.
@@ -58,11 +60,16 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
 ]
+#: SPDX identifiers that tags are recognised for, beside those of the notices and the full texts.
+FURTHER_TAGS = ["0BSD", "AGPL-3.0", "Apache-1.1", "Artistic-2.0", "BSL-1.0", "CC-BY-3.0", "CC-BY-SA-3.0", "CDDL-1.0", "EPL-1.0", "EPL-2.0", "EUPL-1.2",
+                "LGPL-2.1", "MIT-0", "MS-PL", "OFL-1.1", "PostgreSQL", "PSF-2.0", "Unlicense", "WTFPL", "Zlib"]
 THRESHOLD = 0.7
 #: Different licences of one family have a cosine of up to 0.98, unrelated ones of up to 0.9.
 TEXT_THRESHOLD = 0.9
+#: All words of a tag agree, but for rounding.
+TAG_THRESHOLD = 0.9999
 
-#: A wrapped notice has at most so many lines and characters.
+#: By default, a wrapped notice has at most so many lines and characters.
 BLOCK_LINES = 6
 BLOCK_CHARS = 1000
 
@@ -80,21 +87,28 @@ def licence_texts() -> list[tuple[str, str]]:
     return [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files]
 
 
+def licence_tags() -> list[tuple[str, str]]:
+    """The SPDX tag of each known licence, in all its forms."""
+    known = sorted({name for name, _ in NOTICES + licence_texts()} | set(FURTHER_TAGS))
+    forms = lambda name: ("", "-only", "-or-later") if name.startswith(("GPL", "LGPL", "AGPL", "GFDL")) else ("",)
+    return [(name, f"SPDX-License-Identifier: {name}{form}") for name in known for form in forms(name)]
+
+
 #: A section is known by its file, the file's text, its first line and its number of lines; a whole file has 0 lines.
 _SECTION = ["path", "version", "line", "lines"]
 
 
-def section_terms(files: DataFrame) -> DataFrame:
+def section_terms(files: DataFrame, block_lines: int = BLOCK_LINES, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """(path, version, line, lines, term, n): words of lines and blocks of lines that speak of licences, and of whole licence files."""
     spoken = files.where(F.col("text").rlike(_SPEAKS_OF_LICENCES)).select("path", F.xxhash64("text").alias("version"), "text")
     has_words = lambda line: line.rlike(r"[\p{L}\p{N}]")
-    following = F.transform("all", lambda _, at: F.slice("all", at + 1, BLOCK_LINES))
+    following = F.transform("all", lambda _, at: F.slice("all", at + 1, block_lines))
     starts = (spoken.select("path", "version", F.split("text", "\n").alias("all")).select("path", "version", F.posexplode(following).alias("line", "next"))
               .where(has_words(F.get("next", F.lit(0))) & F.array_join("next", "\n").rlike(_SPEAKS_OF_LICENCES)))
     ends = F.filter(F.sequence(F.lit(1), F.size("next")), lambda n: has_words(F.get("next", n - 1)))
     blocks = (starts.select("path", "version", "line", "next", F.explode(ends).alias("lines"))
               .select(*_SECTION, F.array_join(F.slice("next", 1, F.col("lines")), "\n").alias("text"))
-              .where(((F.col("lines") == 1) | (F.length("text") <= BLOCK_CHARS)) & F.col("text").rlike(_SPEAKS_OF_LICENCES)))
+              .where(((F.col("lines") == 1) | (F.length("text") <= block_chars)) & F.col("text").rlike(_SPEAKS_OF_LICENCES)))
     whole = spoken.where(F.col("path").rlike(_LICENCE_FILE)).select("path", "version", F.lit(0).alias("line"), F.lit(0).alias("lines"), "text")
     words = F.explode(F.split(F.lower("text"), "[^a-z0-9]+")).alias("term")
     return blocks.unionByName(whole).select(*_SECTION, words).where("term != ''").groupBy(*_SECTION, "term").agg(F.count("*").alias("n"))
@@ -130,11 +144,17 @@ def noticed(terms: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshol
     return matched.groupBy("path").agg(F.max(F.struct("similarity", "licence")).alias("top")).select("path", "top.licence", "top.similarity")
 
 
-def file_licences(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
-    """(path, licence, similarity, origin, licence_dir) of every file; `origin` is own, inherited or none."""
+def file_licences(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = THRESHOLD,
+                  block_lines: int = BLOCK_LINES, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """(path, licence, similarity, origin, licence_dir) of every file; `origin` is own, inherited or none.
+
+    Notices wrapped over more than `block_lines` lines or `block_chars` characters are compared in parts."""
     rows = files.where("path IS NOT NULL").select(F.col("path").cast("string"), F.col("text").cast("string"))
-    terms = stored(section_terms(rows), "licence-terms")
-    matches = noticed(terms, notices, threshold).unionByName(noticed(terms.where("lines = 0"), licence_texts(), TEXT_THRESHOLD))
+    terms = stored(section_terms(rows, block_lines, block_chars), "licence-terms")
+    tagged = terms.where("lines = 1").join(terms.where("lines = 1 AND term = 'spdx'").select(*_SECTION), _SECTION, "left_semi")
+    matches = (noticed(terms, notices, threshold)
+               .unionByName(noticed(terms.where("lines = 0"), licence_texts(), TEXT_THRESHOLD))
+               .unionByName(noticed(stored(tagged, "licence-tags"), licence_tags(), TAG_THRESHOLD)))
     own = stored(matches.groupBy("path").agg(F.max(F.struct("similarity", "licence")).alias("top")).select("path", "top.licence", "top.similarity"), "own-licences")
     directory = F.regexp_replace("path", "/?[^/]*$", "")
     paths = stored(rows.select("path").distinct().join(own, "path", "left").withColumn("dir", directory), "file-paths")
