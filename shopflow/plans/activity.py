@@ -9,11 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import activity, periods, reports
 from shopflow.plans.logs import EVENT_TABLE_SQL, LAUNCHES_WITH_BROKER_SQL, STARTUP_TABLE_SQL, event_rows, launch_rows
 from shopflow.session import run_folder, stored
-from shopflow.sinks import dau_table, device_days
+from shopflow.sinks import dau_table, device_days, seen_devices
 from shopflow.sources.landing import landed_path
 
 DEFAULT_DAY = "2026-03-03"
@@ -127,6 +128,16 @@ def unseen_launches(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF
     return activity.unseen_launches(launches, cutoff_ms(cutoff))
 
 
+def unseen_launches_job(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF, buckets: int = 200) -> DataFrame:
+    """The same launches, compared with a stored table of the keys seen before `cutoff`."""
+    launches = launch_rows(spark, root, unique=False, with_broker_time=True)
+    path = run_folder(spark, "seen_devices")
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    seen_devices.add_seen(launches.where(F.col("broker_ms") < cutoff_ms(cutoff)), table, path, buckets)
+    later = launch_rows(spark, root, unique=True, with_broker_time=True).where(F.col("broker_ms") >= cutoff_ms(cutoff))
+    return seen_devices.unseen(spark, later, table).select("kafka_partition", "kafka_offset", "mid", "log_date", "ts")
+
+
 # ---- the same results in DuckDB SQL --------------------------------------------
 
 _TIES = "ts, uid NULLS LAST, app_id NULLS LAST, area NULLS LAST, os NULLS LAST, channel NULLS LAST, " \

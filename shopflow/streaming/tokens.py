@@ -18,24 +18,38 @@ def landed_lines(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def running_count_job(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
-                      separator: str = ",", trigger: dict | None = None) -> StreamingQuery:
-    """Running total per token; keys never expire. Every micro-batch writes
-    the complete totals as a snapshot folder named by its batch id, so a
-    replayed batch rewrites the same snapshot and readers take the latest."""
+                      separator: str = ",", trigger: dict | None = None, fold_every: int = 100) -> StreamingQuery:
+    """Running total per token; keys never expire.
+
+    A micro-batch stores only the totals that it changed. After every `fold_every`
+    batches their totals are folded into one table. Folders are used in turn, and one
+    is written again only when a fold holds its totals, so there are never more than
+    2 * `fold_every` + 2. Totals only grow: `latest_totals` takes each token's largest,
+    whatever a repeated batch wrote before. Keep `fold_every` for as long as `out` is used."""
     counts = (lines.select(F.explode(split_keep_inner(F.col("line"), separator)).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        cycle, step = divmod(batch_id, fold_every)
+        slots = [f"{out}/slot={cycle % 2 * fold_every + i}" for i in range(fold_every)]
+        batch.write.mode("overwrite").parquet(slots[step])
+        if step == fold_every - 1:
+            folds = [f"{out}/slot={2 * fold_every + i}" for i in range(2)]
+            earlier = [folds[1 - cycle % 2]] if cycle else []
+            _largest_totals(spark, *slots, *earlier).write.mode("overwrite").parquet(folds[cycle % 2])
 
-    return batch_sink(counts, write_batch, out, checkpoint, trigger, "complete")
+    return batch_sink(counts, write_batch, out, checkpoint, trigger, "update")
+
+
+def _largest_totals(spark: SparkSession, *folders: str) -> DataFrame:
+    # A folder that is being written again while it is read holds nothing that others lack.
+    stored = spark.read.schema("word string, count bigint").option("ignoreMissingFiles", "true").parquet(*folders)
+    return stored.groupBy("word").agg(F.max("count").alias("count"))
 
 
 def latest_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Totals of the latest snapshot written by `running_count_job`."""
-    snaps = spark.read.parquet(out)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == F.lit(last)).select("word", "count")
+    """Current totals written by `running_count_job`."""
+    return _largest_totals(spark, out)
 
 
 def batch_count_job(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,

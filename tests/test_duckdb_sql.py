@@ -30,6 +30,7 @@ CASES = [
     (activity.report_day_over_day, activity.REPORT_DAY_OVER_DAY_SQL),
     (activity.sink_preview, activity.SINK_PREVIEW_SQL),
     (activity.unseen_launches, activity.UNSEEN_LAUNCHES_SQL),
+    (activity.unseen_launches_job, activity.UNSEEN_LAUNCHES_SQL),
     (activity.dau_batch_backfill, activity.FIRST_LAUNCH_SQL),
     (activity.dau_retention, activity.DAU_RETENTION_SQL),
     (activity.event_funnel_daily, activity.EVENT_FUNNEL_DAILY_SQL),

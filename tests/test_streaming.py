@@ -163,6 +163,19 @@ def test_running_count_continues_after_restart(spark, scratch):
     assert {r.word: r["count"] for r in token_jobs.latest_totals(spark, out).collect()} == {"a": 2, "b": 2, "c": 1}
 
 
+def test_running_count_keeps_few_folders(spark, scratch):
+    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    expected = {"all": 0}
+    for first in (0, 7):  # the second round starts again from the checkpoint
+        for i in range(first, first + 7):
+            land(lines(spark, [f"all,w{i}"]), src)
+            expected |= {"all": i + 1, f"w{i}": 1}
+        run_all(token_jobs.running_count_job(spark, token_jobs.landed_lines(spark, src, 1), out, ck, ",", DRAIN, fold_every=2))
+        assert {r.word: r["count"] for r in token_jobs.latest_totals(spark, out).collect()} == expected
+    folders = spark.read.parquet(out).groupBy("slot").count().collect()
+    assert len(folders) == 6 and max(r["count"] for r in folders if r.slot < 4) == 2
+
+
 def test_output_is_not_mixed_with_another_checkpoint(spark, scratch):
     """A lost checkpoint must not count anything twice."""
     land(lines(spark, ["a b"]), f"{scratch}/lines")

@@ -43,20 +43,21 @@ def test_kafka_records_become_messages(spark):
 class Database:
     """Stands in for a session whose table has the given ids; keeps the options of each read."""
 
-    def __init__(self, lowest, highest):
-        self.ends, self.reads, self.read = (lowest, highest), [], self
+    def __init__(self, ids):
+        self.ids, self.reads, self.read = ids, [], self
 
     def jdbc(self, url, table, **options):
         self.reads.append((table, options))
-        return self
+        return self.ids.selectExpr("min(id)", "max(id)") if "lowest" in table else self.ids
 
-    def first(self):
-        return self.ends
 
-
-def test_database_read_shares_the_real_id_range():
-    full, empty = Database(7, 900), Database(None, None)
+def test_database_read_gives_tasks_equal_shares(spark):
+    # Nearly all ids crowd at the end of their range.
+    ids = spark.range(7, 1007, 10).union(spark.range(10**12, 10**12 + 9900)).selectExpr("id").union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    full, empty = Database(ids), Database(ids.where("false"))
     read_jdbc_table(full, "jdbc:x", "orders", "id", num_partitions=4)
-    assert full.reads[1] == ("orders", dict(column="id", lowerBound=7, upperBound=901, numPartitions=4, properties={}))
+    table, options = full.reads[-1]
+    counts = [ids.where(condition).count() for condition in options["predicates"]]
+    assert table == "orders" and len(counts) == 4 and sum(counts) == 10_001 and max(counts) < 2_800
     read_jdbc_table(empty, "jdbc:x", "orders", "id")
-    assert empty.reads[1] == ("orders", dict(properties={}))
+    assert empty.reads[1:] == [("orders", dict(properties={}))]
