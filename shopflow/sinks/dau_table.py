@@ -61,19 +61,22 @@ def backfill_from_topic(spark: SparkSession, messages_path: str, table: str, rej
         rejected_messages(msgs).write.mode("overwrite").parquet(rejects)
 
 
+def stored_rows(spark: SparkSession, table: str, since: str | None = None) -> DataFrame:
+    """One row per (log_date, mid) with its interval, from day `since` on if given."""
+    rows = spark.read.schema(STORED).parquet(table)
+    return first_by_interval(rows.where(F.col("log_date") >= F.lit(since)) if since else rows)
+
+
 def compact(spark: SparkSession, table: str, since: str | None = None) -> None:
     """Store each key of the table once, from day `since` on if given.
 
     No other job may write to these days meanwhile. The new rows are written to
     the shared checkpoint folder first, so a run that stops halfway can be repeated."""
-    rows = spark.read.schema(STORED).parquet(table)
-    if since:
-        rows = rows.where(F.col("log_date") >= F.lit(since))
     staged = run_folder(spark, "compact")
-    first_by_interval(rows).write.parquet(staged)
+    stored_rows(spark, table, since).write.parquet(staged)
     _replace_days(spark.read.schema(STORED).parquet(staged), table)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The daily table, one row per (log_date, mid); a filter on log_date reads only those days."""
-    return first_by_interval(spark.read.schema(STORED).parquet(table)).select(*DAU_COLUMNS)
+    return stored_rows(spark, table).select(*DAU_COLUMNS)

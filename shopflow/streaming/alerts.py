@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from shopflow.operators.alerts import COUPON, SLIDE_MS, WINDOW_MS, check_sizes, kind_flags, window_blocks
 from shopflow.operators.parse import event_table
 from shopflow.sources.topics import message_stream
-from shopflow.streaming.common import FIVE_SECONDS, file_sink
+from shopflow.streaming.common import FIVE_SECONDS, file_sink, rocksdb_state
 from shopflow.streaming.quarantine import quarantine_job
 
 WAIT_MS = 60_000
@@ -121,7 +121,8 @@ def coupon_alert_job(spark: SparkSession, source: str, out: str, checkpoint: str
                       is_coupon.alias("is_coupon"), suppresses.alias("suppresses"), F.unix_millis("broker_time").alias("arrived")))
     changes = events.groupBy("bucket", "block").transformWithState(
         BlockAlerts(window_ms, slide_ms, min_accounts, wait_ms), OUTPUT_SCHEMA, "Append", "EventTime")
-    return file_sink(changes, out, checkpoint, trigger or FIVE_SECONDS, partition_by=["change"])
+    with rocksdb_state(spark):
+        return file_sink(changes, out, checkpoint, trigger or FIVE_SECONDS, partition_by=["change"])
 
 
 def read_changes(spark: SparkSession, out: str) -> DataFrame:

@@ -9,21 +9,26 @@ timestamp in the far future affects its own day only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from shopflow.functions import align_down
-from shopflow.operators.activity import first_launch
+from shopflow.operators.activity import TIE_BREAKERS, first_launch
 from shopflow.operators.parse import startup_table
 from shopflow.schemas import DAU_COLUMNS, DAU_TABLE
 from shopflow.sinks import dau_table
 from shopflow.sources.topics import message_stream
-from shopflow.streaming.common import FIVE_SECONDS, file_sink, path_exists
+from shopflow.streaming.common import FIVE_SECONDS, file_sink, path_exists, rocksdb_state
 from shopflow.streaming.quarantine import quarantine_job
 
 INTERVAL_MS = 5_000
+# What is remembered of a stored launch: its place in the order of its device and day.
+FIRST_LAUNCH = T.StructType([f for f in dau_table.STORED if f.name in ("first_interval", "ts", *TIE_BREAKERS)])
 UNSEEN = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
                        *DAU_TABLE.fields, T.StructField("interval", T.LongType())])
 
@@ -35,20 +40,55 @@ def launch_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return startup_table(msgs, keep=["kafka_partition", "kafka_offset", "interval"], unique=False)
 
 
-def dau_upsert_job(spark: SparkSession, source: str, table: str, checkpoint: str,
-                   trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def _order(launch: Row) -> tuple:
+    """Sort key of a launch among those of its device and day; nulls last."""
+    ties = [launch[c] for c in TIE_BREAKERS]
+    return launch.first_interval, launch.ts, *[(t is None, t or "") for t in ties]
+
+
+def _first_of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The first launch of each device and day in every batch of rows, before any shuffle."""
+    for rows in batches:
+        yield rows.sort_values(["first_interval", "ts", *TIE_BREAKERS]).drop_duplicates(["log_date", "mid"])
+
+
+class FirstLaunches(StatefulProcessor):
+    """Passes a launch if it precedes all earlier ones of its device and day."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", FIRST_LAUNCH)
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
+        self.first.update(tuple(initialState[c] for c in FIRST_LAUNCH.fieldNames()))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        best = min(rows, key=_order)
+        known = self.first.get()
+        if known is None or _order(best) < _order(Row(*FIRST_LAUNCH.fieldNames())(*known)):
+            self.first.update(tuple(best[c] for c in FIRST_LAUNCH.fieldNames()))
+            yield best
+
+
+def dau_upsert_job(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: dict | None = None,
+                   max_files_per_trigger: int | None = None, since: str | None = None) -> StreamingQuery:
     """Launch topic -> first launch per (log_date, mid) from the first interval
     holding it -> the daily table.
 
-    Each micro-batch appends its own best launch of every key it holds, so its
-    cost follows the batch and nothing is kept between batches. The table's
-    reader resolves keys that several batches wrote; `dau_table.compact`
-    stores them once."""
+    The stored launch of each key is keyed state, so a key is written again only
+    when a launch of an earlier interval arrives late; the table's reader then
+    takes the first. A new checkpoint starts from the rows of the table, from day
+    `since` on if given, and a replay of the topic adds nothing to them."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        dau_table.append(dau_table.first_by_interval(batch, "interval"), table)
-
-    return (launch_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or FIVE_SECONDS)).start())
+        dau_table.append(batch, table)
+
+    launches = launch_stream(spark, source, max_files_per_trigger).withColumnRenamed("interval", "first_interval")
+    firsts = launches.select(dau_table.STORED.fieldNames()).mapInPandas(_first_of_batch, dau_table.STORED)
+    stored = dau_table.stored_rows(spark, table, since) if path_exists(spark, table) else spark.createDataFrame([], dau_table.STORED)
+    new = firsts.groupBy("log_date", "mid").transformWithState(
+        FirstLaunches(), dau_table.STORED, "Append", "None", initialState=stored.groupBy("log_date", "mid"))
+    with rocksdb_state(spark):
+        return (new.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or FIVE_SECONDS)).start())
 
 
 def unseen_job(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -16,7 +16,7 @@ from shopflow.streaming import dau as dau_jobs
 from shopflow.streaming import sales as sales_jobs
 from shopflow.streaming import tokens as token_jobs
 from shopflow.streaming import visits as visit_jobs
-from shopflow.streaming.common import DRAIN, run_all
+from shopflow.streaming.common import DRAIN, STATE_PROVIDER, run_all
 from tests.builders import T0, at, entries, event, launch, lines, messages, posts
 
 
@@ -65,6 +65,25 @@ def test_daily_table_under_any_cut_order_and_replay(spark, scratch):
     assert len(stored_keys(spark, table)) == len(set(stored_keys(spark, table))) == 3
 
 
+def test_lost_checkpoint_starts_from_the_table(spark, scratch):
+    """A new checkpoint stores no key twice, ties and null fields included, and a late launch still counts.
+    The session's own state store doesn't matter."""
+    src, table, provider = f"{scratch}/in", f"{scratch}/table", spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        land(launches_at(spark, [(20, 7, None), (20, 7, "b"), (20, 7, "a"), (30, 7, "a"), (86_410, 8, None)]), src)
+        run_all(dau_jobs.dau_upsert_job(spark, src, table, f"{scratch}/ck", DRAIN))
+        land(launches_at(spark, [(40, 12, "c"), (2 * 86_400, 13, "next")], start_offset=10), src)
+        run_all(dau_jobs.dau_upsert_job(spark, src, table, f"{scratch}/new", DRAIN, max_files_per_trigger=1))
+        assert [day for day, _ in stored_keys(spark, table)] == ["2024-01-01", "2024-01-02", "2024-01-03"]
+        land(launches_at(spark, [(50, 1, "late")], start_offset=20), src)
+        run_all(dau_jobs.dau_upsert_job(spark, src, table, f"{scratch}/new", DRAIN))
+    finally:
+        spark.conf.set(STATE_PROVIDER, provider)
+    assert [r.uid for r in dau_table.read_table(spark, table).orderBy("log_date").collect()] == ["late", None, "next"]
+    assert len(stored_keys(spark, table)) == 4
+
+
 def test_backfill_into_a_streamed_table(spark, scratch):
     src, table = f"{scratch}/in", f"{scratch}/table"
     land(launches_at(spark, [(20, 1, "a"), (86_410, 2, "b")]), src)
