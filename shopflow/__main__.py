@@ -66,6 +66,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--source", required=True)
     s.add_argument("--events", help="visits: the event topic; --source is the launch topic")
     s.add_argument("--out", required=True)
+    s.add_argument("--after", nargs=2, metavar=("LOG_FILE", "LOG_POS"), help="cdc, sales: start after this log position")
     s.add_argument("--drain", action="store_true", help="process what has landed, then stop")
     args = parser.parse_args(argv)
     if args.command == "stream" and args.job == "visits" and not args.events:
@@ -98,6 +99,7 @@ def main(argv: list[str] | None = None) -> None:
         from shopflow.streaming import sales as sales_jobs
         from shopflow.streaming import visits as visit_jobs
         trigger = {"availableNow": True} if args.drain else None
+        after = (args.after[0], int(args.after[1])) if args.after else None
         if args.job == "dau":
             queries = dau_jobs.daily_table_job(spark, args.source, args.out, trigger)
         elif args.job == "alerts":
@@ -105,11 +107,11 @@ def main(argv: list[str] | None = None) -> None:
         elif args.job == "collector":
             queries = collector_jobs.collector_job(spark, args.source, args.out, trigger)
         elif args.job == "sales":
-            queries = [sales_jobs.sales_job(spark, args.source, args.out, f"{args.out}/_checkpoint", trigger=trigger)]
+            queries = [sales_jobs.sales_job(spark, args.source, args.out, f"{args.out}/_checkpoint", trigger=trigger, after=after)]
         elif args.job == "visits":
             queries = visit_jobs.visit_job(spark, args.source, args.events, args.out, trigger)
         else:
-            queries = [cdc_jobs.capture_job(spark, args.source, args.out, f"{args.out}/_checkpoint", trigger=trigger)]
+            queries = [cdc_jobs.capture_job(spark, args.source, args.out, f"{args.out}/_checkpoint", trigger=trigger, after=after)]
         for query in queries:
             query.awaitTermination()
 

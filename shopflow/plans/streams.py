@@ -21,12 +21,14 @@ from shopflow.streaming import visits as visit_jobs
 from shopflow.streaming.common import DRAIN, run_all
 from shopflow.session import run_folder
 
+HISTORY_BUCKETS = 64  # for each day; a landed history passes in few micro-batches
+
 
 def _dau(spark: SparkSession, root: str, replays: int = 1) -> DataFrame:
     out = run_folder(spark, "dau")
     source = landed_path(root, "startup_msgs")
     for i in range(replays):
-        run_all(dau_jobs.dau_upsert_job(spark, source, f"{out}/table", f"{out}/_checkpoint{i}", DRAIN))
+        run_all(dau_jobs.dau_upsert_job(spark, source, f"{out}/table", f"{out}/_checkpoint{i}", DRAIN, buckets=HISTORY_BUCKETS))
     dau_table.compact(spark, f"{out}/table")
     return dau_table.read_table(spark, f"{out}/table")
 
@@ -39,7 +41,7 @@ def stream_dau(spark: SparkSession, root: str) -> DataFrame:
 def dau_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily table after the whole streaming job (table and quarantine) has read the topic."""
     out = run_folder(spark, "dau_job")
-    run_all(*dau_jobs.daily_table_job(spark, landed_path(root, "startup_msgs"), out, DRAIN))
+    run_all(*dau_jobs.daily_table_job(spark, landed_path(root, "startup_msgs"), out, DRAIN, buckets=HISTORY_BUCKETS))
     return dau_table.read_table(spark, f"{out}/table")
 
 

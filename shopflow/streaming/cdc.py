@@ -31,10 +31,16 @@ POSITIONS = "log_pos bigint, batch_id bigint, log_file string"
 
 def new_entries_job(spark: SparkSession, source: str, out: str, checkpoint: str,
                     store: Callable[[DataFrame, int], None], trigger: dict | None = None,
-                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+                    max_files_per_trigger: int | None = None, after: tuple[str, int] | None = None) -> StreamingQuery:
     """Pass each change entry to `store` once, with its batch id. `store` must
-    overwrite what it wrote for the same id. `out`/positions logs the entries passed."""
+    overwrite what it wrote for the same id. `out`/positions logs the entries passed.
+
+    With `after`, a (log_file, log_pos), only later entries are read: a job that lost its
+    checkpoint goes on with new output after the `last_position` of the old one."""
     entries = stream_path(spark, source, CHANGE_ENTRY, max_files_per_trigger)
+    if after:
+        log_file, log_pos = map(F.lit, after)
+        entries = entries.where((F.col("log_file") > log_file) | ((F.col("log_file") == log_file) & (F.col("log_pos") > log_pos)))
     seen_dir = f"{out}/positions"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -60,15 +66,22 @@ def new_entries_job(spark: SparkSession, source: str, out: str, checkpoint: str,
     return batch_sink(entries, write_batch, seen_dir, checkpoint, trigger)
 
 
+def last_position(spark: SparkSession, out: str) -> tuple[str, int] | None:
+    """(log_file, log_pos) of the latest entry that the job with output `out` has passed; None if there is none."""
+    last = spark.read.schema(POSITIONS).parquet(f"{out}/positions").agg(F.max(F.struct("log_file", "log_pos")).alias("last")).first().last
+    return last and tuple(last)
+
+
 def capture_job(spark: SparkSession, source: str, out: str, checkpoint: str, table: str = ORDER_TABLE,
-                trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                after: tuple[str, int] | None = None) -> StreamingQuery:
     """Change entries -> (log_file, log_pos, row_index, col_index, name,
     value, is_null) of each inserted row of `table`, at `out`/pairs."""
     def store(fresh: DataFrame, batch_id: int) -> None:
         pairs = after_columns(kept_inserts(fresh, table), ["log_file", "log_pos"])
         pairs.write.mode("overwrite").parquet(f"{out}/pairs/batch_id={batch_id}")
 
-    return new_entries_job(spark, source, out, checkpoint, store, trigger, max_files_per_trigger)
+    return new_entries_job(spark, source, out, checkpoint, store, trigger, max_files_per_trigger, after)
 
 
 def read_pairs(spark: SparkSession, out: str) -> DataFrame:

@@ -9,7 +9,7 @@ timestamp in the far future affects its own day only.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -27,8 +27,9 @@ from shopflow.streaming.common import FIVE_SECONDS, file_sink, path_exists, rock
 from shopflow.streaming.quarantine import quarantine_job
 
 INTERVAL_MS = 5_000
-# What is remembered of a stored launch: its place in the order of its device and day.
-FIRST_LAUNCH = T.StructType([f for f in dau_table.STORED if f.name in ("first_interval", "ts", *TIE_BREAKERS)])
+# What is remembered of a stored launch: its device, and its place in the order of the day.
+FIRST_LAUNCH = T.StructType([f for f in dau_table.STORED if f.name in ("mid", "first_interval", "ts", *TIE_BREAKERS)])
+BUCKETS = 10_000
 UNSEEN = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
                        *DAU_TABLE.fields, T.StructField("interval", T.LongType())])
 
@@ -52,40 +53,61 @@ def _first_of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows.sort_values(["first_interval", "ts", *TIE_BREAKERS]).drop_duplicates(["log_date", "mid"])
 
 
+def _remembered(launches: Iterable[Row]) -> list[tuple]:
+    return [tuple(launch[c] for c in FIRST_LAUNCH.fieldNames()) for launch in launches]
+
+
 class FirstLaunches(StatefulProcessor):
-    """Passes a launch if it precedes all earlier ones of its device and day."""
+    """Passes a launch if it precedes all earlier ones of its device and day.
+
+    The devices of a bucket share one list, which a micro-batch reads and extends once."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first = handle.getValueState("first", FIRST_LAUNCH)
+        self.firsts = handle.getListState("firsts", FIRST_LAUNCH)
 
     def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
-        self.first.update(tuple(initialState[c] for c in FIRST_LAUNCH.fieldNames()))
+        self.firsts.appendList(_remembered(initialState.launches))
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        best = min(rows, key=_order)
-        known = self.first.get()
-        if known is None or _order(best) < _order(Row(*FIRST_LAUNCH.fieldNames())(*known)):
-            self.first.update(tuple(best[c] for c in FIRST_LAUNCH.fieldNames()))
-            yield best
+        known, new = {}, {}
+        for fields in self.firsts.get():
+            launch = Row(*FIRST_LAUNCH.fieldNames())(*fields)
+            known[launch.mid] = min(_order(launch), known.get(launch.mid, _order(launch)))
+        for launch in rows:
+            place = _order(launch)
+            if launch.mid not in known or place < known[launch.mid]:
+                known[launch.mid], new[launch.mid] = place, launch
+        if new:
+            self.firsts.appendList(_remembered(new.values()))
+        for launch in new.values():
+            yield Row(*dau_table.STORED.fieldNames())(*[launch[c] for c in dau_table.STORED.fieldNames()])
 
 
 def dau_upsert_job(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: dict | None = None,
-                   max_files_per_trigger: int | None = None, since: str | None = None) -> StreamingQuery:
+                   max_files_per_trigger: int | None = None, since: str | None = None,
+                   buckets: int = BUCKETS) -> StreamingQuery:
     """Launch topic -> first launch per (log_date, mid) from the first interval
     holding it -> the daily table.
 
     The stored launch of each key is keyed state, so a key is written again only
     when a launch of an earlier interval arrives late; the table's reader then
     takes the first. A new checkpoint starts from the rows of the table, from day
-    `since` on if given, and a replay of the topic adds nothing to them."""
+    `since` on if given, and a replay of the topic adds nothing to them.
+
+    A day's devices are dealt over `buckets`, and a micro-batch reads those that it
+    touches: take about a tenth of the devices for a live topic, and few for a
+    history that is read in large batches. A checkpoint keeps its number."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         dau_table.append(batch, table)
 
     launches = launch_stream(spark, source, max_files_per_trigger).withColumnRenamed("interval", "first_interval")
     firsts = launches.select(dau_table.STORED.fieldNames()).mapInPandas(_first_of_batch, dau_table.STORED)
     stored = dau_table.stored_rows(spark, table, since) if path_exists(spark, table) else spark.createDataFrame([], dau_table.STORED)
-    new = firsts.groupBy("log_date", "mid").transformWithState(
-        FirstLaunches(), dau_table.STORED, "Append", "None", initialState=stored.groupBy("log_date", "mid"))
+    bucket = F.pmod(F.xxhash64("mid"), F.lit(buckets))
+    known = (stored.groupBy("log_date", bucket.alias("bucket"))
+             .agg(F.collect_list(F.struct(*FIRST_LAUNCH.fieldNames())).alias("launches")))
+    new = firsts.withColumn("bucket", bucket).groupBy("log_date", "bucket").transformWithState(
+        FirstLaunches(), dau_table.STORED, "Append", "None", initialState=known.groupBy("log_date", "bucket"))
     with rocksdb_state(spark):
         return (new.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or FIVE_SECONDS)).start())
@@ -145,12 +167,12 @@ def daily_devices_job(spark: SparkSession, source: str, out: str, checkpoint: st
 
 
 def daily_table_job(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
-                    max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                    max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> list[StreamingQuery]:
     """The whole streaming DAU job: the daily table at `out`/table and the
     rejected launch messages at `out`/rejected, each with its checkpoint
     under `out`/_checkpoints."""
     ck = f"{out}/_checkpoints"
     return [dau_upsert_job(spark, source, f"{out}/table", f"{ck}/table", trigger,
-                           max_files_per_trigger=max_files_per_trigger),
+                           max_files_per_trigger=max_files_per_trigger, buckets=buckets),
             quarantine_job(spark, source, f"{out}/rejected", f"{ck}/rejected", trigger,
                            max_files_per_trigger=max_files_per_trigger)]

@@ -19,7 +19,8 @@ HOURS = "log_date string, log_hour string, n_orders bigint, amount decimal(26,2)
 
 
 def sales_job(spark: SparkSession, source: str, out: str, checkpoint: str, table: str = ORDER_TABLE, topic: str = "canal",
-              trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+              trigger: dict | None = None, max_files_per_trigger: int | None = None,
+              after: tuple[str, int] | None = None) -> StreamingQuery:
     """Change entries -> messages of new rows of `table` at `out`/published
     (read them with `sinks.topics.read_published`) and hourly sums at `out`/hours."""
     def store(fresh: DataFrame, batch_id: int) -> None:
@@ -32,7 +33,7 @@ def sales_job(spark: SparkSession, source: str, out: str, checkpoint: str, table
          .agg(F.count("*").alias("n_orders"), F.sum(amount).alias("amount"))
          .write.mode("overwrite").parquet(f"{out}/hours/batch_id={batch_id}"))
 
-    return new_entries_job(spark, source, out, checkpoint, store, trigger, max_files_per_trigger)
+    return new_entries_job(spark, source, out, checkpoint, store, trigger, max_files_per_trigger, after)
 
 
 def read_hours(spark: SparkSession, out: str) -> DataFrame:

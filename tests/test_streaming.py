@@ -214,6 +214,20 @@ def test_output_is_not_mixed_with_another_checkpoint(spark, scratch):
     assert sales_jobs.read_hours(spark, f"{scratch}/sales").first().n_orders == 1
 
 
+def test_capture_goes_on_after_a_position(spark, scratch):
+    """Without its checkpoint, a job continues with new output where the old one stopped."""
+    def inserts(*positions):
+        return entries(spark, [(100 + pos, pos, "order_info", "ROWDATA", "INSERT", [(None, {"id": pos})]) for pos in positions])
+
+    src, old, new = f"{scratch}/log", f"{scratch}/old", f"{scratch}/new"
+    land(inserts(5, 10), src)
+    run_all(cdc_jobs.capture_job(spark, src, old, f"{scratch}/ck1", trigger=DRAIN))
+    assert cdc_jobs.last_position(spark, old) == ("bin.000001", 10)
+    land(inserts(10, 11, 300), src)  # 10 is delivered again
+    run_all(cdc_jobs.capture_job(spark, src, new, f"{scratch}/ck2", trigger=DRAIN, after=cdc_jobs.last_position(spark, old)))
+    assert sorted(r.log_pos for r in cdc_jobs.read_pairs(spark, new).collect()) == [11, 300]
+
+
 def test_batch_count_per_interval(spark, scratch):
     src, out = f"{scratch}/in", f"{scratch}/out"
     land(lines(spark, ["a b a", "b c", "zz"], seconds=[1, 6, 100000]), src)
