@@ -265,7 +265,11 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
             ":", F.get(names, s.kind), s.start.cast("string"), s.end.cast("string"))), ",")
 
     base = F.filter("found", lambda s: s.base)
-    counts = [F.size(F.filter("found", lambda s, k=k: s.base & (s.kind == k))).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+
+    def number(kind):
+        # A second parameter of the condition would be the place in the array.
+        return F.size(F.filter("found", lambda s: s.base & (s.kind == kind))).cast("long")
+
+    counts = [number(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     added = F.filter("found", lambda s: s.base | s.cell.isin(accepted))
     return candidates.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(added).alias("spans"))

@@ -55,7 +55,9 @@ def test_report(spark, data_dir, scratch):
     assert len(got) == 3 * len(TEXTS)
     for i, text in enumerate(TEXTS):
         if text is None or len(text) < 1000:
-            base = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in plain_spans(text))
+            spans = plain_spans(text)
+            assert [got[i][f"n_{name}"] for name in KINDS] == [sum(k == kind for _, k, _ in spans) for kind in range(4)]
+            base = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
             assert got[i].base_sha256 == hashlib.sha256(base.encode()).hexdigest()
             assert set(base.split(",")) - {""} <= set(got[i].spans.split(","))
     assert got[2].spans == "" and got[16].spans == ""
