@@ -80,3 +80,11 @@ def test_sliding_window_example(spark):
 def test_window_must_be_multiple_of_slide():
     with pytest.raises(ValueError):
         alerts.window_starts(None, 300_000, 7_000)
+
+
+def test_windows_are_listed_after_all_summaries(spark):
+    events = spark.range(1).selectExpr("0 AS kafka_partition", "id AS kafka_offset", "'m' AS mid", "id AS ts", "'coupon' AS event_id", "'u' AS uid", "'i' AS item_id")
+    profile = alerts.coupon_profile(events)
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(sequence") < plan.index("Aggregate")
+    assert [r.window_start for r in profile.orderBy("window_start").collect()] == list(range(-295_000, 1, 5_000))
