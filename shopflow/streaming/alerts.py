@@ -2,7 +2,7 @@
 
 Each device's time is cut into blocks that span two window lengths; a block holds every
 window that starts in its first half. A block's events are kept as keyed state, those of
-a bucket of devices together, so that a micro-batch updates few keys. Its
+a bucket of devices together and packed, so that a micro-batch updates few keys. Its
 alerts are stored once: when the broker's clock, the latest time at which any message
 arrived, has passed the block's end by `wait_ms`. An event that comes later still counts:
 it sets another timer, and whatever it changes is stored as a correction, so an
@@ -17,21 +17,25 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from shopflow.operators.alerts import COUPON, SLIDE_MS, WINDOW_MS, check_sizes, kind_flags, window_blocks
 from shopflow.operators.parse import event_table
 from shopflow.sources.topics import message_stream
-from shopflow.streaming.common import FIVE_SECONDS, file_sink, rocksdb_state
+from shopflow.streaming.common import FIVE_SECONDS, file_sink, packed, rocksdb_state, unpacked
 from shopflow.streaming.quarantine import quarantine_job
 
 WAIT_MS = 60_000
 BUCKETS = 200
 ALERT_SCHEMA = "mid string, uids array<string>, item_ids array<string>, events array<string>, window_start bigint, ts bigint"
 OUTPUT_SCHEMA = f"{ALERT_SCHEMA}, closed_at bigint, withdrawn boolean, change string"
-_EVENT_SCHEMA = "mid string, kafka_partition int, kafka_offset bigint, ts bigint, uid string, item_id string, is_coupon boolean, suppresses boolean"
+_EVENT_COLUMNS = ["mid", "kafka_partition", "kafka_offset", "ts", "uid", "item_id", "is_coupon", "suppresses"]
 
 
 def alerting_windows(events: Iterable[tuple], block: int, window_ms: int, slide_ms: int, min_accounts: int) -> dict[int, tuple]:
@@ -68,40 +72,45 @@ class BlockAlerts(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.events = handle.getListState("events", _EVENT_SCHEMA)
+        self.events = handle.getListState("events", "packed binary")
         self.settled = handle.getValueState("settled", "n_events bigint")  # events at the last time the alerts were given
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        new, due = [], set()
-        end = key[1] + 2 * self.window_ms
-        for row in rows:
-            new.append(tuple(row[c.split()[0]] for c in _EVENT_SCHEMA.split(", ")))
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        end, due = int(key[1]) + 2 * self.window_ms, timerValues.getCurrentWatermarkInMs() + 1
+        for part in rows:
+            self.events.appendList([packed(part[_EVENT_COLUMNS])])
             # An event dated in the future doesn't hold its block open longer than a timely one.
-            due.add(max(row.arrived, min(end, row.arrived + 2 * self.window_ms)) + self.wait_ms)
-        self.events.appendList(new)
-        self.handle.registerTimer(max(*due, timerValues.getCurrentWatermarkInMs() + 1))
+            latest = int(part["arrived"].max())
+            due = max(due, max(latest, min(end, latest + 2 * self.window_ms)) + self.wait_ms)
+        self.handle.registerTimer(due)
         return iter(())
 
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        events = [tuple(e) for e in self.events.get()]
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        events = unpacked(self.events.get())
         before = int(self.settled.get()[0]) if self.settled.exists() else 0
         if before == len(events):
             return
         self.settled.update((len(events),))
-        touched = {mid for mid, *_ in events[before:]}
+        touched = events.append_column("known", pa.array(np.arange(len(events)) < before))
+        touched = touched.filter(pc.is_in(touched["mid"], pc.unique(events["mid"][before:])))
+        # Only devices with enough accounts in the block can have alerts, now or before.
+        accounts = touched.group_by("mid").aggregate([("uid", "count_distinct")])
+        enough = accounts.filter(pc.greater_equal(accounts["uid_count_distinct"], self.min_accounts))["mid"]
+        touched = touched.filter(pc.is_in(touched["mid"], enough))
         known, every = defaultdict(list), defaultdict(list)
-        for at, event in enumerate(events):
-            if event[0] in touched:
-                every[event[0]].append(event)
-                if at < before:
-                    known[event[0]].append(event)
-        closed_at = expiredTimerInfo.getExpiryTimeInMs()
-        for mid in touched:
-            old, new = (alerting_windows(own[mid], key[1], self.window_ms, self.slide_ms, self.min_accounts) for own in (known, every))
+        for *event, is_known in zip(*(column.to_pylist() for column in touched.columns)):
+            every[event[0]].append(tuple(event))
+            if is_known:
+                known[event[0]].append(tuple(event))
+        closed_at, found = expiredTimerInfo.getExpiryTimeInMs(), []
+        for mid in every:
+            old, new = (alerting_windows(own[mid], int(key[1]), self.window_ms, self.slide_ms, self.min_accounts) for own in (known, every))
             for start in sorted(start for start in old.keys() | new.keys() if old.get(start) != new.get(start)):
                 uids, items, coupons = new.get(start) or old[start]
-                yield Row(mid=mid, uids=uids, item_ids=items, events=[COUPON] * coupons, window_start=start, ts=start + self.window_ms,
-                          closed_at=closed_at, withdrawn=start not in new, change="correction" if before else "alert")
+                found.append((mid, uids, items, [COUPON] * coupons, start, start + self.window_ms,
+                              closed_at, start not in new, "correction" if before else "alert"))
+        if found:
+            yield pd.DataFrame(found, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
 
 
 def coupon_alert_job(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -119,7 +128,7 @@ def coupon_alert_job(spark: SparkSession, source: str, out: str, checkpoint: str
               .select(F.pmod(F.xxhash64("mid"), F.lit(buckets)).alias("bucket"), F.explode(window_blocks(F.col("ts"), window_ms)).alias("block"), "mid", "kafka_partition", "kafka_offset", "ts",
                       F.when(is_coupon, F.col("uid")).alias("uid"), F.when(is_coupon, F.col("item_id")).alias("item_id"),
                       is_coupon.alias("is_coupon"), suppresses.alias("suppresses"), F.unix_millis("broker_time").alias("arrived")))
-    changes = events.groupBy("bucket", "block").transformWithState(
+    changes = events.groupBy("bucket", "block").transformWithStateInPandas(
         BlockAlerts(window_ms, slide_ms, min_accounts, wait_ms), OUTPUT_SCHEMA, "Append", "EventTime")
     with rocksdb_state(spark):
         return file_sink(changes, out, checkpoint, trigger or FIVE_SECONDS, partition_by=["change"])

@@ -3,6 +3,7 @@
 import json
 import random
 
+import pandas as pd
 import pytest
 
 from shopflow.operators import alerts
@@ -16,7 +17,7 @@ from shopflow.streaming import dau as dau_jobs
 from shopflow.streaming import sales as sales_jobs
 from shopflow.streaming import tokens as token_jobs
 from shopflow.streaming import visits as visit_jobs
-from shopflow.streaming.common import DRAIN, STATE_PROVIDER, run_all
+from shopflow.streaming.common import DRAIN, STATE_PROVIDER, packed, run_all, unpacked
 from tests.builders import T0, at, entries, event, launch, lines, messages, posts
 
 
@@ -301,3 +302,10 @@ def test_backfill_sets_rejects_aside(spark, scratch, data_dir):
     assert rejected.count() == rejected.select("kafka_partition", "kafka_offset").distinct().count() > 0
     assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {
         "null_value", "not_object", "no_mid", "no_ts"}
+
+
+def test_packed_rows_come_back_in_order():
+    parts = [pd.DataFrame({"mid": ["a", None], "ts": [2, 1]}), pd.DataFrame({"mid": [None], "ts": [3]})]
+    rows = unpacked(packed(part) for part in parts)
+    assert rows.to_pylist() == [{"mid": "a", "ts": 2}, {"mid": None, "ts": 1}, {"mid": None, "ts": 3}]
+    assert unpacked([]) is None
