@@ -9,10 +9,10 @@ timestamp in the far future affects its own day only.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
@@ -23,12 +23,12 @@ from shopflow.operators.parse import startup_table
 from shopflow.schemas import DAU_COLUMNS, DAU_TABLE
 from shopflow.sinks import dau_table
 from shopflow.sources.topics import message_stream
-from shopflow.streaming.common import FIVE_SECONDS, file_sink, path_exists, rocksdb_state
+from shopflow.streaming.common import FIVE_SECONDS, file_sink, packed, path_exists, rocksdb_state, unpacked
 from shopflow.streaming.quarantine import quarantine_job
 
 INTERVAL_MS = 5_000
 # What is remembered of a stored launch: its device, and its place in the order of the day.
-FIRST_LAUNCH = T.StructType([f for f in dau_table.STORED if f.name in ("mid", "first_interval", "ts", *TIE_BREAKERS)])
+FIRST_LAUNCH = ["mid", "first_interval", "ts", *TIE_BREAKERS]
 BUCKETS = 10_000
 UNSEEN = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
                        *DAU_TABLE.fields, T.StructField("interval", T.LongType())])
@@ -41,20 +41,10 @@ def launch_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return startup_table(msgs, keep=["kafka_partition", "kafka_offset", "interval"], unique=False)
 
 
-def _order(launch: Row) -> tuple:
-    """Sort key of a launch among those of its device and day; nulls last."""
-    ties = [launch[c] for c in TIE_BREAKERS]
-    return launch.first_interval, launch.ts, *[(t is None, t or "") for t in ties]
-
-
-def _first_of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The first launch of each device and day in every batch of rows, before any shuffle."""
-    for rows in batches:
-        yield rows.sort_values(["first_interval", "ts", *TIE_BREAKERS]).drop_duplicates(["log_date", "mid"])
-
-
-def _remembered(launches: Iterable[Row]) -> list[tuple]:
-    return [tuple(launch[c] for c in FIRST_LAUNCH.fieldNames()) for launch in launches]
+def _firsts(launches: pd.DataFrame) -> pd.DataFrame:
+    """The first launch of each device and day; of equal ones, the one that comes first in `launches`."""
+    # By several columns, pandas sorts stably and puts nulls last.
+    return launches.sort_values(["first_interval", "ts", *TIE_BREAKERS]).drop_duplicates(["log_date", "mid"])
 
 
 class FirstLaunches(StatefulProcessor):
@@ -63,24 +53,20 @@ class FirstLaunches(StatefulProcessor):
     The devices of a bucket share one list, which a micro-batch reads and extends once."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.firsts = handle.getListState("firsts", FIRST_LAUNCH)
-
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
-        self.firsts.appendList(_remembered(initialState.launches))
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known, new = {}, {}
-        for fields in self.firsts.get():
-            launch = Row(*FIRST_LAUNCH.fieldNames())(*fields)
-            known[launch.mid] = min(_order(launch), known.get(launch.mid, _order(launch)))
-        for launch in rows:
-            place = _order(launch)
-            if launch.mid not in known or place < known[launch.mid]:
-                known[launch.mid], new[launch.mid] = place, launch
-        if new:
-            self.firsts.appendList(_remembered(new.values()))
-        for launch in new.values():
-            yield Row(*dau_table.STORED.fieldNames())(*[launch[c] for c in dau_table.STORED.fieldNames()])
+        self.firsts = handle.getListState("firsts", "packed binary")
+
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues) -> None:
+        self.firsts.appendList([packed(initialState[FIRST_LAUNCH])])
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        launches = _firsts(pd.concat(rows, ignore_index=True)).assign(is_new=True)
+        known = unpacked(self.firsts.get())
+        if known is not None:
+            launches = _firsts(pd.concat([known.to_pandas().assign(log_date=key[0], is_new=False), launches], ignore_index=True))
+            launches = launches[launches["is_new"].astype(bool)]
+        if len(launches):
+            self.firsts.appendList([packed(launches[FIRST_LAUNCH])])
+            yield launches[dau_table.STORED.fieldNames()]
 
 
 def dau_upsert_job(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: dict | None = None,
@@ -101,12 +87,12 @@ def dau_upsert_job(spark: SparkSession, source: str, table: str, checkpoint: str
         dau_table.append(batch, table)
 
     launches = launch_stream(spark, source, max_files_per_trigger).withColumnRenamed("interval", "first_interval")
-    firsts = launches.select(dau_table.STORED.fieldNames()).mapInPandas(_first_of_batch, dau_table.STORED)
+    firsts = launches.select(dau_table.STORED.fieldNames()).mapInPandas(
+        lambda batches: map(_firsts, batches), dau_table.STORED)  # before any shuffle
     stored = dau_table.stored_rows(spark, table, since) if path_exists(spark, table) else spark.createDataFrame([], dau_table.STORED)
     bucket = F.pmod(F.xxhash64("mid"), F.lit(buckets))
-    known = (stored.groupBy("log_date", bucket.alias("bucket"))
-             .agg(F.collect_list(F.struct(*FIRST_LAUNCH.fieldNames())).alias("launches")))
-    new = firsts.withColumn("bucket", bucket).groupBy("log_date", "bucket").transformWithState(
+    known = stored.select("log_date", bucket.alias("bucket"), *FIRST_LAUNCH)
+    new = firsts.withColumn("bucket", bucket).groupBy("log_date", "bucket").transformWithStateInPandas(
         FirstLaunches(), dau_table.STORED, "Append", "None", initialState=known.groupBy("log_date", "bucket"))
     with rocksdb_state(spark):
         return (new.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
