@@ -309,3 +309,9 @@ def test_packed_rows_come_back_in_order():
     rows = unpacked(packed(part) for part in parts)
     assert rows.to_pylist() == [{"mid": "a", "ts": 2}, {"mid": None, "ts": 1}, {"mid": None, "ts": 3}]
     assert unpacked([]) is None
+
+
+def test_visit_shares_follow_the_number_of_rows(spark):
+    rows, usual = spark.range(10).withColumnRenamed("id", "mid"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert visit_jobs.in_shares(rows, 10, "mid") is rows
+    assert visit_jobs.in_shares(rows, (usual + 5) * visit_jobs.SHARE, "mid").rdd.getNumPartitions() == usual + 5
