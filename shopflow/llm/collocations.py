@@ -38,8 +38,8 @@ TOP = 2000
 COVERED_PERCENT = 80  # of a phrase's occurrences within a longer phrase, to drop it
 
 BLOCK_BYTES = 2 << 20  # of text in one automaton
-RANGE_BYTES = 8 << 20  # of text that a range of prefixes stands for, on average
-MAX_RANGES = 50_000
+RANGE_BYTES = 4 << 20  # of text that a range of prefixes stands for, on average
+MAX_RANGES = 100_000
 SAMPLES = 20  # sequences for each range, to find the cuts
 
 _LOWER = np.arange(256, dtype=np.uint8)
