@@ -2,10 +2,12 @@
 
 Each device's time is cut into blocks that span two window lengths; a block holds every
 window that starts in its first half. A block's events are kept as keyed state, those of
-a bucket of devices together and packed, so that a micro-batch updates few keys. Its
-alerts are stored once: when the broker's clock, the latest time at which any message
-arrived, has passed the block's end by `wait_ms`. An event that comes later still counts:
-it sets another timer, and whatever it changes is stored as a correction, so an
+a bucket of devices together. They are packed before they reach the state, as Spark hands
+the input of keyed state to Python row by row.
+
+A block's alerts are stored once: when the broker's clock, the latest time at which any
+message arrived, has passed the block's end by `wait_ms`. An event that comes later still
+counts: it sets another timer, and whatever it changes is stored as a correction, so an
 event's own clock can neither close a window early nor keep one open.
 
 Work follows the events that arrive; no micro-batch reads earlier ones. State
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
+from shopflow.functions import align_down
 from shopflow.operators.alerts import COUPON, SLIDE_MS, WINDOW_MS, check_sizes, kind_flags, window_blocks
 from shopflow.operators.parse import event_table
 from shopflow.sources.topics import message_stream
@@ -33,6 +36,7 @@ from shopflow.streaming.quarantine import quarantine_job
 
 WAIT_MS = 60_000
 BUCKETS = 200
+PACK_BYTES = 64 << 20  # of events that a task holds to pack them
 ALERT_SCHEMA = "mid string, uids array<string>, item_ids array<string>, events array<string>, window_start bigint, ts bigint"
 OUTPUT_SCHEMA = f"{ALERT_SCHEMA}, closed_at bigint, withdrawn boolean, change string"
 _EVENT_COLUMNS = ["mid", "kafka_partition", "kafka_offset", "ts", "uid", "item_id", "is_coupon", "suppresses"]
@@ -64,8 +68,34 @@ def alerting_windows(events: Iterable[tuple], block: int, window_ms: int, slide_
     return found
 
 
+def packed_events(batches: Iterable[pa.RecordBatch], pack_bytes: int = PACK_BYTES) -> Iterator[pa.RecordBatch]:
+    """One row for the events of each bucket and block, with the latest arrival.
+
+    A task packs anew whenever it holds `pack_bytes`, so a key can have several rows."""
+    waiting, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            waiting.append(batch)
+            size += batch.nbytes
+        if size >= pack_bytes:
+            yield _packs(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield _packs(waiting)
+
+
+def _packs(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(batches).sort_by([("bucket", "ascending"), ("block", "ascending")]).combine_chunks()
+    bucket, block, arrived = (rows[column].to_numpy() for column in ("bucket", "block", "arrived"))
+    first = np.flatnonzero(np.r_[True, (np.diff(bucket) != 0) | (np.diff(block) != 0)])
+    events = rows.select(_EVENT_COLUMNS)
+    packs = [packed(events.slice(start, end - start))[0] for start, end in zip(first, np.r_[first[1:], len(rows)])]
+    return pa.RecordBatch.from_pydict({"bucket": bucket[first], "block": block[first], "events": pa.array(packs, pa.binary()),
+                                       "arrived": np.maximum.reduceat(arrived, first)})
+
+
 class BlockAlerts(StatefulProcessor):
-    """Keeps the events of a bucket of devices in a block, and gives the alerts when a timer expires."""
+    """Keeps the packed events of a bucket of devices in a block, and gives the alerts when a timer expires."""
 
     def __init__(self, window_ms: int, slide_ms: int, min_accounts: int, wait_ms: int) -> None:
         self.window_ms, self.slide_ms, self.min_accounts, self.wait_ms = window_ms, slide_ms, min_accounts, wait_ms
@@ -78,7 +108,7 @@ class BlockAlerts(StatefulProcessor):
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         end, due = int(key[1]) + 2 * self.window_ms, timerValues.getCurrentWatermarkInMs() + 1
         for part in rows:
-            self.events.appendList([packed(part[_EVENT_COLUMNS])])
+            self.events.appendList([(events,) for events in part["events"]])
             # An event dated in the future doesn't hold its block open longer than a timely one.
             latest = int(part["arrived"].max())
             due = max(due, max(latest, min(end, latest + 2 * self.window_ms)) + self.wait_ms)
@@ -94,7 +124,7 @@ class BlockAlerts(StatefulProcessor):
         touched = events.append_column("known", pa.array(np.arange(len(events)) < before))
         touched = touched.filter(pc.is_in(touched["mid"], pc.unique(events["mid"][before:])))
         # Only devices with enough accounts in the block can have alerts, now or before.
-        accounts = touched.group_by("mid").aggregate([("uid", "count_distinct")])
+        accounts = touched.group_by("mid", use_threads=False).aggregate([("uid", "count_distinct")])
         enough = accounts.filter(pc.greater_equal(accounts["uid_count_distinct"], self.min_accounts))["mid"]
         touched = touched.filter(pc.is_in(touched["mid"], enough))
         known, every = defaultdict(list), defaultdict(list)
@@ -125,10 +155,12 @@ def coupon_alert_job(spark: SparkSession, source: str, out: str, checkpoint: str
     is_coupon, suppresses = kind_flags(COUPON, suppress_kinds)
     # The timers follow the watermark, but `arrived` carries none, so no event is dropped for being late.
     events = (event_table(messages, keep=["kafka_partition", "kafka_offset", "broker_time"], unique=False)
-              .select(F.pmod(F.xxhash64("mid"), F.lit(buckets)).alias("bucket"), F.explode(window_blocks(F.col("ts"), window_ms)).alias("block"), "mid", "kafka_partition", "kafka_offset", "ts",
+              .select(F.pmod(F.xxhash64("mid"), F.lit(buckets)).alias("bucket"), align_down(F.col("ts"), window_ms).alias("block"), "mid", "kafka_partition", "kafka_offset", "ts",
                       F.when(is_coupon, F.col("uid")).alias("uid"), F.when(is_coupon, F.col("item_id")).alias("item_id"),
                       is_coupon.alias("is_coupon"), suppresses.alias("suppresses"), F.unix_millis("broker_time").alias("arrived")))
-    changes = events.groupBy("bucket", "block").transformWithStateInPandas(
+    packs = (events.repartition("bucket", "block").mapInArrow(packed_events, "bucket bigint, block bigint, events binary, arrived bigint")
+             .withColumn("block", F.explode(window_blocks(F.col("block"), window_ms))))
+    changes = packs.groupBy("bucket", "block").transformWithStateInPandas(
         BlockAlerts(window_ms, slide_ms, min_accounts, wait_ms), OUTPUT_SCHEMA, "Append", "EventTime")
     with rocksdb_state(spark):
         return file_sink(changes, out, checkpoint, trigger or FIVE_SECONDS, partition_by=["change"])

@@ -4,6 +4,7 @@ import json
 import random
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from shopflow.operators import alerts
@@ -173,6 +174,22 @@ def test_alerting_windows_match_the_batch_rule(spark):
     assert found == expected
 
 
+def test_events_reach_the_state_packed():
+    """However many events a bucket and block have, they are one row, or one for each `pack_bytes` that a task holds."""
+    n = 1000
+    rows = pa.table({"bucket": [i % 2 for i in range(n)], "block": [i // 2 % 3 for i in range(n)], "mid": [f"m{i}" for i in range(n)],
+                     "kafka_partition": [0] * n, "kafka_offset": range(n), "ts": range(n), "uid": [None] * n, "item_id": ["7"] * n,
+                     "is_coupon": [True] * n, "suppresses": [False] * n, "arrived": range(n)})
+    for pack_bytes, packs in ((1 << 20, 1), (1, 10)):
+        found = pa.Table.from_batches(alert_jobs.packed_events(rows.to_batches(100), pack_bytes)).to_pylist()
+        assert len(found) == 6 * packs
+        for bucket, block in {(r["bucket"], r["block"]) for r in found}:
+            own = [r for r in found if (r["bucket"], r["block"]) == (bucket, block)]
+            expected = [i for i in range(n) if i % 2 == bucket and i // 2 % 3 == block]
+            assert sorted(unpacked((r["events"],) for r in own)["kafka_offset"].to_pylist()) == expected
+            assert max(r["arrived"] for r in own) == expected[-1]
+
+
 def test_running_count_continues_after_restart(spark, scratch):
     src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     land(lines(spark, ["a,b,a"]), src)
