@@ -9,9 +9,11 @@ timestamp in the far future affects its own day only.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,10 +43,19 @@ def launch_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return startup_table(msgs, keep=["kafka_partition", "kafka_offset", "interval"], unique=False)
 
 
-def _firsts(launches: pd.DataFrame) -> pd.DataFrame:
-    """The first launch of each device and day; of equal ones, the one that comes first in `launches`."""
-    # By several columns, pandas sorts stably and puts nulls last.
-    return launches.sort_values(["first_interval", "ts", *TIE_BREAKERS]).drop_duplicates(["log_date", "mid"])
+def _firsts(launches: pa.Table) -> pa.Array:
+    """Places in `launches` of each device and day's first launch; of equal ones, the one that comes first."""
+    # The sort is stable and puts nulls last.
+    order = pc.sort_indices(launches, sort_keys=[(c, "ascending") for c in ["first_interval", "ts", *TIE_BREAKERS]])
+    keys = launches.select(["log_date", "mid"]).take(order).append_column("rank", pa.array(range(len(order)), pa.int64()))
+    ranks = keys.group_by(["log_date", "mid"], use_threads=False).aggregate([("rank", "min")])["rank_min"]
+    return order.take(ranks.combine_chunks())
+
+
+def reduced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first launch of each device and day in every batch."""
+    for batch in batches:
+        yield batch.take(_firsts(pa.Table.from_batches([batch])))
 
 
 class FirstLaunches(StatefulProcessor):
@@ -59,14 +70,17 @@ class FirstLaunches(StatefulProcessor):
         self.firsts.appendList([packed(initialState[FIRST_LAUNCH])])
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        launches = _firsts(pd.concat(rows, ignore_index=True)).assign(is_new=True)
-        known = unpacked(self.firsts.get())
+        launches = pa.Table.from_pandas(pd.concat(rows, ignore_index=True), preserve_index=False)
+        known, n_known = unpacked(self.firsts.get()), 0
         if known is not None:
-            launches = _firsts(pd.concat([known.to_pandas().assign(log_date=key[0], is_new=False), launches], ignore_index=True))
-            launches = launches[launches["is_new"].astype(bool)]
+            n_known = len(known)
+            known = known.append_column("log_date", pa.array([key[0]] * n_known, pa.string()))
+            launches = pa.concat_tables([known, launches], promote_options="permissive")  # a known launch wins over an equal one
+        firsts = _firsts(launches)
+        launches = launches.take(firsts.filter(pc.greater_equal(firsts, n_known)))
         if len(launches):
-            self.firsts.appendList([packed(launches[FIRST_LAUNCH])])
-            yield launches[dau_table.STORED.fieldNames()]
+            self.firsts.appendList([packed(launches.select(FIRST_LAUNCH))])
+            yield launches.select(dau_table.STORED.fieldNames()).to_pandas()
 
 
 def dau_upsert_job(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: dict | None = None,
@@ -87,8 +101,7 @@ def dau_upsert_job(spark: SparkSession, source: str, table: str, checkpoint: str
         dau_table.append(batch, table)
 
     launches = launch_stream(spark, source, max_files_per_trigger).withColumnRenamed("interval", "first_interval")
-    firsts = launches.select(dau_table.STORED.fieldNames()).mapInPandas(
-        lambda batches: map(_firsts, batches), dau_table.STORED)  # before any shuffle
+    firsts = launches.select(dau_table.STORED.fieldNames()).mapInArrow(reduced, dau_table.STORED)  # before any shuffle
     stored = dau_table.stored_rows(spark, table, since) if path_exists(spark, table) else spark.createDataFrame([], dau_table.STORED)
     bucket = F.pmod(F.xxhash64("mid"), F.lit(buckets))
     known = stored.select("log_date", bucket.alias("bucket"), *FIRST_LAUNCH)

@@ -9,7 +9,7 @@ import pytest
 
 from shopflow.operators import alerts
 from shopflow.operators.parse import event_table
-from shopflow.schemas import TOPIC_MESSAGE
+from shopflow.schemas import DAU_COLUMNS, TOPIC_MESSAGE
 from shopflow.sinks import dau_table
 from shopflow.streaming import alerts as alert_jobs
 from shopflow.streaming import cdc as cdc_jobs
@@ -67,6 +67,21 @@ def test_daily_table_under_any_cut_order_and_replay(spark, scratch):
     assert len(stored_keys(spark, table)) == len(set(stored_keys(spark, table))) == 3
 
 
+def test_batches_are_reduced_to_first_launches():
+    """By interval, time and the other fields with nulls last; of equal launches the first stays. A null day is a day of its own."""
+    def row(log_hour, mid="a", log_date="1", ts=2, first_interval=5, uid=None, os=None):
+        fields = dict.fromkeys(DAU_COLUMNS) | {"mid": mid, "uid": uid, "os": os, "ts": ts, "log_date": log_date, "log_hour": log_hour}
+        return fields | {"first_interval": first_interval}
+
+    rows = [row("no uid"), row("later uid", uid="y"), row("kept", uid="x", os="i"), row("equal", uid="x", os="i"), row("no os", uid="x"),
+            row("next interval", ts=1, first_interval=10), row("no interval", ts=0, first_interval=None), row("later", ts=3),
+            row("null day", log_date=None), row("null day again", log_date=None), row("other device", mid="b", first_interval=None)]
+    text = [(name, pa.string()) for name in DAU_COLUMNS if name != "ts"]
+    batches = pa.Table.from_pylist(rows, pa.schema([*text, ("ts", pa.int64()), ("first_interval", pa.int64())])).to_batches()
+    found = pa.Table.from_batches(dau_jobs.reduced([*batches, batches[0].slice(0, 0), batches[0].slice(0, 2)]))
+    assert sorted(found["log_hour"].to_pylist()) == ["kept", "later uid", "null day", "other device"]
+
+
 def test_lost_checkpoint_starts_from_the_table(spark, scratch):
     """A new checkpoint stores no key twice, ties and null fields included, and a late launch still counts.
     The session's own state store doesn't matter."""
