Sliding windows: shuffle only the fields that the result has

Symptom: sliding_window shuffles 114 MB for 43 MB of events.
Evidence: Its one shuffle removes replayed copies of messages. It compared whole typed rows, so all text fields travelled, though the result needs only a message's position, device and time.
Fix: The new unique_rows compares the other fields by one hash, made before the shuffle. Messages that differ in any field stay apart as before, also with repeated positions or null fields. Nothing is broadcast.
Effect: at 1 GB of input CPU 1209 -> 1087 s, shuffle 1.19 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 54 -> 48 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 6505 -> 6066 s, shuffle 7.14 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 96 -> 94 s, peak JVM execution memory of a task 872 -> 369 MB; with hot keys, at 1 GB of input CPU 1195 -> 1220 s, shuffle 1.19 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 51 -> 58 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -66,6 +66,19 @@ def event_table(messages: DataFrame, keep: list[str] | None = None, unique: bool
     return parse_logs(messages, EVENT_FIELDS, keep, unique)
 
 
+def unique_rows(logs: DataFrame, *columns: str) -> DataFrame:
+    """Position and `columns` of each typed log, replayed copies once.
+
+    As with ``distinct`` on whole rows, logs that differ in any field stay apart.
+    The fields that aren't asked for are compared by one hash, so the shuffle
+    doesn't carry them."""
+    shown = [*MESSAGE_POSITION, *columns]
+    others = [c for c in logs.columns if c not in (*shown, "log_date", "log_hour")]  # day and hour follow from ts
+    # The hash skips nulls, so it also takes the fields' null flags.
+    digest = F.xxhash64(*others, *[F.col(c).isNull() for c in others])
+    return logs.select(*shown, digest.alias("_others")).distinct().drop("_others")
+
+
 def rejected_messages(*topics: DataFrame, unique: bool = True) -> DataFrame:
     """Messages that give no typed row, with the reason; with `unique`, each
     message once (streams drop copies with a watermark instead)."""

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import alerts
+from shopflow.operators.parse import unique_rows
 from shopflow.plans.logs import CAMPAIGN_EVENTS_SQL, EVENT_TABLE_SQL, event_rows
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    # Replayed copies are removed inside the pane aggregate (see operators.alerts).
+    # Replayed copies are removed later, when few columns are left.
     return event_rows(spark, root, unique=False)
 
 
 def sliding_window(spark: SparkSession, root: str) -> DataFrame:
     """Every (message, 5-minute window sliding by 5 seconds) pair of valid events."""
-    return alerts.sliding_window(event_rows(spark, root))
+    return alerts.sliding_window(unique_rows(_events(spark, root), "mid", "ts"))
 
 
 def coupon_profile(spark: SparkSession, root: str) -> DataFrame:

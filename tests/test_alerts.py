@@ -1,9 +1,10 @@
 """Coupon alert rules on small event sets (windows of 300 s sliding by 5 s)."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.operators import alerts
-from shopflow.operators.parse import event_table
+from shopflow.operators.parse import event_table, unique_rows
 from tests.builders import event, messages
 
 CASES = [
@@ -77,6 +78,21 @@ def test_sliding_window_example(spark):
     assert len(rows) == 60 and starts[0] == 1772409315000 and starts[-1] == 1772409610000
 
 
+def test_copies_are_removed_without_shuffling_other_fields(spark):
+    """The same rows as with whole rows compared, also for repeated positions and null fields."""
+    values = [event(10, "u1"), event(10, "u2"), event(10, None, item="u1"), event(10, "u1", item=None), event(11, "u1"),
+              event(10, "u1") | {"mid": "other"}, event(10, "u1") | {"pageId": "p"}, event(10, "u1") | {"nextPageId": "p"}]
+    same_place = messages(spark, values).withColumn("kafka_offset", F.lit(100).cast("bigint"))
+    no_place = same_place.withColumn("kafka_partition", F.lit(None).cast("int"))
+    msgs = same_place.unionByName(same_place).unionByName(no_place).unionByName(messages(spark, values))
+    rows = unique_rows(event_table(msgs, unique=False), "mid", "ts")
+    expected = event_table(msgs).select(rows.columns)
+    assert rows.count() == expected.count() == 3 * len(values)
+    assert rows.exceptAll(expected).isEmpty()
+    aggregate = next(line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line)
+    assert "mid" in aggregate and "page_id" not in aggregate and "uid" not in aggregate
+
+
 def test_window_must_be_multiple_of_slide():
     with pytest.raises(ValueError):
         alerts.window_starts(None, 300_000, 7_000)
